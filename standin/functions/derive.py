@@ -86,8 +86,11 @@ MAX_CODE_COUNT = 24
 
 def count_codes(cols: Sequence[Column], cap: int = MAX_CODE_COUNT) -> Column:
     """Count codes that are not NULL and not a placeholder ('&' or '-'), capped; 0 becomes NULL."""
-    real = F.filter(F.array(*cols), lambda x: x.isNotNull() & ~x.isin(*PLACEHOLDER_CODES))
-    n = F.least(F.size(real), F.lit(cap)).cast("int")
+    total = None
+    for c in cols:
+        one = F.when(c.isNotNull() & ~c.isin(*PLACEHOLDER_CODES), F.lit(1)).otherwise(F.lit(0))
+        total = one if total is None else total + one
+    n = F.least(total, F.lit(cap)).cast("int")
     return F.when(n > 0, n)
 
 
@@ -95,7 +98,8 @@ def order_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Sort the values of ``cols`` within each row, ascending, NULLs last, all assigned at once."""
     if not cols:
         return df
-    sorted_arr = F.array_sort(F.array(*[F.col(c) for c in cols]))
+    # Sorting (is NULL, value) pairs puts NULLs last with the built-in sort.
+    pairs = F.sort_array(F.array(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in cols]))
     tmp = "_ordered_values"
-    out = df.withColumn(tmp, sorted_arr)
-    return out.withColumns({c: F.get(F.col(tmp), i) for i, c in enumerate(cols)}).drop(tmp)
+    out = df.withColumn(tmp, pairs)
+    return out.withColumns({c: F.get(F.col(tmp), i)["v"] for i, c in enumerate(cols)}).drop(tmp)

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from standin.functions.draws import uniform, uniform_index
+from standin.functions.draws import Literal, uniform, uniform_index, uniform_sql
 
 try:  # Python 3.11+ keeps the parser here; older versions expose sre_parse.
     from re import _constants as _C
@@ -33,6 +33,7 @@ except ImportError:  # pragma: no cover
     import sre_parse as _parser
 
 UNBOUNDED_REPEAT_LIMIT = 100
+UNROLL_LIMIT = 32
 UNIVERSE = string.printable
 WHITESPACE = " \t\n\r\x0b\x0c"
 WORD = string.ascii_letters + string.digits + "_"
@@ -52,7 +53,7 @@ class UnsupportedPattern(ValueError):
 
 
 class _Builder:
-    def __init__(self, seed: int, stream: str, keys: list[Column]):
+    def __init__(self, seed: int, stream: str, keys: list):
         self.seed = seed
         self.stream = stream
         self.keys = keys
@@ -63,15 +64,23 @@ class _Builder:
         self.next_node += 1
         return self.next_node
 
-    def u(self, node: int, loop: list[Column]) -> Column:
-        return uniform(self.seed, self.stream, self.keys + [F.lit(node)] + loop)
+    def u(self, node: int, loop: list) -> Column:
+        return uniform(self.seed, self.stream, self.keys + [Literal(node)] + loop)
 
-    def pick(self, chars: str, loop: list[Column]) -> Column:
+    def pick(self, chars: str, loop: list) -> Column:
         if not chars:
             raise UnsupportedPattern("a character class matches nothing")
         if len(chars) == 1:
             return F.lit(chars)
-        idx = uniform_index(self.u(self.node_id(), loop), len(chars)) + F.lit(1)
+        node = self.node_id()
+        parts = self.keys + [Literal(node)] + loop
+        if all(isinstance(k, (str, Literal)) for k in parts) and all(" " <= c <= "~" for c in chars):
+            # One SQL expression per pick: far fewer calls into the JVM to build.
+            text = chars.replace("\\", "\\\\").replace("'", "\\'")
+            u = uniform_sql(self.seed, self.stream, parts)
+            n = len(chars)
+            return F.expr(f"substring('{text}', CAST(least(floor({u} * {n}), {n - 1}) AS INT) + 1, 1)")
+        idx = uniform_index(self.u(node, loop), len(chars)) + F.lit(1)
         return F.substring(F.lit(chars), idx.cast("int"), 1)
 
     def sequence(self, items, loop: list[Column]) -> Column:
@@ -166,6 +175,13 @@ class _Builder:
                 count = F.lit(lo)
             else:
                 count = F.lit(lo) + uniform_index(self.u(node, loop), hi - lo + 1)
+            if hi <= UNROLL_LIMIT and not loop:
+                # Short repeats are spelled out, which keeps the expression in generated code.
+                parts = []
+                for i in range(hi):
+                    piece = self.sequence(body, [Literal(node), Literal(i)])
+                    parts.append(piece if i < lo else F.when(F.lit(i) < count, piece).otherwise(F.lit("")))
+                return parts[0] if len(parts) == 1 else F.concat(*parts)
             idx = F.slice(F.sequence(F.lit(0), F.lit(hi)), 1, count.cast("int"))
             return F.array_join(F.transform(idx, lambda i: self.sequence(body, loop + [F.lit(node), i])), "")
         raise UnsupportedPattern(f"regular-expression element {op}")
@@ -179,5 +195,4 @@ def fill_pattern(pattern: str, keys: Sequence[Column | str], seed: int, stream:
         raise UnsupportedPattern(str(exc)) from exc
     if parsed.state.flags & ~(re.UNICODE | getattr(re, "U", 0)):
         raise UnsupportedPattern("global flags")
-    key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    return _Builder(seed, stream, key_cols).sequence(list(parsed), [])
+    return _Builder(seed, stream, list(keys)).sequence(list(parsed), [])

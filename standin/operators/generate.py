@@ -14,10 +14,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from standin.functions.draws import uniform
+from standin.functions.draws import uniform, uniform_sql
 from standin.functions.patterns import fill_pattern
 from standin.operators.common import broadcast_if_small
-from standin.operators.sampling import Guide, build_guide, lookup
+from standin.operators.sampling import (
+    Guide,
+    build_guide,
+    distribution_bins,
+    lookup,
+    packed_distributions,
+    packed_draw_sql,
+)
 from standin.schema import (
     CATEGORICAL,
     CONTINUOUS,
@@ -31,9 +38,10 @@ from standin.schema import (
 _SLOT = {CATEGORICAL: "value_string", DISCRETE: "value_numeric", DATE: "value_date"}
 _PLAIN_VALUE_COLS = ("value_string", "value_numeric", "value_date")
 
-# Rows of ``spark.range`` per partition when building a spine; each entity
-# then fans out to its drawn number of records in the same task.
-ENTITIES_PER_PARTITION = 20_000
+# Entities per spine partition (at least one partition per core); each entity
+# then fans out to its drawn number of records in the same task, at most the
+# child cap, so a partition holds at most this many times the cap records.
+ENTITIES_PER_PARTITION = 10_000
 
 
 def _tag(name: str) -> str:
@@ -122,7 +130,7 @@ def generate_children(
     A count of 0 or NULL emits nothing. ``cap`` bounds the fan-out of one
     parent, so no task ever holds more than ``cap`` records per entity.
     """
-    parts = max(1, -(-n_parents // ENTITIES_PER_PARTITION))
+    parts = max(spark.sparkContext.defaultParallelism, -(-n_parents // ENTITIES_PER_PARTITION))
     parents = spark.range(0, n_parents, 1, parts).withColumnRenamed("id", entity_col)
     u = uniform(seed, f"children:{table_name}:{child_field}", [F.col(entity_col)])
     drawn = lookup(parents, guide, {"table_name": table_name, "field_name": child_field}, u, {"value_numeric": "_n"})
@@ -238,6 +246,24 @@ def profile_fields_by_kind(profile: DataFrame, table_name: str, kinds: Sequence[
     return [(r["field_name"], r["value_type"]) for r in rows]
 
 
+def pack_plain(profile: DataFrame) -> DataFrame:
+    """Packed distributions of every value-count field of a profile, one row per (table, field, kind).
+
+    Checkpointed into the shared folder: it is profile-sized and read by
+    every table generated from the profile.
+    """
+    dist = ["table_name", "field_name", "value_type"]
+    bins = distribution_bins(profile.where(F.col("value_type").isin(list(_SLOT))), dist, list(_PLAIN_VALUE_COLS))
+    return packed_distributions(bins, dist, list(_PLAIN_VALUE_COLS)).checkpoint(eager=True)
+
+
+def _one_row(frame: DataFrame, key_col: str, value: Column, keys: Sequence[str], tag: str) -> DataFrame:
+    """Fold one row per key into a single row with one column per key (an aggregate, not a collect)."""
+    return frame.agg(
+        *[F.first(F.when(F.col(key_col) == F.lit(k), value), ignorenulls=True).alias(f"{tag}{i}") for i, k in enumerate(keys)]
+    ).withColumn("_join", F.lit(1))
+
+
 def generate_fields(
     spine: DataFrame,
     profile: DataFrame,
@@ -246,48 +272,57 @@ def generate_fields(
     seed: int,
     guide: Guide | None = None,
     fields: Sequence[tuple[str, str]] | None = None,
+    packed: DataFrame | None = None,
 ) -> DataFrame:
     """One column per plain-kind field of ``table_name``, each drawn independently, added to the spine.
 
     Text fields give string columns, discrete and continuous fields doubles,
-    date fields dates. Each field is one broadcast join of its small guide
-    slice, all in the spine's own stage: no shuffle, no pivot.
+    date fields dates. Every field's distribution is packed into arrays and
+    all of them are folded into one small row, broadcast once and joined to
+    the spine on a constant; one projection then draws every column. No
+    shuffle, no pivot of the spine. A distribution too large to pack is drawn
+    through the bucketed guide join instead.
     """
     fields = fields if fields is not None else profile_fields_by_kind(profile, table_name, (CATEGORICAL, DISCRETE, DATE, CONTINUOUS))
     plain = [(f, k) for f, k in fields if k in _SLOT]
-    if plain and guide is None:
-        guide = plain_guide(profile.where(F.col("table_name") == table_name))
-    out = spine
-    for i, (field, kind) in enumerate(plain):
-        u = uniform(seed, f"field:{table_name}:{field}:{kind}", _keys(row_keys))
-        out = lookup(
-            out,
-            guide,
-            {"table_name": table_name, "field_name": field, "value_type": kind},
-            u,
-            {_SLOT[kind]: field},
-            how="left",
-            prefix=f"_f{i}_",
-        )
     cont = [f for f, k in fields if k == CONTINUOUS]
+    slice_ = profile.where(F.col("table_name") == table_name)
+    out = spine.withColumn("_join", F.lit(1))
+    exprs: dict[str, Column] = {}
+    large: list[tuple[str, str]] = []
+    if plain:
+        if packed is None:
+            packed = pack_plain(slice_)
+        packed = packed.where(F.col("table_name") == table_name)
+        sizes = {(r["field_name"], r["value_type"]): r["_k"] for r in packed.select("field_name", "value_type", "_k").collect()}
+        small = [fk for fk in plain if fk in sizes]
+        # Fields too large to pack (or absent from the profile) take the guide join.
+        large = [fk for fk in plain if fk not in sizes]
+        if small:
+            keyed = packed.withColumn("_key", F.concat_ws("|", "field_name", "value_type"))
+            row = _one_row(keyed, "_key", F.struct("_k", "_prob", "_alias", "_vals"), ["|".join(fk) for fk in small], "_p")
+            out = out.join(F.broadcast(row), "_join", "inner")
+            for i, (field, kind) in enumerate(small):
+                stream = f"field:{table_name}:{field}:{kind}"
+                u_pick = uniform_sql(seed, stream + ":pick", list(row_keys))
+                u_keep = uniform_sql(seed, stream + ":keep", list(row_keys))
+                exprs[field] = F.expr(f"{packed_draw_sql(f'_p{i}', u_pick, u_keep)}.{_SLOT[kind]}")
     if cont:
-        arrays = (
-            profile.where(
-                (F.col("table_name") == table_name)
-                & (F.col("value_type") == CONTINUOUS)
-                & (F.size("value_numeric_array") >= 2)
-            )
-            .groupBy("field_name")
-            .agg(F.first("value_numeric_array").alias("q"))
-        )
-        arrays = broadcast_if_small(arrays)
+        arrays = slice_.where((F.col("value_type") == CONTINUOUS) & (F.size("value_numeric_array") >= 2))
+        row = _one_row(arrays, "field_name", F.col("value_numeric_array"), cont, "_q")
+        out = out.join(F.broadcast(row), "_join", "inner")
         for i, field in enumerate(cont):
-            a = arrays.where(F.col("field_name") == field).select(
-                F.col("field_name").alias(f"_qk{i}"), F.col("q").alias(f"_q{i}")
+            exprs[field] = _point_in_gap(F.col(f"_q{i}"), row_keys, seed, F.lit(field))
+    ordered = {f: exprs[f] for f, _k in fields if f in exprs}
+    out = out.select(*spine.columns, *[c.alias(f) for f, c in ordered.items()])
+    if large:
+        g = guide if guide is not None else plain_guide(slice_)
+        for i, (field, kind) in enumerate(large):
+            u = uniform(seed, f"field:{table_name}:{field}:{kind}", _keys(row_keys))
+            out = lookup(
+                out, g, {"table_name": table_name, "field_name": field, "value_type": kind}, u, {_SLOT[kind]: field},
+                how="left", prefix=f"_f{i}_",
             )
-            out = out.withColumn(f"_fk{i}", F.lit(field)).join(a, F.col(f"_fk{i}") == F.col(f"_qk{i}"), "left")
-            out = out.withColumn(field, _point_in_gap(F.col(f"_q{i}"), row_keys, seed, F.lit(field)))
-            out = out.drop(f"_q{i}", f"_qk{i}", f"_fk{i}")
     return out
 
 

@@ -159,3 +159,126 @@ def sample_grid(spine: DataFrame, profile: DataFrame, dist_cols: Sequence[str])
     """
     fields = profile.select(*dist_cols).distinct()
     return spine.crossJoin(broadcast_if_small(fields))
+
+
+# --------------------------------------------------------------------------- packed distributions
+
+# Distributions with at most this many values are packed into arrays; larger
+# ones are drawn through the bucketed guide join instead.
+PACK_LIMIT = 100_000
+
+
+def distribution_bins(
+    profile: DataFrame,
+    dist_cols: Sequence[str],
+    value_cols: Sequence[str],
+    weight_col: str = "weight",
+    extra: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Merged positive-weight values with their 0-based index, bin [_lo, _hi) and distribution size _k."""
+    rows = profile.where(F.col(weight_col).isNotNull() & (F.col(weight_col) > 0))
+    aggs = [F.sum(weight_col).alias("weight")] + [e.alias(n) for n, e in (extra or {}).items()]
+    merged = rows.groupBy(*dist_cols, *value_cols).agg(*aggs)
+    w_run = Window.partitionBy(*dist_cols).orderBy(*_order(value_cols)).rowsBetween(Window.unboundedPreceding, 0)
+    w_seq = Window.partitionBy(*dist_cols).orderBy(*_order(value_cols))
+    w_all = Window.partitionBy(*dist_cols)
+    out = (
+        merged.withColumn("_cum", F.sum("weight").over(w_run))
+        .withColumn("_total", F.sum("weight").over(w_all))
+        .withColumn("_k", F.count(F.lit(1)).over(w_all))
+        .withColumn("_idx", (F.row_number().over(w_seq) - 1).cast("int"))
+        .withColumn("_hi", F.when(F.col("_cum") >= F.col("_total"), F.lit(1.0)).otherwise(F.col("_cum") / F.col("_total")))
+    )
+    return out.withColumn("_lo", F.coalesce(F.lag("_hi").over(w_seq), F.lit(0.0)))
+
+
+def _alias_table(weights):
+    """Vose's alias method over one distribution's weights (in bin order): (prob, alias) arrays."""
+    import numpy as np
+
+    k = len(weights)
+    scaled = np.asarray(weights, dtype="float64")
+    scaled = scaled / scaled.sum() * k
+    prob = np.ones(k, dtype="float64")
+    alias = np.arange(k, dtype="int32")
+    small = [i for i in range(k) if scaled[i] < 1.0]
+    large = [i for i in range(k) if scaled[i] >= 1.0]
+    while small and large:
+        s_i = small.pop()
+        l_i = large.pop()
+        prob[s_i] = scaled[s_i]
+        alias[s_i] = l_i
+        scaled[l_i] = scaled[l_i] - (1.0 - scaled[s_i])
+        (small if scaled[l_i] < 1.0 else large).append(l_i)
+    return prob, alias
+
+
+def alias_tables(bins: DataFrame, dist_cols: Sequence[str]) -> DataFrame:
+    """Per distribution, the alias-method table of its bins: (_idx, _prob, _alias).
+
+    Built with one pandas call per distribution, in parallel across
+    distributions; each holds at most ``PACK_LIMIT`` values.
+    """
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    types = {f.name: f.dataType for f in bins.schema.fields}
+    schema = T.StructType(
+        [T.StructField(c, types[c]) for c in dist_cols]
+        + [T.StructField("_idx", T.IntegerType()), T.StructField("_prob", T.DoubleType()), T.StructField("_alias", T.IntegerType())]
+    )
+    cols = list(dist_cols)
+
+    def build(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_idx")
+        prob, alias = _alias_table(pdf["weight"].to_numpy())
+        out = pdf[cols + ["_idx"]].copy()
+        out["_prob"] = prob
+        out["_alias"] = alias
+        return out
+
+    return bins.select(*dist_cols, "_idx", "weight").groupBy(*dist_cols).applyInPandas(build, schema)
+
+
+def packed_distributions(bins: DataFrame, dist_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
+    """One row per distribution holding its alias table and values as arrays, for ``packed_draw``.
+
+    Columns: ``_k`` number of values, ``_prob`` and ``_alias`` (the alias
+    table) and ``_vals`` (a struct of ``value_cols`` per index). Only
+    distributions of at most ``PACK_LIMIT`` values are packed.
+    """
+    small = bins.where(F.col("_k") <= F.lit(PACK_LIMIT))
+    table = alias_tables(small, dist_cols)
+    joined = small.join(table, [*dist_cols, "_idx"])
+    per_dist = joined.groupBy(*dist_cols).agg(
+        F.first("_k").alias("_k"),
+        F.sort_array(
+            F.collect_list(F.struct("_idx", "_prob", "_alias", F.struct(*value_cols).alias("v")))
+        ).alias("_t"),
+    )
+    return per_dist.select(
+        *dist_cols,
+        "_k",
+        F.transform("_t", lambda x: x["_prob"]).alias("_prob"),
+        F.transform("_t", lambda x: x["_alias"]).alias("_alias"),
+        F.transform("_t", lambda x: x["v"]).alias("_vals"),
+    )
+
+
+def packed_draw_sql(packed: str, u_pick: str, u_keep: str) -> str:
+    """SQL text of ``packed_draw`` for a packed struct column name and two uniform expressions."""
+    p = f"`{packed}`"
+    i = f"least(CAST(floor({u_pick} * {p}._k) AS INT), {p}._k - 1)"
+    return f"get({p}._vals, CASE WHEN {u_keep} < get({p}._prob, {i}) THEN {i} ELSE get({p}._alias, {i}) END)"
+
+
+def packed_draw(packed: Column, u_pick: Column, u_keep: Column) -> Column:
+    """The value struct drawn from a packed distribution with two independent uniforms.
+
+    Two array reads and a comparison: no search and no lambda, so the
+    expression stays inside generated code.
+    """
+    k = packed["_k"]
+    i = F.least(F.floor(u_pick * k).cast("int"), k - 1)
+    j = F.when(u_keep < F.get(packed["_prob"], i), i).otherwise(F.get(packed["_alias"], i))
+    return F.get(packed["_vals"], j)

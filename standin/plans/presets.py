@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from standin.operators.profile import TableSpec
 
@@ -64,3 +65,66 @@ def table_spec(specs: DataFrame, table_name: str) -> TableSpec:
         foreign_key=r["foreign_key"],
         excluded_fields=tuple(r["excluded_fields"] or ()),
     )
+
+
+# --------------------------------------------------------------------------- published family schemas
+
+def _fields(names: list[str], dtype: T.DataType) -> list[T.StructField]:
+    return [T.StructField(n, dtype) for n in names]
+
+
+def _numbered(prefix: str, n: int) -> list[str]:
+    return [f"{prefix}{i:02d}" for i in range(1, n + 1)]
+
+
+_S, _I, _L, _D, _F = T.StringType(), T.IntegerType(), T.LongType(), T.DateType(), T.DoubleType()
+
+# Columns a generated table carries before derivation, per family: the
+# source's columns without delivery metadata and sensitive contact fields.
+BASE_SCHEMAS = {
+    "apc": T.StructType(
+        _fields(["epikey"], _L)
+        + _fields(["patient_id", "susrecid", "fyear", "procode"], _S)
+        + _fields(["admidate", "epistart", "epiend", "disdate", "elecdate"], _D)
+        + _fields(["mydob", "sex", "ethnos", "admimeth", "admisorc", "classpat", "dismeth", "disdest"], _S)
+        + _fields(["epiorder"], _I)
+        + _fields(["epistat", "mainspef", "tretspef"], _S)
+        + _fields(["startage", "epidur"], _I)
+        + _fields(["alcfrac"], _F)
+        + _fields(_numbered("diag_4_", 20) + _numbered("opertn_4_", 24), _S)
+    ),
+    "op": T.StructType(
+        _fields(["attendkey"], _L)
+        + _fields(["patient_id", "attendid", "procode"], _S)
+        + _fields(["apptdate"], _D)
+        + _fields(["apptage"], _I)
+        + _fields(
+            ["sex", "ethnos", "attended", "firstatt", "stafftyp", "priority", "refsourc", "mainspef", "tretspef", "preferer"], _S
+        )
+        + _fields(_numbered("diag_4_", 12) + _numbered("opertn_4_", 24), _S)
+    ),
+    "ae": T.StructType(
+        _fields(["aekey"], _L)
+        + _fields(["patient_id", "procode"], _S)
+        + _fields(["arrivaldate"], _D)
+        + _fields(["arrivaltime"], _S)
+        + _fields(["arrivalage"], _I)
+        + _fields(["sex", "ethnos", "aearrivalmode", "aeattenddisp", "aedepttype", "aepatgroup"], _S)
+        + _fields(_numbered("diag_", 12) + _numbered("treat_", 12), _S)
+    ),
+}
+
+# Derived columns each family's recipe adds.
+DERIVED_FIELDS = {
+    "apc": _fields(["startage_calc"], _F)
+    + _fields(_numbered("diag_3_", 20) + _numbered("opertn_3_", 24), _S)
+    + _fields(["diag_4_concat", "diag_3_concat", "opertn_4_concat", "opertn_3_concat"], _S)
+    + _fields(["diag_count", "opertn_count"], _I),
+    "op": _fields(["apptage_calc"], _F)
+    + _fields(_numbered("diag_3_", 12) + _numbered("opertn_3_", 24), _S)
+    + _fields(["diag_4_concat", "diag_3_concat", "opertn_4_concat", "opertn_3_concat"], _S)
+    + _fields(["diag_count", "opertn_count"], _I),
+    "ae": _fields(["arrivalage_calc"], _F) + _fields(_numbered("diag3_", 12) + _numbered("treat3_", 12), _S),
+}
+
+FAMILY_SCHEMAS = {f: T.StructType(BASE_SCHEMAS[f].fields + DERIVED_FIELDS[f]) for f in BASE_SCHEMAS}
