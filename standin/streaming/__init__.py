@@ -1,0 +1,6 @@
+"""No streaming operators.
+
+Every input of the profile, review and generate cycle is a bounded table:
+profiles are computed over whole tables and generation starts from a
+profile. Nothing here needs watermarks, windows over event time or state.
+"""
