@@ -186,11 +186,14 @@ def generate_entity_mix(
 
 
 def mode_guide(profile: DataFrame) -> Guide:
-    """Guide over per-entity modes (DEMOGRAPHIC_DATE rows), carrying each value's incidence."""
+    """Guide over per-entity modes (DEMOGRAPHIC_DATE rows), carrying each value's incidence.
+
+    A value stored in several rows keeps the weight-weighted mean of their
+    incidences (NULL counts as 0), the incidence of the merged group.
+    """
     rows = profile.where(F.col("value_type") == DEMOGRAPHIC_DATE)
-    return build_guide(
-        rows, ["table_name", "field_name"], ["value_string"], extra={"incidence": F.max("value_numeric")}
-    )
+    weighted = F.sum(F.col("weight") * F.coalesce(F.col("value_numeric"), F.lit(0.0))) / F.sum("weight")
+    return build_guide(rows, ["table_name", "field_name"], ["value_string"], extra={"incidence": weighted})
 
 
 def generate_entity_mode(
