@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -260,6 +261,58 @@ def pack_plain(profile: DataFrame) -> DataFrame:
     return packed_distributions(bins, dist, list(_PLAIN_VALUE_COLS)).checkpoint(eager=True)
 
 
+@dataclass(frozen=True)
+class PackedRows:
+    """Every table's packed distributions as one row per table, ready to broadcast.
+
+    ``columns`` maps (field, kind) to the struct column holding it;
+    ``present`` lists the (field, kind) pairs packed for each table.
+    """
+
+    df: DataFrame
+    columns: dict
+    present: dict
+
+
+def pack_rows(profile: DataFrame) -> PackedRows:
+    """Fold the packed distributions of all tables into one row per table, in one aggregation.
+
+    Continuous fields carry their percentile array. The result is
+    checkpointed: it is as small as the profile and read once per table.
+    """
+    packed = pack_plain(profile)
+    cont = profile.where((F.col("value_type") == CONTINUOUS) & (F.size("value_numeric_array") >= 2))
+    cont = cont.groupBy("table_name", "field_name", "value_type").agg(F.first("value_numeric_array").alias("_q"))
+    meta = packed.select("table_name", "field_name", "value_type").union(
+        cont.select("table_name", "field_name", "value_type")
+    ).collect()
+    present: dict = {}
+    for r in meta:
+        present.setdefault(r["table_name"], set()).add((r["field_name"], r["value_type"]))
+    keys = sorted({fk for fks in present.values() for fk in fks})
+    columns = {fk: f"_p{i}" for i, fk in enumerate(keys)}
+    key = F.concat_ws("|", "field_name", "value_type")
+    plain_aggs = [
+        F.first(F.when(key == F.lit("|".join(fk)), F.struct("_k", "_prob", "_alias", "_vals")), ignorenulls=True).alias(c)
+        for fk, c in columns.items() if fk[1] != CONTINUOUS
+    ]
+    cont_aggs = [
+        F.first(F.when(key == F.lit("|".join(fk)), F.col("_q")), ignorenulls=True).alias(c)
+        for fk, c in columns.items() if fk[1] == CONTINUOUS
+    ]
+    parts = []
+    if plain_aggs:
+        parts.append(packed.groupBy("table_name").agg(*plain_aggs))
+    if cont_aggs:
+        parts.append(cont.groupBy("table_name").agg(*cont_aggs))
+    if not parts:
+        return PackedRows(profile.sparkSession.createDataFrame([], "table_name string"), columns, present)
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.join(p, "table_name", "full_outer")
+    return PackedRows(rows.checkpoint(eager=True), columns, present)
+
+
 def _one_row(frame: DataFrame, key_col: str, value: Column, keys: Sequence[str], tag: str) -> DataFrame:
     """Fold one row per key into a single row with one column per key (an aggregate, not a collect)."""
     return frame.agg(
@@ -276,6 +329,7 @@ def generate_fields(
     guide: Guide | None = None,
     fields: Sequence[tuple[str, str]] | None = None,
     packed: DataFrame | None = None,
+    packed_rows: PackedRows | None = None,
 ) -> DataFrame:
     """One column per plain-kind field of ``table_name``, each drawn independently, added to the spine.
 
@@ -287,6 +341,8 @@ def generate_fields(
     through the bucketed guide join instead.
     """
     fields = fields if fields is not None else profile_fields_by_kind(profile, table_name, (CATEGORICAL, DISCRETE, DATE, CONTINUOUS))
+    if packed_rows is not None:
+        return _generate_from_rows(spine, profile, table_name, row_keys, seed, fields, packed_rows, guide)
     plain = [(f, k) for f, k in fields if k in _SLOT]
     cont = [f for f, k in fields if k == CONTINUOUS]
     slice_ = profile.where(F.col("table_name") == table_name)
@@ -329,6 +385,48 @@ def generate_fields(
     return out
 
 
+def _generate_from_rows(
+    spine: DataFrame,
+    profile: DataFrame,
+    table_name: str,
+    row_keys: Sequence[str],
+    seed: int,
+    fields: Sequence[tuple[str, str]],
+    rows: PackedRows,
+    guide: Guide | None,
+) -> DataFrame:
+    """``generate_fields`` reading a table's row of pre-folded packed distributions."""
+    have = rows.present.get(table_name, set())
+    packed_fields = [fk for fk in fields if fk in have]
+    large = [fk for fk in fields if fk not in have and fk[1] in _SLOT]
+    exprs: dict[str, Column] = {}
+    out = spine
+    if packed_fields:
+        cols = [rows.columns[fk] for fk in packed_fields]
+        row = rows.df.where(F.col("table_name") == table_name).select(F.lit(1).alias("_join"), *cols)
+        out = spine.withColumn("_join", F.lit(1)).join(F.broadcast(row), "_join", "inner")
+        for field, kind in packed_fields:
+            c = rows.columns[(field, kind)]
+            stream = f"field:{table_name}:{field}:{kind}"
+            if kind == CONTINUOUS:
+                exprs[field] = _point_in_gap(F.col(c), row_keys, seed, F.lit(field))
+            else:
+                u_pick = uniform_sql(seed, stream + ":pick", list(row_keys))
+                u_keep = uniform_sql(seed, stream + ":keep", list(row_keys))
+                exprs[field] = F.expr(f"{packed_draw_sql(c, u_pick, u_keep)}.{_SLOT[kind]}")
+    ordered = {f: exprs[f] for f, _k in fields if f in exprs}
+    out = out.select(*spine.columns, *[c.alias(f) for f, c in ordered.items()])
+    if large:
+        g = guide if guide is not None else plain_guide(profile.where(F.col("table_name") == table_name))
+        for i, (field, kind) in enumerate(large):
+            u = uniform(seed, f"field:{table_name}:{field}:{kind}", _keys(row_keys))
+            out = lookup(
+                out, g, {"table_name": table_name, "field_name": field, "value_type": kind}, u, {_SLOT[kind]: field},
+                how="left", prefix=f"_f{i}_",
+            )
+    return out
+
+
 # --------------------------------------------------------------------------- identifiers
 
 

@@ -9,6 +9,7 @@ stop is idempotent.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,9 @@ from standin.sources.tables import read_profile_store, read_table, table_path
 
 STATUS_SCHEMA = "table_name string, status string"
 
+# Independent table jobs submitted at once by the dataset-level jobs.
+TABLES_IN_FLIGHT = 4
+
 
 # --------------------------------------------------------------------------- profiling
 
@@ -66,11 +70,9 @@ def profile_dataset(
     reaches a field-profile row. The profile of each table is checkpointed
     (it is small) so the leak check and the write share one computation.
     """
-    status = []
-    for name, family in sources.items():
+    def one(name: str, family: str) -> tuple:
         if not path_exists(spark, table_path(source_root, name)):
-            status.append((name, "absent"))
-            continue
+            return (name, "absent")
         df = read_table(spark, source_root, name)
         spec = family_spec(specs, family, name)
         kinds = kinds_for(df, kind_overrides)
@@ -78,8 +80,19 @@ def profile_dataset(
         keys = {spec.primary_key, spec.entity_key, spec.foreign_key}
         check_no_excluded(prof.where(F.col("value_type") != "RELATIONSHIP"), spec.excluded_fields)
         check_no_excluded(prof.where(F.col("value_type") == "RELATIONSHIP"), set(spec.excluded_fields) - keys)
-        write_profile_slices(prof, store_path)
-        status.append((name, "ok"))
+        return (name, prof)
+
+    # Tables are profiled concurrently; each profile is small and checkpointed,
+    # and all are written in one job that replaces only their partitions.
+    with ThreadPoolExecutor(max_workers=TABLES_IN_FLIGHT) as pool:
+        results = list(pool.map(lambda item: one(*item), sources.items()))
+    profiles = [r[1] for r in results if not isinstance(r[1], str)]
+    if profiles:
+        combined = profiles[0]
+        for p in profiles[1:]:
+            combined = combined.unionByName(p)
+        write_profile_slices(combined, store_path)
+    status = [(name, r if isinstance(r, str) else "ok") for name, r in results]
     return spark.createDataFrame(status, STATUS_SCHEMA)
 
 
@@ -90,22 +103,23 @@ def profile_dataset(
 class Guides:
     """Lookup tables for every kind, built once from a whole profile and shared by all tables."""
 
-    plain: DataFrame
+    plain: G.PackedRows
     mixes: Guide
     modes: Guide
     children: Guide
 
 
 def build_guides(profile: DataFrame) -> Guides:
+    """All lookup tables of a profile, built concurrently (each is a few small jobs)."""
     from standin.operators.sampling import build_guide
 
     rel = profile.where(F.col("value_type") == "RELATIONSHIP")
-    return Guides(
-        plain=G.pack_plain(profile),
-        mixes=G.mix_guide(profile),
-        modes=G.mode_guide(profile),
-        children=build_guide(rel, ["table_name", "field_name"], ["value_numeric"]),
-    )
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        plain = pool.submit(G.pack_rows, profile)
+        mixes = pool.submit(G.mix_guide, profile)
+        modes = pool.submit(G.mode_guide, profile)
+        children = pool.submit(build_guide, rel, ["table_name", "field_name"], ["value_numeric"])
+        return Guides(plain=plain.result(), mixes=mixes.result(), modes=modes.result(), children=children.result())
 
 
 def generate_table(
@@ -140,7 +154,7 @@ def generate_table(
     plain = [(f, k) for f, k in fields if k in (CATEGORICAL, DISCRETE, DATE, CONTINUOUS)]
     # Identifier columns replace drawn fields of the same name.
     plain = [(f, k) for f, k in plain if f not in {p[0] for p in patterns}]
-    out = G.generate_fields(out, profile, t, ["entity_id", "record_id"], seed, fields=plain, packed=guides.plain)
+    out = G.generate_fields(out, profile, t, ["entity_id", "record_id"], seed, fields=plain, packed_rows=guides.plain)
     out = out.drop("entity_id", "record_id")
     base = BASE_SCHEMAS.get(spec.family)
     if base is None:
@@ -171,12 +185,13 @@ def generate_dataset(
     written empty. A failed write raises.
     """
     guides = build_guides(profile)
-    status = []
-    for spec in specs:
+    profiled = {r["table_name"] for r in profile.select("table_name").distinct().collect()}
+    patterns = {f: family_patterns(id_patterns, f) for f in sorted({s.family for s in specs})}
+
+    def one(spec: TableSpec) -> tuple:
         out_path = f"{target_root}/{name_template.format(table_name=spec.table_name)}.parquet"
-        has_rows = not profile.where(F.col("table_name") == spec.table_name).isEmpty()
-        if has_rows:
-            df = generate_table(spark, profile, spec, family_patterns(id_patterns, spec.family), n_entities, seed, guides)
+        if spec.table_name in profiled:
+            df = generate_table(spark, profile, spec, patterns[spec.family], n_entities, seed, guides)
         else:
             df = spark.createDataFrame([], FAMILY_SCHEMAS.get(spec.family, PROFILE_SCHEMA))
         df.write.mode("overwrite").parquet(out_path)
@@ -186,7 +201,12 @@ def generate_dataset(
             F.count(F.lit(1)).alias("n_rows"),
             (F.count_distinct(F.col(key)) if key else F.lit(0)).cast("long").alias("n_entities"),
         ).first()
-        status.append((spec.table_name, int(agg["n_rows"]), int(agg["n_entities"])))
+        return (spec.table_name, int(agg["n_rows"]), int(agg["n_entities"]))
+
+    # Tables are independent jobs; running a few at once keeps the cluster busy
+    # while each small job plans and commits. A failed write raises here.
+    with ThreadPoolExecutor(max_workers=TABLES_IN_FLIGHT) as pool:
+        status = list(pool.map(one, specs))
     return spark.createDataFrame(status, "table_name string, n_rows bigint, n_entities bigint")
 
 
