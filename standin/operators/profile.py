@@ -438,13 +438,19 @@ def profile_table(
     minimum: int = 5,
     rounding: int = 5,
     custom: Mapping[str, Callable[[DataFrame, str], DataFrame]] | None = None,
+    included_fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """Field profile of the table after exclusions, plus its parent-child counts.
 
     Keys are always kind ID, so a numeric key can never be profiled by value.
+    ``included_fields``, when given, limits the field profile to those
+    columns (exclusions still apply).
     """
     name = table_name or spec.table_name
     kept = exclude_fields(df, spec.excluded_fields, keep=[spec.entity_key])
+    if included_fields is not None:
+        wanted = set(included_fields) | {spec.entity_key}
+        kept = kept.select(*[c for c in kept.columns if c in wanted])
     kinds = dict(kinds)
     for key in (spec.primary_key, spec.entity_key, spec.foreign_key):
         kinds[key] = ID

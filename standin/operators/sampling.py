@@ -213,11 +213,17 @@ def _alias_table(weights):
     return prob, alias
 
 
+# Distributions are hashed into this many groups for building alias tables, so
+# each pandas call handles many small distributions.
+ALIAS_GROUPS = 64
+
+
 def alias_tables(bins: DataFrame, dist_cols: Sequence[str]) -> DataFrame:
     """Per distribution, the alias-method table of its bins: (_idx, _prob, _alias).
 
-    Built with one pandas call per distribution, in parallel across
-    distributions; each holds at most ``PACK_LIMIT`` values.
+    Distributions are hashed into ``ALIAS_GROUPS`` groups; one pandas call per
+    group builds the tables of all its distributions, in parallel across
+    groups. Each distribution holds at most ``PACK_LIMIT`` values.
     """
     import pandas as pd
     from pyspark.sql import types as T
@@ -230,14 +236,22 @@ def alias_tables(bins: DataFrame, dist_cols: Sequence[str]) -> DataFrame:
     cols = list(dist_cols)
 
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_idx")
-        prob, alias = _alias_table(pdf["weight"].to_numpy())
-        out = pdf[cols + ["_idx"]].copy()
-        out["_prob"] = prob
-        out["_alias"] = alias
-        return out
-
-    return bins.select(*dist_cols, "_idx", "weight").groupBy(*dist_cols).applyInPandas(build, schema)
+        parts = []
+        for _, one in pdf.groupby(cols, dropna=False, sort=False):
+            one = one.sort_values("_idx")
+            prob, alias = _alias_table(one["weight"].to_numpy())
+            out = one[cols + ["_idx"]].copy()
+            out["_prob"] = prob
+            out["_alias"] = alias
+            parts.append(out)
+        if not parts:
+            return pd.DataFrame({c: pd.Series(dtype="object") for c in cols + ["_idx", "_prob", "_alias"]})
+        return pd.concat(parts, ignore_index=True)
+
+    grouped = bins.select(*dist_cols, "_idx", "weight").withColumn(
+        "_group", F.pmod(F.xxhash64(*[F.col(c) for c in dist_cols]), F.lit(ALIAS_GROUPS))
+    )
+    return grouped.groupBy("_group").applyInPandas(lambda pdf: build(pdf.drop(columns=["_group"])), schema)
 
 
 def packed_distributions(bins: DataFrame, dist_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
