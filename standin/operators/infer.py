@@ -33,7 +33,8 @@ NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _reads_as_date(c: Column, formats: Sequence[tuple[str, str]]) -> Column:
-    tests = [c.rlike(rx) & F.try_to_date(c, fmt).isNotNull() for fmt, rx in formats]
+    # The shape test guards the parse, so most text never reaches the date parser.
+    tests = [F.when(c.rlike(rx), F.try_to_date(c, fmt).isNotNull()).otherwise(F.lit(False)) for fmt, rx in formats]
     out = tests[0]
     for t in tests[1:]:
         out = out | t

@@ -126,13 +126,20 @@ def plain_number_text(x: Column) -> Column:
 
 
 def rare_long_values(
-    profile: DataFrame, min_length: int = MIN_VALUE_LENGTH, rare_weight: float = RARE_WEIGHT
+    profile: DataFrame,
+    min_length: int = MIN_VALUE_LENGTH,
+    rare_weight: float = RARE_WEIGHT,
+    materialise: bool = True,
 ) -> DataFrame:
     """Every profiled value rendered as text, kept when longer than ``min_length`` and weight below ``rare_weight``.
 
     A row gives one candidate per element of its string array (one if the
     array is NULL or empty). The value is the first of: the string, the
     element, the number as plain decimal text, the date as yyyy-MM-dd.
+
+    The candidates (a subset of a profile, so small) are checkpointed by
+    default: the scans test each value many times, and without a boundary
+    the optimizer would inline the rendering into every test.
     """
     exploded = _not_relationship(profile).select(
         "table_name", "field_name", "value_type", "value_string", "value_numeric", "value_date", "weight",
@@ -148,7 +155,8 @@ def rare_long_values(
         "table_name", "field_name", "value_type", value.alias("value"), "weight",
         F.char_length(value).cast("int").alias("value_length"),
     )
-    return rendered.where((F.col("value_length") > F.lit(min_length)) & (F.col("weight") < F.lit(rare_weight)))
+    out = rendered.where((F.col("value_length") > F.lit(min_length)) & (F.col("weight") < F.lit(rare_weight)))
+    return out.checkpoint(eager=True) if materialise else out
 
 
 def length_outliers(candidates: DataFrame) -> DataFrame:
@@ -171,9 +179,14 @@ def length_outliers(candidates: DataFrame) -> DataFrame:
 
 
 def valid_check_digit_number(v: Column) -> Column:
-    """True for 10-digit text passing the public modulus-11 check (weights 10 down to 2)."""
+    """True for 10-digit text passing the public modulus-11 check (weights 10 down to 2).
+
+    Digits are read as character codes behind the shape test, so text that is
+    not ten digits never reaches the arithmetic.
+    """
+
     def digit(i: int) -> Column:
-        return F.substring(v, i, 1).try_cast("int")
+        return F.ascii(F.substring(v, i, 1)) - F.lit(48)
 
     total = None
     for i in range(1, 10):
@@ -181,7 +194,7 @@ def valid_check_digit_number(v: Column) -> Column:
         total = term if total is None else total + term
     c = F.lit(11) - F.pmod(total, F.lit(11))
     check = F.when(c == 11, F.lit(0)).otherwise(c)
-    return v.rlike(r"^[0-9]{10}$") & (check != 10) & (check == digit(10))
+    return F.when(v.rlike(r"^[0-9]{10}$"), (check != 10) & (check == digit(10))).otherwise(F.lit(False))
 
 
 def scan_check_digits(candidates: DataFrame) -> DataFrame:
