@@ -37,7 +37,6 @@ from standin.schema import (
     DEMOGRAPHIC_CATEGORICAL,
     DEMOGRAPHIC_DATE,
     DISCRETE,
-    PROFILE_COLUMNS,
     PROFILE_SCHEMA,
 )
 from standin.sources.storage import path_exists
@@ -371,6 +370,3 @@ def _run_stage(spark, stage, names, sources, source_root, config_root, store, re
         return [(t, stage, "failed" if t in problems else "ok", None) for t in names]
     raise ValueError(stage)
 
-
-def profile_columns() -> list[str]:
-    return list(PROFILE_COLUMNS)

@@ -55,3 +55,17 @@ def test_release_cycle_runs_every_stage(spark, root):
     for t in SOURCE_TABLES:
         for s in ["profile", "review", "release", "generate", "check"]:
             assert stages.get((t, s)) == "ok", (t, s, stages.get((t, s)))
+
+
+def test_release_cycle_rerun_resumes_without_new_log_rows(spark, root):
+    from standin.plans import pipelines as P
+    from standin.sources.storage import fresh_dir
+
+    work = fresh_dir(spark, "cycle-rerun")
+    first = P.release_cycle(spark, root, root, work, J.CYCLE_RELEASE, 200, 3).collect()
+    log_rows = spark.read.parquet(f"{work}/release_log").count()
+    second = P.release_cycle(spark, root, root, work, J.CYCLE_RELEASE, 200, 3).collect()
+    assert spark.read.parquet(f"{work}/release_log").count() == log_rows
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+    given = spark.read.parquet(f"{root}/release_log.parquet").count()
+    assert log_rows == given + len(SOURCE_TABLES)
