@@ -127,7 +127,7 @@ def lookup(
     plain Python value naming one fixed distribution; ``take`` maps guide columns to output names. ``how="left"`` keeps
     rows whose distribution has nothing to draw, with NULL values.
     """
-    g = guide.df.select(*[F.col(c).alias(f"{prefix}{c}") for c in g.columns])
+    g = guide.df.select(*[F.col(c).alias(f"{prefix}{c}") for c in guide.df.columns])
     left = df.withColumn(f"{prefix}u", u).withColumn(
         f"{prefix}b", F.floor(F.col(f"{prefix}u") * F.lit(float(guide.buckets))).cast("int")
     )
