@@ -29,7 +29,6 @@ from standin.plans.presets import (
     SOURCE_TABLES,
     family_spec,
 )
-from standin.plans.recipes import apply_derivations
 from standin.schema import (
     CATEGORICAL,
     CONTINUOUS,
@@ -149,7 +148,8 @@ def generate_table(
             out = G.generate_entity_mix(out, guides.mixes, t, field, seed)
         elif kind == DEMOGRAPHIC_DATE:
             out = G.generate_entity_mode(out, guides.modes, t, field, seed)
-    out = G.add_identifiers(out, patterns, seed, drop_indexes=False)
+    family_cols = _family_columns(spark, spec.family, tuple(patterns), seed)
+    out = out.withColumns(family_cols["ids"]) if family_cols["ids"] else out
     plain = [(f, k) for f, k in fields if k in (CATEGORICAL, DISCRETE, DATE, CONTINUOUS)]
     # Identifier columns replace drawn fields of the same name.
     plain = [(f, k) for f, k in plain if f not in {p[0] for p in patterns}]
@@ -158,8 +158,39 @@ def generate_table(
     base = BASE_SCHEMAS.get(spec.family)
     if base is None:
         return out
-    out = apply_derivations(conform_schema(out, base), spec.family)
-    return conform_schema(out, FAMILY_SCHEMAS[spec.family])
+    out = conform_schema(out, base)
+    for step in family_cols["steps"]:
+        out = out.select(*step)
+    final = family_cols.get("final")
+    if final is None:
+        final = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in out.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                 for f in FAMILY_SCHEMAS[spec.family].fields]
+        family_cols["final"] = final
+    return out.select(*final)
+
+
+_FAMILY_COLUMNS: dict = {}
+
+
+def _family_columns(spark: SparkSession, family: str, patterns: tuple, seed: int) -> dict:
+    """Identifier and recipe Columns of a family, built once and shared by its tables.
+
+    Column objects are plain expression trees, so one set serves every table
+    of the family; only the table-specific draws are built per table.
+    """
+    key = (spark.sparkContext.applicationId, family, patterns, seed)
+    if key not in _FAMILY_COLUMNS:
+        from standin.functions.patterns import fill_pattern
+        from standin.plans.recipes import recipe_steps
+
+        ids = {}
+        for field, pattern, per_entity in patterns:
+            keys = ["entity_id"] if per_entity else ["entity_id", "record_id"]
+            ids[field] = fill_pattern(pattern, keys, seed, f"id:{field}")
+        base = BASE_SCHEMAS.get(family)
+        steps = recipe_steps(family, [f.name for f in base.fields]) if base is not None else []
+        _FAMILY_COLUMNS[key] = {"ids": ids, "steps": steps}
+    return _FAMILY_COLUMNS[key]
 
 
 def family_patterns(id_patterns: DataFrame, family: str) -> list[tuple[str, str, bool]]:

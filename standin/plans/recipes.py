@@ -71,3 +71,46 @@ def apply_derivations(df: DataFrame, family: str) -> DataFrame:
     """Apply a family's recipe; an unknown family has none."""
     recipe = RECIPES.get(family)
     return recipe(df) if recipe else df
+
+
+def recipe_steps(family: str, columns: list[str]) -> list[list]:
+    """A family's recipe as a list of projections (lists of Columns) over ``columns``.
+
+    Building the Column objects once per family lets many tables of the same
+    family share them: applying a step is one ``select`` with no new
+    expression construction.
+    """
+    spark_cols = [F.col(c) for c in columns]
+    if family == "apc":
+        dates = [c for c in APC_DATES if c in columns]
+        pairs = F.sort_array(F.array(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in dates]))
+        step1 = [F.col(c) for c in columns if c not in dates] + [F.get(pairs, i)["v"].alias(c) for i, c in enumerate(dates)]
+        birth = D.month_of_birth(F.col("mydob"))
+        step2 = [F.col(c) for c in columns if c not in ("startage",)] + [
+            D.age_code(F.col("admidate"), birth).alias("startage"),
+            D.fractional_age(F.col("admidate"), birth).alias("startage_calc"),
+        ]
+        step3 = [F.col(c) for c in columns] + [F.col("startage_calc")] + _family_exprs(APC_DIAG, "diag_3_", "diag") + _family_exprs(APC_OPER, "opertn_3_", "opertn")
+        return [step1, step2, step3]
+    if family == "op":
+        step = spark_cols + [D.decode_age_code(F.col("apptage")).alias("apptage_calc")]
+        step += _family_exprs(OP_DIAG, "diag_3_", "diag") + _family_exprs(OP_OPER, "opertn_3_", "opertn")
+        return [step]
+    if family == "ae":
+        step = spark_cols + [D.decode_age_code(F.col("arrivalage")).alias("arrivalage_calc")]
+        step += [F.substring(F.col(c), 1, 3).alias(f"diag3_{c[-2:]}") for c in AE_DIAG]
+        step += [F.substring(F.col(c), 1, 3).alias(f"treat3_{c[-2:]}") for c in AE_TREAT]
+        return [step]
+    return []
+
+
+def _family_exprs(long_cols: list[str], short_prefix: str, name: str) -> list:
+    short = [F.substring(F.col(c), 1, 3) for c in long_cols]
+    return (
+        [s.alias(f"{short_prefix}{c[-2:]}") for s, c in zip(short, long_cols)]
+        + [
+            D.concat_codes([F.col(c) for c in long_cols]).alias(f"{name}_4_concat"),
+            D.concat_codes(short).alias(f"{name}_3_concat"),
+            D.count_codes([F.col(c) for c in long_cols]).alias(f"{name}_count"),
+        ]
+    )
