@@ -272,6 +272,13 @@ class PackedRows:
     df: DataFrame
     columns: dict
     present: dict
+    sizes: dict
+
+
+# Most values one table's packed row may hold, summed over its fields. The row
+# is broadcast, so its size is bounded here; fields beyond the budget are drawn
+# through the bucketed guide join instead.
+PACKED_VALUES_PER_TABLE = 2_000_000
 
 
 def pack_rows(profile: DataFrame) -> PackedRows:
@@ -283,12 +290,14 @@ def pack_rows(profile: DataFrame) -> PackedRows:
     packed = pack_plain(profile)
     cont = profile.where((F.col("value_type") == CONTINUOUS) & (F.size("value_numeric_array") >= 2))
     cont = cont.groupBy("table_name", "field_name", "value_type").agg(F.first("value_numeric_array").alias("_q"))
-    meta = packed.select("table_name", "field_name", "value_type").union(
-        cont.select("table_name", "field_name", "value_type")
+    meta = packed.select("table_name", "field_name", "value_type", F.col("_k").cast("long").alias("_k")).union(
+        cont.select("table_name", "field_name", "value_type", F.size("_q").cast("long").alias("_k"))
     ).collect()
     present: dict = {}
+    sizes: dict = {}
     for r in meta:
         present.setdefault(r["table_name"], set()).add((r["field_name"], r["value_type"]))
+        sizes[(r["table_name"], r["field_name"], r["value_type"])] = int(r["_k"])
     keys = sorted({fk for fks in present.values() for fk in fks})
     columns = {fk: f"_p{i}" for i, fk in enumerate(keys)}
     key = F.concat_ws("|", "field_name", "value_type")
@@ -306,11 +315,11 @@ def pack_rows(profile: DataFrame) -> PackedRows:
     if cont_aggs:
         parts.append(cont.groupBy("table_name").agg(*cont_aggs))
     if not parts:
-        return PackedRows(profile.sparkSession.createDataFrame([], "table_name string"), columns, present)
+        return PackedRows(profile.sparkSession.createDataFrame([], "table_name string"), columns, present, sizes)
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.join(p, "table_name", "full_outer")
-    return PackedRows(rows.checkpoint(eager=True), columns, present)
+    return PackedRows(rows.checkpoint(eager=True), columns, present, sizes)
 
 
 def _one_row(frame: DataFrame, key_col: str, value: Column, keys: Sequence[str], tag: str) -> DataFrame:
@@ -397,8 +406,14 @@ def _generate_from_rows(
 ) -> DataFrame:
     """``generate_fields`` reading a table's row of pre-folded packed distributions."""
     have = rows.present.get(table_name, set())
-    packed_fields = [fk for fk in fields if fk in have]
-    large = [fk for fk in fields if fk not in have and fk[1] in _SLOT]
+    budget, chosen = PACKED_VALUES_PER_TABLE, set()
+    for fk in sorted((fk for fk in fields if fk in have), key=lambda fk: rows.sizes[(table_name, *fk)]):
+        size = rows.sizes[(table_name, *fk)]
+        if size <= budget or fk[1] == CONTINUOUS:
+            chosen.add(fk)
+            budget -= size
+    packed_fields = [fk for fk in fields if fk in chosen]
+    large = [fk for fk in fields if fk not in chosen and fk[1] in _SLOT]
     exprs: dict[str, Column] = {}
     out = spine
     if packed_fields:

@@ -215,3 +215,19 @@ def test_guide_never_draws_zero_weight(spark):
     prof = spark.createDataFrame(rows, "table_name string, field_name string, value_string string, weight double")
     guide = build_guide(prof, ["table_name", "field_name"], ["value_string"])
     assert "a" not in {r["value_string"] for r in guide.df.collect()}
+
+
+def test_fields_beyond_the_packing_budget_use_the_guide(spark, monkeypatch):
+    rows = [("t", "a", "CATEGORICAL", f"v{i}", 5.0) for i in range(50)] + [("t", "b", "CATEGORICAL", "x", 5.0), ("t", "b", "CATEGORICAL", "y", 15.0)]
+    prof = spark.createDataFrame(rows, "table_name string, field_name string, value_type string, value_string string, weight double")
+    for c, t in [("value_numeric", "double"), ("value_date", "date"), ("value_numeric_array", "array<double>")]:
+        prof = prof.withColumn(c, F.lit(None).cast(t))
+    spine = spark.range(4000).withColumnRenamed("id", "row_id")
+    fields = [("a", "CATEGORICAL"), ("b", "CATEGORICAL")]
+    full = G.generate_fields(spine, prof, "t", ["row_id"], 9, fields=fields, packed_rows=G.pack_rows(prof))
+    monkeypatch.setattr(G, "PACKED_VALUES_PER_TABLE", 10)
+    split = G.generate_fields(spine, prof, "t", ["row_id"], 9, fields=fields, packed_rows=G.pack_rows(prof))
+    assert split.where(F.col("a").isNull() | F.col("b").isNull()).isEmpty()
+    assert full.select("row_id", "b").exceptAll(split.select("row_id", "b")).isEmpty()
+    shares = Counter(r["b"] for r in split.collect())
+    assert abs(shares["y"] / 4000 - 0.75) < 5 * (0.75 * 0.25 / 4000) ** 0.5
