@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from standin.operators import generate as G
@@ -129,6 +129,7 @@ def generate_table(
     seed: int,
     guides: Guides | None = None,
     max_children: int = 100,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """One stand-in table from its profile slice alone, in its family's published schema.
 
@@ -139,6 +140,13 @@ def generate_table(
     guides = guides or build_guides(profile)
     t = spec.table_name
     spine = G.generate_children(spark, n_entities, guides.children, t, spec.primary_key, seed, cap=max_children)
+    if observation is not None:
+        # Counted while the table is written: every patient has exactly one record 0.
+        spine = spine.observe(
+            observation,
+            F.count(F.lit(1)).alias("n_rows"),
+            F.sum(F.when(F.col("record_id") == 0, 1).otherwise(0)).alias("n_entities"),
+        )
     fields = G.profile_fields_by_kind(
         profile, t, (CATEGORICAL, DISCRETE, DATE, CONTINUOUS, DEMOGRAPHIC_CATEGORICAL, DEMOGRAPHIC_DATE)
     )
@@ -220,18 +228,14 @@ def generate_dataset(
 
     def one(spec: TableSpec) -> tuple:
         out_path = f"{target_root}/{name_template.format(table_name=spec.table_name)}.parquet"
-        if spec.table_name in profiled:
-            df = generate_table(spark, profile, spec, patterns[spec.family], n_entities, seed, guides)
-        else:
-            df = spark.createDataFrame([], FAMILY_SCHEMAS.get(spec.family, PROFILE_SCHEMA))
+        if spec.table_name not in profiled:
+            spark.createDataFrame([], FAMILY_SCHEMAS.get(spec.family, PROFILE_SCHEMA)).write.mode("overwrite").parquet(out_path)
+            return (spec.table_name, 0, 0)
+        obs = Observation(f"generated-{spec.table_name}")
+        df = generate_table(spark, profile, spec, patterns[spec.family], n_entities, seed, guides, observation=obs)
         df.write.mode("overwrite").parquet(out_path)
-        written = spark.read.parquet(out_path)
-        key = spec.entity_key if spec.entity_key in written.columns else None
-        agg = written.agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            (F.count_distinct(F.col(key)) if key else F.lit(0)).cast("long").alias("n_entities"),
-        ).first()
-        return (spec.table_name, int(agg["n_rows"]), int(agg["n_entities"]))
+        stats = obs.get
+        return (spec.table_name, int(stats["n_rows"] or 0), int(stats["n_entities"] or 0))
 
     # Tables are independent jobs; running a few at once keeps the cluster busy
     # while each small job plans and commits. A failed write raises here.
