@@ -33,12 +33,34 @@ NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _reads_as_date(c: Column, formats: Sequence[tuple[str, str]]) -> Column:
-    # The shape test guards the parse, so most text never reaches the date parser.
+    # Cheap tests first (length 6 to 10, leading digit), then the shape of each
+    # format, then the parse: most text never reaches the regex or the parser.
     tests = [F.when(c.rlike(rx), F.try_to_date(c, fmt).isNotNull()).otherwise(F.lit(False)) for fmt, rx in formats]
     out = tests[0]
     for t in tests[1:]:
         out = out | t
-    return F.coalesce(out, F.lit(False))
+    plausible = F.length(c).between(6, 10) & F.substring(c, 1, 1).between("0", "9")
+    return F.when(plausible, F.coalesce(out, F.lit(False))).otherwise(F.lit(False))
+
+
+def _string_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(field_name, v) rows for the string ``columns``: one small test per row instead of one wide one."""
+    structs = F.array(*[F.struct(F.lit(c).alias("field_name"), F.col(c).alias("v")) for c in columns])
+    return df.select(F.inline(structs)).where(F.col("v").isNotNull())
+
+
+def _date_text_flags(df: DataFrame, columns: Sequence[str], formats) -> dict[str, tuple[bool, bool]]:
+    """Per string column: (any value reads as a date, any value is not a number), in one pass."""
+    if not columns:
+        return {}
+    v = F.col("v")
+    flags = (
+        _string_values(df, columns)
+        .groupBy("field_name")
+        .agg(F.bool_or(_reads_as_date(v, formats)).alias("is_date"), F.bool_or(~v.rlike(NUMBER_PATTERN)).alias("is_text"))
+        .collect()
+    )
+    return {r["field_name"]: (bool(r["is_date"]), bool(r["is_text"])) for r in flags}
 
 
 def detect_date_columns(df: DataFrame, include_iso: bool = True) -> list[str]:
@@ -47,21 +69,15 @@ def detect_date_columns(df: DataFrame, include_iso: bool = True) -> list[str]:
     fields = df.schema.fields
     always = [f.name for f in fields if isinstance(f.dataType, (T.DateType,) + TIMESTAMP_TYPES)]
     text = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
-    if not text:
-        return always
-    flags = df.agg(*[F.bool_or(_reads_as_date(F.col(c), formats)).alias(c) for c in text]).first()
-    return [f.name for f in fields if f.name in always or (f.name in text and flags[f.name])]
+    flags = _date_text_flags(df, text, formats)
+    return [f.name for f in fields if f.name in always or flags.get(f.name, (False, False))[0]]
 
 
 def detect_text_columns(df: DataFrame, date_columns: Sequence[str] = ()) -> list[str]:
     """String columns (other than ``date_columns``) with any non-NULL value that is not a number."""
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in set(date_columns)]
-    if not text:
-        return []
-    flags = df.agg(
-        *[F.coalesce(F.bool_or(F.col(c).isNotNull() & ~F.col(c).rlike(NUMBER_PATTERN)), F.lit(False)).alias(c) for c in text]
-    ).first()
-    return [c for c in text if flags[c]]
+    flags = _date_text_flags(df, text, DATE_FORMATS[:1])
+    return [c for c in text if flags.get(c, (False, False))[1]]
 
 
 def numeric_candidates(df: DataFrame, excluded: Sequence[str]) -> list[str]:
@@ -101,6 +117,18 @@ def detect_continuous_columns(df: DataFrame, columns: Sequence[str], threshold:
     return stats.where((F.col("n_distinct") > F.lit(threshold)) | F.col("has_fraction")).select("field_name", "n_distinct")
 
 
+def _date_and_text_columns(df: DataFrame, include_iso: bool) -> tuple[list[str], list[str]]:
+    """The date and text tests for every string column in one pass."""
+    formats = DATE_FORMATS if include_iso else DATE_FORMATS[1:]
+    fields = df.schema.fields
+    always = [f.name for f in fields if isinstance(f.dataType, (T.DateType,) + TIMESTAMP_TYPES)]
+    strings = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
+    flags = _date_text_flags(df, strings, formats)
+    dates = [f.name for f in fields if f.name in always or flags.get(f.name, (False, False))[0]]
+    text = [c for c in strings if c not in dates and flags.get(c, (False, False))[1]]
+    return dates, text
+
+
 def infer_kinds(
     df: DataFrame,
     threshold: int = 100,
@@ -114,8 +142,7 @@ def infer_kinds(
     DISCRETE is never produced.
     """
     data = df if sample_fraction >= 1 else df.sample(fraction=sample_fraction, seed=seed)
-    dates = detect_date_columns(data, include_iso_dates)
-    text = detect_text_columns(data, dates)
+    dates, text = _date_and_text_columns(data, include_iso_dates)
     candidates = numeric_candidates(data, dates + text)
     cont = {r["field_name"] for r in detect_continuous_columns(data, candidates, threshold).collect()}
     rows = []
