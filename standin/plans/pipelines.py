@@ -21,6 +21,7 @@ from standin.operators.profile import TableSpec, profile_table
 from standin.operators.reshape import check_no_excluded, conform_schema, kinds_for
 from standin.operators.review import review_profile
 from standin.operators.sampling import Guide
+from standin.plans.recipes import apply_steps
 from standin.plans.presets import (
     BASE_SCHEMAS,
     FAMILY_SCHEMAS,
@@ -166,9 +167,7 @@ def generate_table(
     base = BASE_SCHEMAS.get(spec.family)
     if base is None:
         return out
-    out = conform_schema(out, base)
-    for step in family_cols["steps"]:
-        out = out.select(*step)
+    out = apply_steps(conform_schema(out, base), family_cols["steps"])
     final = family_cols.get("final")
     if final is None:
         final = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in out.columns else F.lit(None).cast(f.dataType).alias(f.name)

@@ -27,41 +27,83 @@ AE_DIAG = numbered("diag_", 12)
 AE_TREAT = numbered("treat_", 12)
 
 
-def _code_family(df: DataFrame, long_cols: list[str], short_prefix: str, concat_long: str, concat_short: str, count: str, width: int = 3) -> DataFrame:
-    short = [f"{short_prefix}{c[-2:]}" for c in long_cols]
-    out = D.truncate_codes(df, long_cols, short, width)
-    return out.withColumns(
-        {
-            concat_long: D.concat_codes([F.col(c) for c in long_cols]),
-            concat_short: D.concat_codes([F.col(c) for c in short]),
-            count: D.count_codes([F.col(c) for c in long_cols]),
-        }
+def recipe_steps(family: str, columns: list[str]) -> list[list]:
+    """A family's recipe as a list of projections (lists of Columns) over ``columns``.
+
+    Building the Column objects once per family lets many tables of the same
+    family share them: applying a step is one ``select`` with no new
+    expression construction. Columns other than the recipe's pass through.
+    """
+    cols = list(columns)
+    steps: list[list] = []
+    if family == "apc":
+        dates = [c for c in APC_DATES if c in cols]
+        # Sorting (is NULL, value) pairs puts NULLs last with the built-in sort.
+        pairs = F.sort_array(F.array(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in dates]))
+        kept = [c for c in cols if c not in dates]
+        steps.append([F.col(c) for c in kept] + [F.get(pairs, i)["v"].alias(c) for i, c in enumerate(dates)])
+        cols = kept + dates
+        birth = D.month_of_birth(F.col("mydob"))
+        kept = [c for c in cols if c not in ("startage", "startage_calc")]
+        steps.append(
+            [F.col(c) for c in kept]
+            + [
+                D.age_code(F.col("admidate"), birth).alias("startage"),
+                D.fractional_age(F.col("admidate"), birth).alias("startage_calc"),
+            ]
+        )
+        cols = kept + ["startage", "startage_calc"]
+        steps.append([F.col(c) for c in cols] + _family_exprs(APC_DIAG, "diag_3_", "diag") + _family_exprs(APC_OPER, "opertn_3_", "opertn"))
+    elif family == "op":
+        steps.append(
+            [F.col(c) for c in cols]
+            + [D.decode_age_code(F.col("apptage")).alias("apptage_calc")]
+            + _family_exprs(OP_DIAG, "diag_3_", "diag")
+            + _family_exprs(OP_OPER, "opertn_3_", "opertn")
+        )
+    elif family == "ae":
+        steps.append(
+            [F.col(c) for c in cols]
+            + [D.decode_age_code(F.col("arrivalage")).alias("arrivalage_calc")]
+            + [F.substring(F.col(c), 1, 3).alias(f"diag3_{c[-2:]}") for c in AE_DIAG]
+            + [F.substring(F.col(c), 1, 3).alias(f"treat3_{c[-2:]}") for c in AE_TREAT]
+        )
+    return steps
+
+
+def _family_exprs(long_cols: list[str], short_prefix: str, name: str) -> list:
+    """Short codes, joined codes (full and short) and the code count of one code family."""
+    short = [F.substring(F.col(c), 1, 3) for c in long_cols]
+    return (
+        [s.alias(f"{short_prefix}{c[-2:]}") for s, c in zip(short, long_cols)]
+        + [
+            D.concat_codes([F.col(c) for c in long_cols]).alias(f"{name}_4_concat"),
+            D.concat_codes(short).alias(f"{name}_3_concat"),
+            D.count_codes([F.col(c) for c in long_cols]).alias(f"{name}_count"),
+        ]
     )
 
 
+def apply_steps(df: DataFrame, steps: list[list]) -> DataFrame:
+    """Apply recipe projections in order."""
+    for step in steps:
+        df = df.select(*step)
+    return df
+
+
 def derive_apc(df: DataFrame) -> DataFrame:
     """Inpatient recipe: ordered dates, age at admission (code and fraction), diagnosis and procedure families."""
-    out = D.order_columns(df, [c for c in APC_DATES if c in df.columns])
-    birth = D.month_of_birth(F.col("mydob"))
-    out = out.withColumns(
-        {"startage": D.age_code(F.col("admidate"), birth), "startage_calc": D.fractional_age(F.col("admidate"), birth)}
-    )
-    out = _code_family(out, APC_DIAG, "diag_3_", "diag_4_concat", "diag_3_concat", "diag_count")
-    return _code_family(out, APC_OPER, "opertn_3_", "opertn_4_concat", "opertn_3_concat", "opertn_count")
+    return apply_steps(df, recipe_steps("apc", df.columns))
 
 
 def derive_op(df: DataFrame) -> DataFrame:
     """Outpatient recipe: fractional age at appointment, diagnosis and procedure families."""
-    out = df.withColumn("apptage_calc", D.decode_age_code(F.col("apptage")))
-    out = _code_family(out, OP_DIAG, "diag_3_", "diag_4_concat", "diag_3_concat", "diag_count")
-    return _code_family(out, OP_OPER, "opertn_3_", "opertn_4_concat", "opertn_3_concat", "opertn_count")
+    return apply_steps(df, recipe_steps("op", df.columns))
 
 
 def derive_ae(df: DataFrame) -> DataFrame:
     """Emergency recipe: fractional age at arrival, short diagnosis and treatment codes."""
-    out = df.withColumn("arrivalage_calc", D.decode_age_code(F.col("arrivalage")))
-    out = D.truncate_codes(out, AE_DIAG, [f"diag3_{c[-2:]}" for c in AE_DIAG], 3)
-    return D.truncate_codes(out, AE_TREAT, [f"treat3_{c[-2:]}" for c in AE_TREAT], 3)
+    return apply_steps(df, recipe_steps("ae", df.columns))
 
 
 RECIPES = {"apc": derive_apc, "op": derive_op, "ae": derive_ae}
@@ -71,46 +113,3 @@ def apply_derivations(df: DataFrame, family: str) -> DataFrame:
     """Apply a family's recipe; an unknown family has none."""
     recipe = RECIPES.get(family)
     return recipe(df) if recipe else df
-
-
-def recipe_steps(family: str, columns: list[str]) -> list[list]:
-    """A family's recipe as a list of projections (lists of Columns) over ``columns``.
-
-    Building the Column objects once per family lets many tables of the same
-    family share them: applying a step is one ``select`` with no new
-    expression construction.
-    """
-    spark_cols = [F.col(c) for c in columns]
-    if family == "apc":
-        dates = [c for c in APC_DATES if c in columns]
-        pairs = F.sort_array(F.array(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in dates]))
-        step1 = [F.col(c) for c in columns if c not in dates] + [F.get(pairs, i)["v"].alias(c) for i, c in enumerate(dates)]
-        birth = D.month_of_birth(F.col("mydob"))
-        step2 = [F.col(c) for c in columns if c not in ("startage",)] + [
-            D.age_code(F.col("admidate"), birth).alias("startage"),
-            D.fractional_age(F.col("admidate"), birth).alias("startage_calc"),
-        ]
-        step3 = [F.col(c) for c in columns] + [F.col("startage_calc")] + _family_exprs(APC_DIAG, "diag_3_", "diag") + _family_exprs(APC_OPER, "opertn_3_", "opertn")
-        return [step1, step2, step3]
-    if family == "op":
-        step = spark_cols + [D.decode_age_code(F.col("apptage")).alias("apptage_calc")]
-        step += _family_exprs(OP_DIAG, "diag_3_", "diag") + _family_exprs(OP_OPER, "opertn_3_", "opertn")
-        return [step]
-    if family == "ae":
-        step = spark_cols + [D.decode_age_code(F.col("arrivalage")).alias("arrivalage_calc")]
-        step += [F.substring(F.col(c), 1, 3).alias(f"diag3_{c[-2:]}") for c in AE_DIAG]
-        step += [F.substring(F.col(c), 1, 3).alias(f"treat3_{c[-2:]}") for c in AE_TREAT]
-        return [step]
-    return []
-
-
-def _family_exprs(long_cols: list[str], short_prefix: str, name: str) -> list:
-    short = [F.substring(F.col(c), 1, 3) for c in long_cols]
-    return (
-        [s.alias(f"{short_prefix}{c[-2:]}") for s, c in zip(short, long_cols)]
-        + [
-            D.concat_codes([F.col(c) for c in long_cols]).alias(f"{name}_4_concat"),
-            D.concat_codes(short).alias(f"{name}_3_concat"),
-            D.count_codes([F.col(c) for c in long_cols]).alias(f"{name}_count"),
-        ]
-    )
