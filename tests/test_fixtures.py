@@ -231,3 +231,25 @@ def test_fields_beyond_the_packing_budget_use_the_guide(spark, monkeypatch):
     assert full.select("row_id", "b").exceptAll(split.select("row_id", "b")).isEmpty()
     shares = Counter(r["b"] for r in split.collect())
     assert abs(shares["y"] / 4000 - 0.75) < 5 * (0.75 * 0.25 / 4000) ** 0.5
+
+
+def test_inpatient_recipe_orders_dates_before_age(spark):
+    from standin.plans.recipes import APC_DIAG, APC_OPER, derive_apc
+
+    d = dt.date
+    row = {"elecdate": d(2021, 12, 31), "admidate": d(2021, 1, 1), "epistart": None, "epiend": d(2021, 6, 1), "disdate": d(2021, 6, 2), "mydob": "012001", "startage": 99}
+    codes = {c: None for c in APC_DIAG + APC_OPER}
+    codes.update({"diag_4_01": "K35X", "diag_4_03": "&", "opertn_4_01": "H011"})
+    schema = ", ".join(
+        [f"{c} date" for c in ["elecdate", "admidate", "epistart", "epiend", "disdate"]]
+        + ["mydob string", "startage int"] + [f"{c} string" for c in codes]
+    )
+    df = spark.createDataFrame([tuple(list(row.values()) + list(codes.values()))], schema)
+    out = derive_apc(df).first()
+    assert (out["elecdate"], out["admidate"], out["epistart"], out["epiend"], out["disdate"]) == (
+        d(2021, 1, 1), d(2021, 6, 1), d(2021, 6, 2), d(2021, 12, 31), None
+    )
+    days = (d(2021, 6, 1) - d(2001, 1, 1)).days
+    assert out["startage"] == round(days / 365) and abs(out["startage_calc"] - days / 365) < 1e-12
+    assert out["diag_3_01"] == "K35" and out["diag_4_concat"] == "K35X,,&" and out["diag_count"] == 1
+    assert out["opertn_3_concat"] == "H01" and out["opertn_count"] == 1
