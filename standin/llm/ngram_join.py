@@ -19,9 +19,10 @@ from standin.llm.components import connected_components
 from standin.llm.staging import Staging
 from standin.llm.textops import PLACE, mix, shingle_sets, whole_groups
 
-GROUPS = 64
+GROUPS = 256
 LEAF = 32
 FULL = 65535
+STEP = 1 << 14
 #: Most common shingles that are put last in the order. The list's length bears on speed alone.
 COMMON = 1 << 18
 BLOCK = 2048
@@ -76,9 +77,9 @@ def _describe(common: tuple[np.ndarray, np.ndarray]):
 def _possible(points: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether pairs can be similar enough, and the bound on what they share."""
     bound = np.zeros(len(a), np.int64)
-    for i in range(0, len(a), 1 << 16):
-        low = np.minimum(points[a[i : i + (1 << 16)]], points[b[i : i + (1 << 16)]])
-        bound[i : i + (1 << 16)] = np.where((low == FULL).any(1), 1 << 40, low.sum(1, dtype=np.int64))
+    for i in range(0, len(a), STEP):
+        low = np.minimum(points[a[i : i + STEP]], points[b[i : i + STEP]])
+        bound[i : i + STEP] = np.where((low == FULL).any(1), 1 << 40, low.sum(1, dtype=np.int64))
     return 9 * bound >= 4 * (sizes[a] + sizes[b]), bound
 
 
@@ -121,28 +122,30 @@ def _search(nearest: bool):
             points = np.frombuffer(b"".join(table["point"].to_pylist()), "<u2").reshape(-1, GROUPS)
             size = np.diff(bounds)
             group = np.repeat(np.arange(len(size)), size)
-            first, second = [], []
-            for lag in range(1, min(LEAF, int(size.max(initial=0)))):
-                a = np.flatnonzero((group[lag:] == group[:-lag]) & (size[group[lag:]] <= LEAF))
-                first.append(a)
-                second.append(a + lag)
-            for g in np.flatnonzero(size > LEAF):
-                members = np.arange(bounds[g], bounds[g + 1])
-                a, b = _tree_pairs(points, sizes, parts, members, members)
-                first.append(a[a < b])
-                second.append(b[a < b])
-            a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (first, second))
-            # A large group is dealt out in pairs of blocks; each pair compares across its blocks alone.
-            on = (parts[a] != parts[b]) & ((low[a] == high[a]) | (block[a] != block[b]))
-            a, b = a[on], b[on]
-            on, bound = _possible(points, sizes, a, b)
-            a, b, bound = a[on], b[on], bound[on]
-            if nearest and len(a):
+
+            def possible(a, b):
+                # A large group is dealt out in pairs of blocks; each pair compares across its blocks alone.
+                on = (parts[a] != parts[b]) & ((low[a] == high[a]) | (block[a] != block[b]))
+                a, b = a[on], b[on]
+                on, bound = _possible(points, sizes, a, b)
+                a, b, bound = a[on], b[on], bound[on]
+                if not nearest or not len(a):
+                    return a, b
                 who, other = np.concatenate((a, b)), np.concatenate((b, a))
                 share = np.tile(bound / (sizes[a] + sizes[b]), 2)
                 order = np.lexsort((ids[other], -share, who))
                 order = order[np.concatenate(([True], who[order][1:] != who[order][:-1]))]
-                a, b = who[order], other[order]
+                return who[order], other[order]
+
+            found = [(group[:0], group[:0])]
+            lags = [np.flatnonzero((group[k:] == group[:-k]) & (size[group[k:]] <= LEAF)) for k in range(1, min(LEAF, int(size.max(initial=0))))]
+            if lags:
+                found.append(possible(np.concatenate(lags), np.concatenate([a + k for k, a in enumerate(lags, 1)])))
+            for g in np.flatnonzero(size > LEAF):
+                members = np.arange(bounds[g], bounds[g + 1])
+                a, b = _tree_pairs(points, sizes, parts, members, members)
+                found.append(possible(a[a < b], b[a < b]))
+            a, b = (np.concatenate(x) for x in zip(*found))
             pairs = np.unique(np.stack((np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]))), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
@@ -197,11 +200,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     classes = staging.write(classes, "classes")
     one = rows.join(classes.select("id", F.col("k1").alias("_k1")), (F.col("doc_id") == F.col("id")) & (F.col("k1") == F.col("_k1")))
 
+    # Near copies meet at many shingles with the same members; each set of members is searched once.
+    members, who = F.count("*"), F.bit_xor(F.xxhash64("id"))
+    own = Window.partitionBy("token")
     rare = one.select("id", F.explode("rare").alias("token"))
-    rare = rare.withColumn("members", F.count("*").over(Window.partitionBy("token"))).filter("members > 1")
+    rare = rare.withColumns({"members": members.over(own), "who": who.over(own)}).filter("members > 1")
     late = one.filter(F.size("late") > 0).select("id", F.explode("late").alias("token"))
-    sizes = late.groupBy("token").agg(F.count("*").alias("members")).filter("members > 1")
-    meets = rare.select("id", "token", "members").union(late.join(sizes, "token").select("id", "token", "members"))
+    sizes = late.groupBy("token").agg(members.alias("members"), who.alias("who")).filter("members > 1")
+    meets = rare.select("id", "who", "members").union(late.join(sizes, "token").select("id", "who", "members"))
+    meets = meets.select("id", F.xxhash64("who", "members").alias("token"), "members").distinct()
     meets = staging.write(meets, "meets")
     points = staging.write(one.join(meets.select("id").distinct(), "id", "left_semi").select("id", "n", "point").dropDuplicates(["id"]), "points")
 
