@@ -14,18 +14,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from standin.functions.draws import uniform, uniform_sql
+from standin.functions.draws import uniform
 from standin.functions.patterns import fill_pattern
 from standin.operators.common import broadcast_if_small
-from standin.operators.sampling import (
-    Guide,
-    build_guide,
-    distribution_bins,
-    lookup,
-    packed_distributions,
-    packed_draw_sql,
-)
+from standin.operators.sampling import Guide, build_guide, distribution_bins, lookup
 from standin.schema import (
     CATEGORICAL,
     CONTINUOUS,
@@ -40,8 +34,7 @@ _SLOT = {CATEGORICAL: "value_string", DISCRETE: "value_numeric", DATE: "value_da
 _PLAIN_VALUE_COLS = ("value_string", "value_numeric", "value_date")
 
 # Entities per spine partition (at least one partition per core); each entity
-# then fans out to its drawn number of records in the same task, at most the
-# child cap, so a partition holds at most this many times the cap records.
+# then fans out to its drawn number of records in the same task.
 ENTITIES_PER_PARTITION = 10_000
 
 
@@ -122,20 +115,22 @@ def generate_children(
     table_name: str,
     child_field: str,
     seed: int,
-    cap: int = 100,
+    cap: int | None = None,
     entity_col: str = "entity_id",
     record_col: str = "record_id",
 ) -> DataFrame:
-    """The entity-record spine: each parent draws a child count n and emits records 0 .. min(n, cap) - 1.
+    """The entity-record spine: each parent draws a child count n and emits records 0 .. n - 1.
 
-    A count of 0 or NULL emits nothing. ``cap`` bounds the fan-out of one
-    parent, so no task ever holds more than ``cap`` records per entity.
+    A count of 0 or NULL emits nothing. ``cap``, when given, keeps only a
+    parent's first ``cap`` records.
     """
     parts = max(spark.sparkContext.defaultParallelism, -(-n_parents // ENTITIES_PER_PARTITION))
     parents = spark.range(0, n_parents, 1, parts).withColumnRenamed("id", entity_col)
     u = uniform(seed, f"children:{table_name}:{child_field}", [F.col(entity_col)])
     drawn = lookup(parents, guide, {"table_name": table_name, "field_name": child_field}, u, {"value_numeric": "_n"})
-    k = F.least(F.col("_n"), F.lit(cap)).cast("long")
+    # least() skips NULL, so a NULL count must go before the cap applies.
+    drawn = drawn.where(F.col("_n") > 0)
+    k = (F.col("_n") if cap is None else F.least(F.col("_n"), F.lit(cap))).cast("long")
     return drawn.where(k > 0).select(entity_col, F.explode(F.sequence(F.lit(0).cast("long"), k - 1)).alias(record_col))
 
 
@@ -250,83 +245,30 @@ def profile_fields_by_kind(profile: DataFrame, table_name: str, kinds: Sequence[
     return [(r["field_name"], r["value_type"]) for r in rows]
 
 
-def pack_plain(profile: DataFrame) -> DataFrame:
-    """Packed distributions of every value-count field of a profile, one row per (table, field, kind).
-
-    Checkpointed into the shared folder: it is profile-sized and read by
-    every table generated from the profile.
-    """
-    dist = ["table_name", "field_name", "value_type"]
-    bins = distribution_bins(profile.where(F.col("value_type").isin(list(_SLOT))), dist, list(_PLAIN_VALUE_COLS))
-    return packed_distributions(bins, dist, list(_PLAIN_VALUE_COLS)).checkpoint(eager=True)
+# Most values of one table's fields that are held in memory, the smallest fields
+# first. Fields beyond it are drawn by a join. Both ways find the same value for
+# the same random number, so the limit bears on speed alone.
+VALUES_IN_MEMORY = 2_000_000
 
 
 @dataclass(frozen=True)
-class PackedRows:
-    """Every table's packed distributions as one row per table, ready to broadcast.
-
-    ``columns`` maps (field, kind) to the struct column holding it;
-    ``present`` lists the (field, kind) pairs packed for each table.
-    """
-
-    df: DataFrame
-    columns: dict
-    present: dict
-    sizes: dict
-
+class FieldTables:
+    """Bins and values of every plain field of a profile, written once and read per table."""
 
-# Most values one table's packed row may hold, summed over its fields. The row
-# is broadcast, so its size is bounded here; fields beyond the budget are drawn
-# through the bucketed guide join instead.
-PACKED_VALUES_PER_TABLE = 2_000_000
+    bins: DataFrame
+    percentiles: DataFrame
+    sizes: dict[tuple[str, str, str], int]
 
 
-def pack_rows(profile: DataFrame) -> PackedRows:
-    """Fold the packed distributions of all tables into one row per table, in one aggregation.
-
-    Continuous fields carry their percentile array. The result is
-    checkpointed: it is as small as the profile and read once per table.
-    """
-    packed = pack_plain(profile)
+def field_tables(profile: DataFrame) -> FieldTables:
+    """Bins of all value-count fields and the percentile arrays of continuous ones, for ``generate_fields``."""
+    dist = ["table_name", "field_name", "value_type"]
+    bins = distribution_bins(profile.where(F.col("value_type").isin(list(_SLOT))), dist, list(_PLAIN_VALUE_COLS))
+    bins = bins.select(*dist, *_PLAIN_VALUE_COLS, "_idx", "_lo", "_hi", "_k").checkpoint(eager=True)
     cont = profile.where((F.col("value_type") == CONTINUOUS) & (F.size("value_numeric_array") >= 2))
-    cont = cont.groupBy("table_name", "field_name", "value_type").agg(F.first("value_numeric_array").alias("_q"))
-    meta = packed.select("table_name", "field_name", "value_type", F.col("_k").cast("long").alias("_k")).union(
-        cont.select("table_name", "field_name", "value_type", F.size("_q").cast("long").alias("_k"))
-    ).collect()
-    present: dict = {}
-    sizes: dict = {}
-    for r in meta:
-        present.setdefault(r["table_name"], set()).add((r["field_name"], r["value_type"]))
-        sizes[(r["table_name"], r["field_name"], r["value_type"])] = int(r["_k"])
-    keys = sorted({fk for fks in present.values() for fk in fks})
-    columns = {fk: f"_p{i}" for i, fk in enumerate(keys)}
-    key = F.concat_ws("|", "field_name", "value_type")
-    plain_aggs = [
-        F.first(F.when(key == F.lit("|".join(fk)), F.struct("_k", "_prob", "_alias", "_vals")), ignorenulls=True).alias(c)
-        for fk, c in columns.items() if fk[1] != CONTINUOUS
-    ]
-    cont_aggs = [
-        F.first(F.when(key == F.lit("|".join(fk)), F.col("_q")), ignorenulls=True).alias(c)
-        for fk, c in columns.items() if fk[1] == CONTINUOUS
-    ]
-    parts = []
-    if plain_aggs:
-        parts.append(packed.groupBy("table_name").agg(*plain_aggs))
-    if cont_aggs:
-        parts.append(cont.groupBy("table_name").agg(*cont_aggs))
-    if not parts:
-        return PackedRows(profile.sparkSession.createDataFrame([], "table_name string"), columns, present, sizes)
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.join(p, "table_name", "full_outer")
-    return PackedRows(rows.checkpoint(eager=True), columns, present, sizes)
-
-
-def _one_row(frame: DataFrame, key_col: str, value: Column, keys: Sequence[str], tag: str) -> DataFrame:
-    """Fold one row per key into a single row with one column per key (an aggregate, not a collect)."""
-    return frame.agg(
-        *[F.first(F.when(F.col(key_col) == F.lit(k), value), ignorenulls=True).alias(f"{tag}{i}") for i, k in enumerate(keys)]
-    ).withColumn("_join", F.lit(1))
+    cont = cont.groupBy("table_name", "field_name").agg(F.first("value_numeric_array").alias("_q")).checkpoint(eager=True)
+    sizes = {tuple(r)[:3]: int(r["_k"]) for r in bins.groupBy(*dist).agg(F.first("_k").alias("_k")).collect()}
+    return FieldTables(bins, cont, sizes)
 
 
 def generate_fields(
@@ -335,111 +277,83 @@ def generate_fields(
     table_name: str,
     row_keys: Sequence[str],
     seed: int,
-    guide: Guide | None = None,
     fields: Sequence[tuple[str, str]] | None = None,
-    packed: DataFrame | None = None,
-    packed_rows: PackedRows | None = None,
+    tables: FieldTables | None = None,
 ) -> DataFrame:
     """One column per plain-kind field of ``table_name``, each drawn independently, added to the spine.
 
     Text fields give string columns, discrete and continuous fields doubles,
-    date fields dates. Every field's distribution is packed into arrays and
-    all of them are folded into one small row, broadcast once and joined to
-    the spine on a constant; one projection then draws every column. No
-    shuffle, no pivot of the spine. A distribution too large to pack is drawn
-    through the bucketed guide join instead.
+    date fields dates. Each field gets one keyed random number per row; the
+    value whose bin holds it is found by binary search in arrays that every
+    worker holds once, so a row costs the same however large the profile is and
+    the spine is never shuffled. Fields that don't fit in memory find the same
+    value through a join with their bins.
     """
     fields = fields if fields is not None else profile_fields_by_kind(profile, table_name, (CATEGORICAL, DISCRETE, DATE, CONTINUOUS))
-    if packed_rows is not None:
-        return _generate_from_rows(spine, profile, table_name, row_keys, seed, fields, packed_rows, guide)
-    plain = [(f, k) for f, k in fields if k in _SLOT]
-    cont = [f for f, k in fields if k == CONTINUOUS]
-    slice_ = profile.where(F.col("table_name") == table_name)
-    out = spine.withColumn("_join", F.lit(1))
-    exprs: dict[str, Column] = {}
-    large: list[tuple[str, str]] = []
-    if plain:
-        if packed is None:
-            packed = pack_plain(slice_)
-        packed = packed.where(F.col("table_name") == table_name)
-        sizes = {(r["field_name"], r["value_type"]): r["_k"] for r in packed.select("field_name", "value_type", "_k").collect()}
-        small = [fk for fk in plain if fk in sizes]
-        # Fields too large to pack (or absent from the profile) take the guide join.
-        large = [fk for fk in plain if fk not in sizes]
-        if small:
-            keyed = packed.withColumn("_key", F.concat_ws("|", "field_name", "value_type"))
-            row = _one_row(keyed, "_key", F.struct("_k", "_prob", "_alias", "_vals"), ["|".join(fk) for fk in small], "_p")
-            out = out.join(F.broadcast(row), "_join", "inner")
-            for i, (field, kind) in enumerate(small):
-                stream = f"field:{table_name}:{field}:{kind}"
-                u_pick = uniform_sql(seed, stream + ":pick", list(row_keys))
-                u_keep = uniform_sql(seed, stream + ":keep", list(row_keys))
-                exprs[field] = F.expr(f"{packed_draw_sql(f'_p{i}', u_pick, u_keep)}.{_SLOT[kind]}")
-    if cont:
-        arrays = slice_.where((F.col("value_type") == CONTINUOUS) & (F.size("value_numeric_array") >= 2))
-        row = _one_row(arrays, "field_name", F.col("value_numeric_array"), cont, "_q")
-        out = out.join(F.broadcast(row), "_join", "inner")
-        for i, field in enumerate(cont):
-            exprs[field] = _point_in_gap(F.col(f"_q{i}"), row_keys, seed, F.lit(field))
-    ordered = {f: exprs[f] for f, _k in fields if f in exprs}
-    out = out.select(*spine.columns, *[c.alias(f) for f, c in ordered.items()])
-    if large:
-        g = guide if guide is not None else plain_guide(slice_)
-        for i, (field, kind) in enumerate(large):
-            u = uniform(seed, f"field:{table_name}:{field}:{kind}", _keys(row_keys))
-            out = lookup(
-                out, g, {"table_name": table_name, "field_name": field, "value_type": kind}, u, {_SLOT[kind]: field},
-                how="left", prefix=f"_f{i}_",
-            )
+    tables = tables or field_tables(profile.where(F.col("table_name") == table_name))
+    room, held = VALUES_IN_MEMORY, set()
+    for key in sorted((k for k in tables.sizes if k[0] == table_name and k[1:] in fields), key=lambda k: (tables.sizes[k], k)):
+        room -= tables.sizes[key]
+        if room >= 0:
+            held.add(key[1:])
+    arrays = _value_arrays(tables, table_name, held)
+    percentiles = {r["field_name"]: r["_q"] for r in tables.percentiles.where(F.col("table_name") == table_name).collect()}
+    known = [(f, k) for f, k in fields if (k == CONTINUOUS and f in percentiles) or (table_name, f, k) in tables.sizes]
+
+    def number(field: str, kind: str) -> Column:
+        return uniform(seed, f"field:{table_name}:{field}:{kind}", _keys(row_keys))
+
+    drawn = {f: _point_in_gap(F.lit(percentiles[f]), row_keys, seed, F.lit(f)) for f, k in known if k == CONTINUOUS}
+    drawn |= {f: number(f, k) for f, k in known if (f, k) in held}
+    out = spine.select(*spine.columns, *[c.alias(f) for f, c in drawn.items()])
+    if held:
+        kinds = {CATEGORICAL: T.StringType(), DISCRETE: T.DoubleType(), DATE: T.DateType()}
+        types = {f: kinds[k] for f, k in held}
+        schema = T.StructType([T.StructField(c.name, types.get(c.name, c.dataType)) for c in out.schema.fields])
+        values = spine.sparkSession.sparkContext.broadcast(arrays)
+        out = out.mapInArrow(_find_values(values), schema)
+    joined = [(f, k) for f, k in known if k != CONTINUOUS and (f, k) not in held]
+    if joined:
+        guide = plain_guide(profile.where((F.col("table_name") == table_name) & F.col("field_name").isin([f for f, _ in joined])))
+        for i, (f, k) in enumerate(joined):
+            dist = {"table_name": table_name, "field_name": f, "value_type": k}
+            out = lookup(out, guide, dist, number(f, k), {_SLOT[k]: f}, how="left", prefix=f"_f{i}_")
+    return out.select(*spine.columns, *[f for f, _ in known])
+
+
+def _value_arrays(tables: FieldTables, table_name: str, held: set[tuple[str, str]]) -> dict:
+    """Per field its bins' upper bounds and its values; at most ``VALUES_IN_MEMORY`` in all."""
+    if not held:
+        return {}
+    rows = tables.bins.where((F.col("table_name") == table_name) & F.concat_ws("|", "field_name", "value_type").isin(["|".join(k) for k in held]))
+    found = rows.select("field_name", "value_type", "_idx", "_hi", *_PLAIN_VALUE_COLS).orderBy("field_name", "value_type", "_idx").toArrow().combine_chunks()
+    names, kinds = found["field_name"].to_pylist(), found["value_type"].to_pylist()
+    out, first = {}, 0
+    for i in range(1, len(names) + 1):
+        if i == len(names) or (names[i], kinds[i]) != (names[first], kinds[first]):
+            own = found.slice(first, i - first)
+            out[names[first]] = (own["_hi"].to_numpy(), own[_SLOT[kinds[first]]].combine_chunks())
+            first = i
     return out
 
 
-def _generate_from_rows(
-    spine: DataFrame,
-    profile: DataFrame,
-    table_name: str,
-    row_keys: Sequence[str],
-    seed: int,
-    fields: Sequence[tuple[str, str]],
-    rows: PackedRows,
-    guide: Guide | None,
-) -> DataFrame:
-    """``generate_fields`` reading a table's row of pre-folded packed distributions."""
-    have = rows.present.get(table_name, set())
-    budget, chosen = PACKED_VALUES_PER_TABLE, set()
-    for fk in sorted((fk for fk in fields if fk in have), key=lambda fk: rows.sizes[(table_name, *fk)]):
-        size = rows.sizes[(table_name, *fk)]
-        if size <= budget or fk[1] == CONTINUOUS:
-            chosen.add(fk)
-            budget -= size
-    packed_fields = [fk for fk in fields if fk in chosen]
-    large = [fk for fk in fields if fk not in chosen and fk[1] in _SLOT]
-    exprs: dict[str, Column] = {}
-    out = spine
-    if packed_fields:
-        cols = [rows.columns[fk] for fk in packed_fields]
-        row = rows.df.where(F.col("table_name") == table_name).select(F.lit(1).alias("_join"), *cols)
-        out = spine.withColumn("_join", F.lit(1)).join(F.broadcast(row), "_join", "inner")
-        for field, kind in packed_fields:
-            c = rows.columns[(field, kind)]
-            stream = f"field:{table_name}:{field}:{kind}"
-            if kind == CONTINUOUS:
-                exprs[field] = _point_in_gap(F.col(c), row_keys, seed, F.lit(field))
-            else:
-                u_pick = uniform_sql(seed, stream + ":pick", list(row_keys))
-                u_keep = uniform_sql(seed, stream + ":keep", list(row_keys))
-                exprs[field] = F.expr(f"{packed_draw_sql(c, u_pick, u_keep)}.{_SLOT[kind]}")
-    ordered = {f: exprs[f] for f, _k in fields if f in exprs}
-    out = out.select(*spine.columns, *[c.alias(f) for f, c in ordered.items()])
-    if large:
-        g = guide if guide is not None else plain_guide(profile.where(F.col("table_name") == table_name))
-        for i, (field, kind) in enumerate(large):
-            u = uniform(seed, f"field:{table_name}:{field}:{kind}", _keys(row_keys))
-            out = lookup(
-                out, g, {"table_name": table_name, "field_name": field, "value_type": kind}, u, {_SLOT[kind]: field},
-                how="left", prefix=f"_f{i}_",
-            )
-    return out
+def _find_values(values):
+    """Replace each field's random number by the value whose bin holds it."""
+
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            columns = []
+            for name, column in zip(batch.schema.names, batch.columns):
+                if name in values.value:
+                    until, own = values.value[name]
+                    column = own.take(pa.array(np.searchsorted(until[:-1], column.to_numpy(), "right")))
+                columns.append(column)
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return run
 
 
 # --------------------------------------------------------------------------- identifiers

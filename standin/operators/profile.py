@@ -400,6 +400,9 @@ def profile_fields(
     parts = [profile_values(df, {f: k for f, k in kinds.items() if k in (CATEGORICAL, DISCRETE, DATE)}, table_name, minimum, rounding)]
     if by_kind.get(CONTINUOUS):
         parts.append(profile_continuous(df, by_kind[CONTINUOUS], table_name, accuracy=percentile_accuracy))
+    per_entity = sorted(f for k in (DEMOGRAPHIC_CATEGORICAL, DEMOGRAPHIC_DATE) for f in by_kind.get(k, []))
+    if entity_key is None and per_entity:
+        raise ValueError(f"fields {per_entity} are profiled per entity, which needs entity_key")
     if entity_key is not None:
         if by_kind.get(DEMOGRAPHIC_CATEGORICAL):
             parts.append(profile_entity_mix(df, entity_key, by_kind[DEMOGRAPHIC_CATEGORICAL], table_name, minimum, rounding))
@@ -428,6 +431,7 @@ class TableSpec:
     entity_key: str
     foreign_key: str
     excluded_fields: tuple[str, ...] = ()
+    other_foreign_keys: tuple[str, ...] = ()
 
 
 def profile_table(
@@ -440,7 +444,7 @@ def profile_table(
     custom: Mapping[str, Callable[[DataFrame, str], DataFrame]] | None = None,
     included_fields: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Field profile of the table after exclusions, plus its parent-child counts.
+    """Field profile of the table after exclusions, plus its parent-child counts for every foreign key.
 
     Keys are always kind ID, so a numeric key can never be profiled by value.
     ``included_fields``, when given, limits the field profile to those
@@ -452,9 +456,10 @@ def profile_table(
         wanted = set(included_fields) | {spec.entity_key}
         kept = kept.select(*[c for c in kept.columns if c in wanted])
     kinds = dict(kinds)
-    for key in (spec.primary_key, spec.entity_key, spec.foreign_key):
+    for key in (spec.primary_key, spec.entity_key, spec.foreign_key, *spec.other_foreign_keys):
         kinds[key] = ID
     kinds = {c: kinds.get(c, CATEGORICAL) for c in kept.columns}
     fields = profile_fields(kept, kinds, name, spec.entity_key, minimum, rounding, custom)
-    rel = profile_relationship(df, spec.primary_key, spec.foreign_key, name)
-    return fields.unionByName(rel)
+    for key in (spec.foreign_key, *spec.other_foreign_keys):
+        fields = fields.unionByName(profile_relationship(df, spec.primary_key, key, name))
+    return fields

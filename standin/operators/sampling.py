@@ -15,14 +15,13 @@ and the spine is never shuffled.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from standin.operators.common import BROADCAST_ROW_LIMIT, broadcast_if_small
+from standin.operators.common import BROADCAST_ROW_LIMIT, broadcast_if_small, running_totals
 
 MAX_BUCKETS = 1 << 16
 
@@ -48,23 +47,45 @@ def cdf_bins(profile: DataFrame, dist_cols: Sequence[str], value_cols: Sequence[
     distribution whose total is 0 gets NULL bounds.
     """
     merged = merge_values(profile, dist_cols, value_cols, weight_col)
-    w_run = Window.partitionBy(*dist_cols).orderBy(*_order(value_cols)).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(*dist_cols)
-    out = merged.withColumn("cum_weight", F.sum("weight").over(w_run)).withColumn("total", F.sum("weight").over(w_all))
+    out = running_totals(merged, dist_cols, _order(value_cols), "weight").drop("_k", "_idx")
+    out = out.withColumnsRenamed({"_cum": "cum_weight", "_total": "total"})
     nonzero = F.col("total") != 0
     return out.withColumn(
         "lower", F.when(nonzero, (F.col("cum_weight") - F.col("weight")) / F.col("total"))
     ).withColumn("upper", F.when(nonzero, F.col("cum_weight") / F.col("total")))
 
 
+def distribution_bins(
+    profile: DataFrame,
+    dist_cols: Sequence[str],
+    value_cols: Sequence[str],
+    weight_col: str = "weight",
+    extra: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Merged positive-weight values with their 0-based index, bin [_lo, _hi) and distribution size _k.
+
+    The bins of a distribution tile [0, 1) exactly: each begins where the one before ends.
+    """
+    rows = profile.where(F.col(weight_col).isNotNull() & (F.col(weight_col) > 0))
+    aggs = [F.sum(weight_col).alias("weight")] + [e.alias(n) for n, e in (extra or {}).items()]
+    merged = rows.groupBy(*dist_cols, *value_cols).agg(*aggs)
+    out = running_totals(merged, dist_cols, _order(value_cols), "weight")
+    # The bin before ends at the running sum without this weight; weights are counts, so the difference is exact.
+    out = out.withColumn("_lo", (F.col("_cum") - F.col("weight")) / F.col("_total"))
+    return out.withColumn("_hi", F.when(F.col("_idx") == F.col("_k") - 1, F.lit(1.0)).otherwise(F.col("_cum") / F.col("_total")))
+
+
 @dataclass(frozen=True)
 class Guide:
-    """A bucketed lookup table for weighted draws from many distributions at once."""
+    """A bucketed lookup table for weighted draws from many distributions at once.
+
+    ``buckets`` maps each distribution (a tuple of its names) to its own number of buckets.
+    """
 
     df: DataFrame
     dist_cols: tuple[str, ...]
     value_cols: tuple[str, ...]
-    buckets: int
+    buckets: dict[tuple, int]
     rows: int
 
 
@@ -74,42 +95,27 @@ def build_guide(
     value_cols: Sequence[str],
     weight_col: str = "weight",
     extra: Mapping[str, Column] | None = None,
-    materialise: bool = True,
 ) -> Guide:
     """Guide table over the distributions in ``profile``; only positive weights can be drawn.
 
-    ``extra`` adds per-value columns carried through the merge (aggregate
-    expressions, e.g. an incidence). The guide is checkpointed into the shared
-    checkpoint folder, which cuts the lineage back to the profile and lets
-    every later join reuse the same small table.
+    A distribution has as many buckets as values, rounded up to a power of two, so a
+    large one doesn't enlarge the others. ``extra`` adds per-value columns carried
+    through the merge (aggregate expressions, e.g. an incidence). The guide is
+    checkpointed into the shared folder, which cuts the lineage back to the profile
+    and lets every later join reuse the same small table.
     """
-    rows = profile.where(F.col(weight_col).isNotNull() & (F.col(weight_col) > 0))
-    aggs = [F.sum(weight_col).alias("weight")] + [e.alias(n) for n, e in (extra or {}).items()]
-    merged = rows.groupBy(*dist_cols, *value_cols).agg(*aggs)
-    w_run = Window.partitionBy(*dist_cols).orderBy(*_order(value_cols)).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(*dist_cols)
-    w_seq = Window.partitionBy(*dist_cols).orderBy(*_order(value_cols))
-    binned = (
-        merged.withColumn("_cum", F.sum("weight").over(w_run))
-        .withColumn("_total", F.sum("weight").over(w_all))
-        .withColumn("_k", F.count(F.lit(1)).over(w_all))
-        .withColumn("_hi", F.col("_cum") / F.col("_total"))
-    )
-    # Bins must tile [0, 1) exactly: each lower bound is the previous upper bound,
-    # and the last upper bound is 1.
-    binned = binned.withColumn("_lo", F.coalesce(F.lag("_hi").over(w_seq), F.lit(0.0)))
-    binned = binned.withColumn("_hi", F.when(F.col("_cum") >= F.col("_total"), F.lit(1.0)).otherwise(F.col("_hi")))
-    k_max = binned.agg(F.max("_k")).first()[0] or 1
-    buckets = min(MAX_BUCKETS, 1 << max(0, math.ceil(math.log2(max(1, k_max)))))
-    b = F.lit(float(buckets))
-    lo_b = F.floor(F.col("_lo") * b).cast("int")
-    hi_b = F.greatest(F.ceil(F.col("_hi") * b).cast("int") - 1, lo_b)
+    binned = distribution_bins(profile, dist_cols, value_cols, weight_col, extra)
+    wanted = F.pow(F.lit(2.0), F.ceil(F.log2(F.col("_k").cast("double"))))
+    binned = binned.withColumn("_buckets", F.least(wanted, F.lit(float(MAX_BUCKETS))))
+    lo_b = F.floor(F.col("_lo") * F.col("_buckets")).cast("int")
+    hi_b = F.greatest(F.ceil(F.col("_hi") * F.col("_buckets")).cast("int") - 1, lo_b)
     guide = binned.withColumn("_bucket", F.explode(F.sequence(lo_b, hi_b))).select(
-        *dist_cols, *value_cols, *(extra or {}).keys(), "weight", "_lo", "_hi", "_bucket"
+        *dist_cols, *value_cols, *(extra or {}).keys(), "weight", "_lo", "_hi", "_bucket", "_buckets"
     )
-    if materialise:
-        guide = guide.checkpoint(eager=True)
-    return Guide(guide, tuple(dist_cols), tuple(value_cols), buckets, guide.count())
+    guide = guide.checkpoint(eager=True)
+    # One row per distribution: as many as there are profiled fields.
+    sizes = guide.groupBy(*dist_cols).agg(F.first("_buckets").alias("_b"), F.count("*").alias("_n")).collect()
+    return Guide(guide, tuple(dist_cols), tuple(value_cols), {tuple(r)[:-2]: int(r["_b"]) for r in sizes}, sum(r["_n"] for r in sizes))
 
 
 def lookup(
@@ -128,9 +134,17 @@ def lookup(
     rows whose distribution has nothing to draw, with NULL values.
     """
     g = guide.df.select(*[F.col(c).alias(f"{prefix}{c}") for c in guide.df.columns])
-    left = df.withColumn(f"{prefix}u", u).withColumn(
-        f"{prefix}b", F.floor(F.col(f"{prefix}u") * F.lit(float(guide.buckets))).cast("int")
-    )
+    named = [v for v in dist.values() if isinstance(v, Column)]
+    if named:
+        # The distributions differ by row: their bucket counts come from a map of a few hundred names at most.
+        fixed = {k: v for k, v in dist.items() if not isinstance(v, Column)}
+        own = {t: n for t, n in guide.buckets.items() if all(t[guide.dist_cols.index(k)] == v for k, v in fixed.items())}
+        places = [guide.dist_cols.index(k) for k, v in dist.items() if isinstance(v, Column)]
+        pairs = [F.lit(x) for t, n in own.items() for x in ("\x1f".join(str(t[i]) for i in places), float(n))]
+        buckets = F.create_map(*pairs)[F.concat_ws("\x1f", *named)] if pairs else F.lit(None).cast("double")
+    else:
+        buckets = F.lit(float(guide.buckets.get(tuple(dist[c] for c in guide.dist_cols), 1)))
+    left = df.withColumn(f"{prefix}u", u).withColumn(f"{prefix}b", F.floor(F.col(f"{prefix}u") * buckets).cast("int"))
     cond = F.col(f"{prefix}_bucket") == F.col(f"{prefix}b")
     for k, v in dist.items():
         if isinstance(v, Column):
@@ -157,140 +171,3 @@ def sample_grid(spine: DataFrame, profile: DataFrame, dist_cols: Sequence[str])
     """
     fields = profile.select(*dist_cols).distinct()
     return spine.crossJoin(broadcast_if_small(fields))
-
-
-# --------------------------------------------------------------------------- packed distributions
-
-# Distributions with at most this many values are packed into arrays; larger
-# ones are drawn through the bucketed guide join instead.
-PACK_LIMIT = 100_000
-
-
-def distribution_bins(
-    profile: DataFrame,
-    dist_cols: Sequence[str],
-    value_cols: Sequence[str],
-    weight_col: str = "weight",
-    extra: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Merged positive-weight values with their 0-based index, bin [_lo, _hi) and distribution size _k."""
-    rows = profile.where(F.col(weight_col).isNotNull() & (F.col(weight_col) > 0))
-    aggs = [F.sum(weight_col).alias("weight")] + [e.alias(n) for n, e in (extra or {}).items()]
-    merged = rows.groupBy(*dist_cols, *value_cols).agg(*aggs)
-    w_run = Window.partitionBy(*dist_cols).orderBy(*_order(value_cols)).rowsBetween(Window.unboundedPreceding, 0)
-    w_seq = Window.partitionBy(*dist_cols).orderBy(*_order(value_cols))
-    w_all = Window.partitionBy(*dist_cols)
-    out = (
-        merged.withColumn("_cum", F.sum("weight").over(w_run))
-        .withColumn("_total", F.sum("weight").over(w_all))
-        .withColumn("_k", F.count(F.lit(1)).over(w_all))
-        .withColumn("_idx", (F.row_number().over(w_seq) - 1).cast("int"))
-        .withColumn("_hi", F.when(F.col("_cum") >= F.col("_total"), F.lit(1.0)).otherwise(F.col("_cum") / F.col("_total")))
-    )
-    return out.withColumn("_lo", F.coalesce(F.lag("_hi").over(w_seq), F.lit(0.0)))
-
-
-def _alias_table(weights):
-    """Vose's alias method over one distribution's weights (in bin order): (prob, alias) arrays."""
-    import numpy as np
-
-    k = len(weights)
-    scaled = np.asarray(weights, dtype="float64")
-    scaled = scaled / scaled.sum() * k
-    prob = np.ones(k, dtype="float64")
-    alias = np.arange(k, dtype="int32")
-    small = [i for i in range(k) if scaled[i] < 1.0]
-    large = [i for i in range(k) if scaled[i] >= 1.0]
-    while small and large:
-        s_i = small.pop()
-        l_i = large.pop()
-        prob[s_i] = scaled[s_i]
-        alias[s_i] = l_i
-        scaled[l_i] = scaled[l_i] - (1.0 - scaled[s_i])
-        (small if scaled[l_i] < 1.0 else large).append(l_i)
-    return prob, alias
-
-
-# Distributions are hashed into this many groups for building alias tables, so
-# each pandas call handles many small distributions.
-ALIAS_GROUPS = 64
-
-
-def alias_tables(bins: DataFrame, dist_cols: Sequence[str]) -> DataFrame:
-    """Per distribution, the alias-method table of its bins: (_idx, _prob, _alias).
-
-    Distributions are hashed into ``ALIAS_GROUPS`` groups; one pandas call per
-    group builds the tables of all its distributions, in parallel across
-    groups. Each distribution holds at most ``PACK_LIMIT`` values.
-    """
-    import pandas as pd
-    from pyspark.sql import types as T
-
-    types = {f.name: f.dataType for f in bins.schema.fields}
-    schema = T.StructType(
-        [T.StructField(c, types[c]) for c in dist_cols]
-        + [T.StructField("_idx", T.IntegerType()), T.StructField("_prob", T.DoubleType()), T.StructField("_alias", T.IntegerType())]
-    )
-    cols = list(dist_cols)
-
-    def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = []
-        for _, one in pdf.groupby(cols, dropna=False, sort=False):
-            one = one.sort_values("_idx")
-            prob, alias = _alias_table(one["weight"].to_numpy())
-            out = one[cols + ["_idx"]].copy()
-            out["_prob"] = prob
-            out["_alias"] = alias
-            parts.append(out)
-        if not parts:
-            return pd.DataFrame({c: pd.Series(dtype="object") for c in cols + ["_idx", "_prob", "_alias"]})
-        return pd.concat(parts, ignore_index=True)
-
-    grouped = bins.select(*dist_cols, "_idx", "weight").withColumn(
-        "_group", F.pmod(F.xxhash64(*[F.col(c) for c in dist_cols]), F.lit(ALIAS_GROUPS))
-    )
-    return grouped.groupBy("_group").applyInPandas(lambda pdf: build(pdf.drop(columns=["_group"])), schema)
-
-
-def packed_distributions(bins: DataFrame, dist_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
-    """One row per distribution holding its alias table and values as arrays, for ``packed_draw``.
-
-    Columns: ``_k`` number of values, ``_prob`` and ``_alias`` (the alias
-    table) and ``_vals`` (a struct of ``value_cols`` per index). Only
-    distributions of at most ``PACK_LIMIT`` values are packed.
-    """
-    small = bins.where(F.col("_k") <= F.lit(PACK_LIMIT))
-    table = alias_tables(small, dist_cols)
-    joined = small.join(table, [*dist_cols, "_idx"])
-    per_dist = joined.groupBy(*dist_cols).agg(
-        F.first("_k").alias("_k"),
-        F.sort_array(
-            F.collect_list(F.struct("_idx", "_prob", "_alias", F.struct(*value_cols).alias("v")))
-        ).alias("_t"),
-    )
-    return per_dist.select(
-        *dist_cols,
-        "_k",
-        F.transform("_t", lambda x: x["_prob"]).alias("_prob"),
-        F.transform("_t", lambda x: x["_alias"]).alias("_alias"),
-        F.transform("_t", lambda x: x["v"]).alias("_vals"),
-    )
-
-
-def packed_draw_sql(packed: str, u_pick: str, u_keep: str) -> str:
-    """SQL text of ``packed_draw`` for a packed struct column name and two uniform expressions."""
-    p = f"`{packed}`"
-    i = f"least(CAST(floor({u_pick} * {p}._k) AS INT), {p}._k - 1)"
-    return f"get({p}._vals, CASE WHEN {u_keep} < get({p}._prob, {i}) THEN {i} ELSE get({p}._alias, {i}) END)"
-
-
-def packed_draw(packed: Column, u_pick: Column, u_keep: Column) -> Column:
-    """The value struct drawn from a packed distribution with two independent uniforms.
-
-    Two array reads and a comparison: no search and no lambda, so the
-    expression stays inside generated code.
-    """
-    k = packed["_k"]
-    i = F.least(F.floor(u_pick * k).cast("int"), k - 1)
-    j = F.when(u_keep < F.get(packed["_prob"], i), i).otherwise(F.get(packed["_alias"], i))
-    return F.get(packed["_vals"], j)

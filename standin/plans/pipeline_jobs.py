@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from standin.plans import pipelines as P
 from standin.plans.presets import SOURCE_TABLES
+from standin.plans.recipes import apply_derivations
 from standin.sources.storage import fresh_dir
 from standin.sources.store import Release
 from standin.sources.tables import read_profile_store, read_table
@@ -50,6 +51,19 @@ def generated_episode_tables(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def generated_inpatient_table(spark: SparkSession, root: str) -> DataFrame:
+    """One generated inpatient table of 2,000 patients, in its family's published schema."""
+    profile = read_table(spark, root, "field_profiles").where(F.col("table_name") == "apc_2122")
+    spec = next(s for s in P.specs_from_table(read_table(spark, root, "table_specs")) if s.table_name == "apc_2122")
+    patterns = P.family_patterns(read_table(spark, root, "id_patterns"), spec.family)
+    return P.generate_table(spark, profile, spec, patterns, ENTITIES_PER_TABLE, SEED)
+
+
+def inpatient_derived_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Every inpatient episode with its ordered dates, ages, short and joined codes and code counts."""
+    return apply_derivations(read_table(spark, root, "inpatient_episodes"), "apc")
+
+
 def inpatient_roundtrip_fidelity(spark: SparkSession, root: str) -> DataFrame:
     """Share drift between a stored inpatient profile and a profile of 100,000 rows generated from it."""
     return P.roundtrip_fidelity(spark, read_table(spark, root, "field_profiles"), "apc_2021", 100_000, SEED)

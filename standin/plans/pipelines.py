@@ -8,12 +8,14 @@ stop is idempotent.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from standin.operators import generate as G
 from standin.operators.compare import check_outputs
@@ -43,6 +45,8 @@ from standin.sources.storage import path_exists
 from standin.sources.store import Release, release_profile, write_profile_slices
 from standin.sources.tables import read_profile_store, read_table, table_path
 
+log_ = logging.getLogger(__name__)
+
 STATUS_SCHEMA = "table_name string, status string"
 
 # Independent table jobs submitted at once by the dataset-level jobs.
@@ -90,7 +94,7 @@ def profile_dataset(
         combined = profiles[0]
         for p in profiles[1:]:
             combined = combined.unionByName(p)
-        write_profile_slices(combined, store_path)
+        write_profile_slices(combined, store_path, [n for n, r in results if not isinstance(r, str)])
     status = [(name, r if isinstance(r, str) else "ok") for name, r in results]
     return spark.createDataFrame(status, STATUS_SCHEMA)
 
@@ -102,7 +106,7 @@ def profile_dataset(
 class Guides:
     """Lookup tables for every kind, built once from a whole profile and shared by all tables."""
 
-    plain: G.PackedRows
+    plain: G.FieldTables
     mixes: Guide
     modes: Guide
     children: Guide
@@ -114,7 +118,7 @@ def build_guides(profile: DataFrame) -> Guides:
 
     rel = profile.where(F.col("value_type") == "RELATIONSHIP")
     with ThreadPoolExecutor(max_workers=4) as pool:
-        plain = pool.submit(G.pack_rows, profile)
+        plain = pool.submit(G.field_tables, profile)
         mixes = pool.submit(G.mix_guide, profile)
         modes = pool.submit(G.mode_guide, profile)
         children = pool.submit(build_guide, rel, ["table_name", "field_name"], ["value_numeric"])
@@ -129,14 +133,22 @@ def generate_table(
     n_entities: int,
     seed: int,
     guides: Guides | None = None,
-    max_children: int = 100,
+    max_children: int | None = None,
+    schema: T.StructType | None = None,
+    recipe: Callable[[DataFrame], DataFrame] | None = None,
     observation: Observation | None = None,
 ) -> DataFrame:
-    """One stand-in table from its profile slice alone, in its family's published schema.
+    """One stand-in table from its profile slice alone.
 
     Spine of entities and records, per-entity fields, plain fields,
     identifiers, derived columns, then the target schema. Every step is a
-    projection or a broadcast lookup on the spine; nothing shuffles it.
+    projection or a lookup on the spine; nothing shuffles it. A preset family
+    brings its own recipe and schema; for any other table the caller may pass
+    ``recipe`` and ``schema``, and without them gets the generated columns.
+
+    Identifiers that are constant per entity depend on the seed and the entity
+    alone, so tables generated with one seed can be joined on them. Record
+    identifiers also depend on the table's name and differ between tables.
     """
     guides = guides or build_guides(profile)
     t = spec.table_name
@@ -158,15 +170,16 @@ def generate_table(
         elif kind == DEMOGRAPHIC_DATE:
             out = G.generate_entity_mode(out, guides.modes, t, field, seed)
     family_cols = _family_columns(spark, spec.family, tuple(patterns), seed)
-    out = out.withColumns(family_cols["ids"]) if family_cols["ids"] else out
+    out = out.withColumn("_table", F.lit(t)).withColumns(family_cols["ids"]).drop("_table") if family_cols["ids"] else out
     plain = [(f, k) for f, k in fields if k in (CATEGORICAL, DISCRETE, DATE, CONTINUOUS)]
     # Identifier columns replace drawn fields of the same name.
     plain = [(f, k) for f, k in plain if f not in {p[0] for p in patterns}]
-    out = G.generate_fields(out, profile, t, ["entity_id", "record_id"], seed, fields=plain, packed_rows=guides.plain)
+    out = G.generate_fields(out, profile, t, ["entity_id", "record_id"], seed, fields=plain, tables=guides.plain)
     out = out.drop("entity_id", "record_id")
     base = BASE_SCHEMAS.get(spec.family)
-    if base is None:
-        return out
+    if base is None or schema is not None or recipe is not None:
+        out = recipe(out) if recipe is not None else out
+        return conform_schema(out, schema) if schema is not None else out
     out = apply_steps(conform_schema(out, base), family_cols["steps"])
     final = family_cols.get("final")
     if final is None:
@@ -192,7 +205,7 @@ def _family_columns(spark: SparkSession, family: str, patterns: tuple, seed: int
 
         ids = {}
         for field, pattern, per_entity in patterns:
-            keys = ["entity_id"] if per_entity else ["entity_id", "record_id"]
+            keys = ["entity_id"] if per_entity else ["_table", "entity_id", "record_id"]
             ids[field] = fill_pattern(pattern, keys, seed, f"id:{field}")
         base = BASE_SCHEMAS.get(family)
         steps = recipe_steps(family, [f.name for f in base.fields]) if base is not None else []
@@ -215,6 +228,7 @@ def generate_dataset(
     seed: int,
     target_root: str,
     name_template: str = "{table_name}",
+    max_children: int | None = None,
 ) -> DataFrame:
     """Generate and write one table per spec; one status row per table with rows and entities.
 
@@ -231,7 +245,7 @@ def generate_dataset(
             spark.createDataFrame([], FAMILY_SCHEMAS.get(spec.family, PROFILE_SCHEMA)).write.mode("overwrite").parquet(out_path)
             return (spec.table_name, 0, 0)
         obs = Observation(f"generated-{spec.table_name}")
-        df = generate_table(spark, profile, spec, patterns[spec.family], n_entities, seed, guides, observation=obs)
+        df = generate_table(spark, profile, spec, patterns[spec.family], n_entities, seed, guides, max_children, observation=obs)
         df.write.mode("overwrite").parquet(out_path)
         stats = obs.get
         return (spec.table_name, int(stats["n_rows"] or 0), int(stats["n_entities"] or 0))
@@ -321,13 +335,15 @@ def release_cycle(
     n_entities: int = 2000,
     seed: int = 1,
     sources: Mapping[str, str] = SOURCE_TABLES,
+    max_children: int | None = None,
 ) -> DataFrame:
     """Profile, review, release, generate and check, stopping before release when the review finds anything.
 
     ``config_root`` holds table_specs, kind_overrides, id_patterns and the
     existing release_log. Progress is recorded per stage in
-    ``work_root/cycle_state``; a rerun skips stages already completed, so log
-    rows are never duplicated. Returns one row per (table, stage) reached.
+    ``work_root/cycle_state``, with the message of an error. A rerun skips
+    stages that ended well and tries the others again; a release is logged
+    once however often it is tried. Returns one row per (table, stage) reached.
     """
     state_path = f"{work_root}/cycle_state"
     store, released, log = f"{work_root}/profile_store", f"{work_root}/profile_released", f"{work_root}/release_log"
@@ -340,31 +356,31 @@ def release_cycle(
     def done() -> dict[str, list]:
         if not path_exists(spark, state_path):
             return {}
-        rows = spark.read.parquet(state_path).collect()
+        rows = spark.read.parquet(state_path).where("status = 'ok'").distinct().collect()
         out: dict[str, list] = {}
         for r in rows:
             out.setdefault(r["stage"], []).append((r["table_name"], r["stage"], r["status"], r["n_findings"]))
-        return out
+        return {stage: own for stage, own in out.items() if len(own) == len(names)}
 
-    def record(rows: list) -> None:
-        spark.createDataFrame(rows, CYCLE_SCHEMA).write.mode("append").parquet(state_path)
+    def record(rows: list, message: str | None = None) -> None:
+        state = spark.createDataFrame(rows, CYCLE_SCHEMA).withColumn("message", F.lit(message).cast("string"))
+        state.coalesce(1).write.mode("append").parquet(state_path)
 
     finished = done()
     results: list = []
     for stage in CYCLE_STAGES:
         if stage in finished:
             results.extend(finished[stage])
-            if any(r[2] != "ok" for r in finished[stage]):
-                break
             continue
         try:
             rows = _run_stage(
                 spark, stage, names, sources, source_root, config_root, store, released, log, generated_root,
-                specs, overrides, patterns, release, n_entities, seed,
+                specs, overrides, patterns, release, n_entities, seed, max_children,
             )
-        except Exception:
+        except Exception as error:
+            log_.exception("stage %s of the release cycle failed", stage)
             rows = [(t, stage, "failed", None) for t in names]
-            record(rows)
+            record(rows, f"{type(error).__name__}: {error}")
             results.extend(rows)
             break
         record(rows)
@@ -375,7 +391,7 @@ def release_cycle(
 
 
 def _run_stage(spark, stage, names, sources, source_root, config_root, store, released, log, generated_root,
-               specs, overrides, patterns, release, n_entities, seed) -> list:
+               specs, overrides, patterns, release, n_entities, seed, max_children) -> list:
     if stage == "profile":
         status = profile_dataset(spark, source_root, store, specs, overrides, sources).collect()
         return [(r["table_name"], stage, "ok" if r["status"] == "ok" else "failed", None) for r in status]
@@ -390,12 +406,13 @@ def _run_stage(spark, stage, names, sources, source_root, config_root, store, re
         if not path_exists(spark, log):
             read_table(spark, config_root, "release_log").write.parquet(log)
         profile = read_profile_store(spark, store)
-        release_profile(spark, profile, released, log, names, release).count()
+        findings = review_profile(profile.where(F.col("table_name").isin(names)), specs, KEY_FIELDS, POSTCODE_EXEMPT_FIELDS)
+        release_profile(spark, profile, released, log, names, release, findings).count()
         return [(t, stage, "ok", None) for t in names]
     if stage == "generate":
         profile = read_profile_store(spark, released).where(F.col("table_name").isin(names))
         table_specs = [family_spec(specs, sources[t], t) for t in names]
-        generate_dataset(spark, profile, table_specs, patterns, n_entities, seed, generated_root)
+        generate_dataset(spark, profile, table_specs, patterns, n_entities, seed, generated_root, max_children=max_children)
         return [(t, stage, "ok", None) for t in names]
     if stage == "check":
         tables = {t: spark.read.parquet(f"{generated_root}/{t}.parquet") for t in names}

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from standin.operators.compare import schemas_match
 from standin.operators.reshape import conform_schema
+from standin.operators.review import assert_no_findings
 from standin.schema import PROFILE_COLUMNS, PROFILE_SCHEMA
 from standin.sources.storage import delete_path, list_children, path_exists
 from standin.sources.tables import read_profile_store
@@ -39,16 +40,26 @@ RELEASE_LOG_SCHEMA = T.StructType(
 )
 
 
-def write_profile_slices(profile: DataFrame, path: str) -> None:
-    """Write profile rows partitioned by table_name, replacing only the tables present in ``profile``."""
+def write_profile_slices(profile: DataFrame, path: str, tables: Sequence[str] = ()) -> None:
+    """Write profile rows partitioned by table_name, replacing the slices of the tables present in ``profile``.
+
+    The slice of a table named in ``tables`` is replaced even when ``profile`` holds no row of it. A
+    table's rows are spread over tasks by field, so a large profile isn't written by one.
+    """
+    rows = profile.select(*PROFILE_COLUMNS)
     (
-        profile.select(*PROFILE_COLUMNS)
-        .repartition("table_name")
+        rows.repartition("table_name", "field_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("table_name")
         .parquet(path)
     )
+    if tables:
+        have = {r["table_name"] for r in rows.select("table_name").distinct().collect()}
+        empty = profile.sparkSession.createDataFrame([], PROFILE_SCHEMA).drop("table_name")
+        for t in tables:
+            if t not in have:
+                empty.write.mode("overwrite").parquet(f"{path}/table_name={t}")
 
 
 @dataclass(frozen=True)
@@ -73,16 +84,22 @@ def release_profile(
     log_path: str,
     tables: Sequence[str],
     release: Release,
+    findings: DataFrame | None,
 ) -> DataFrame:
     """Log a sign-off per table, then overwrite those tables' slices of the released copy.
 
-    The log row is appended first, so a release that fails while copying is
-    still on record. Fails when the released copy or the log is missing.
+    ``findings`` is the result of ``review_profile``; any finding for a named
+    table stops the release. None states that the people named in ``release``
+    have signed the tables off as they are. The log row is appended first, so a
+    release that fails while copying is still on record; a release that the log
+    already holds isn't logged again. Fails when the released copy or the log is missing.
     Returns the released copy of the named tables, read back.
     """
     for p in (released_path, log_path):
         if not path_exists(spark, p):
             raise FileNotFoundError(f"release target {p} does not exist")
+    if findings is not None:
+        assert_no_findings(findings.where(F.col("table_name").isin(list(tables))))
     log_rows = [
         (
             release.released_at, release.source_database, release.target_database, t,
@@ -91,9 +108,13 @@ def release_profile(
         )
         for t in tables
     ]
-    spark.createDataFrame(log_rows, RELEASE_LOG_SCHEMA).write.mode("append").parquet(log_path)
+    same = ["released_at", "source_database", "target_database", "table_name"]
+    logged = {tuple(r) for r in spark.read.parquet(log_path).where(F.col("released_at") == F.lit(release.released_at).cast("timestamp_ntz")).select(*same).collect()}
+    log_rows = [r for r in log_rows if r[:4] not in logged]
+    if log_rows:
+        spark.createDataFrame(log_rows, RELEASE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
     slices = profile.where(F.col("table_name").isin(list(tables)))
-    write_profile_slices(slices, released_path)
+    write_profile_slices(slices, released_path, tables)
     return read_profile_store(spark, released_path).where(F.col("table_name").isin(list(tables)))
 
 
@@ -212,12 +233,14 @@ def flatten_legacy_profile(legacy: DataFrame) -> DataFrame:
 
 
 def migrate_legacy_profile(spark: SparkSession, path: str, backup_path: str) -> bool:
-    """Flatten a stored legacy profile in place, keeping a backup; a flat table is left as it is."""
+    """Flatten a stored legacy profile in place, keeping a new backup; a flat table is left as it is.
+
+    An existing ``backup_path`` may be partial or out of date, so it is never used: the call raises.
+    """
     stored = spark.read.parquet(path)
     if "metadata" not in stored.columns:
         return False
-    if not path_exists(spark, backup_path):
-        stored.write.mode("errorifexists").parquet(backup_path)
+    stored.write.mode("errorifexists").parquet(backup_path)
     flat = flatten_legacy_profile(spark.read.parquet(backup_path))
     flat.write.mode("overwrite").parquet(path)
     return True

@@ -217,20 +217,68 @@ def test_guide_never_draws_zero_weight(spark):
     assert "a" not in {r["value_string"] for r in guide.df.collect()}
 
 
-def test_fields_beyond_the_packing_budget_use_the_guide(spark, monkeypatch):
-    rows = [("t", "a", "CATEGORICAL", f"v{i}", 5.0) for i in range(50)] + [("t", "b", "CATEGORICAL", "x", 5.0), ("t", "b", "CATEGORICAL", "y", 15.0)]
+def plain_profile(spark, sizes: dict[str, int]):
+    """Made-up text fields, each with so many values of rising weight."""
+    rows = [("t", f, "CATEGORICAL", f"v{i}", 5.0 * (1 + i % 7)) for f, n in sizes.items() for i in range(n)]
     prof = spark.createDataFrame(rows, "table_name string, field_name string, value_type string, value_string string, weight double")
     for c, t in [("value_numeric", "double"), ("value_date", "date"), ("value_numeric_array", "array<double>")]:
         prof = prof.withColumn(c, F.lit(None).cast(t))
+    return prof
+
+
+def test_draws_are_the_same_in_memory_and_by_join(spark, monkeypatch):
+    prof = plain_profile(spark, {"a": 50, "b": 2})
     spine = spark.range(4000).withColumnRenamed("id", "row_id")
-    fields = [("a", "CATEGORICAL"), ("b", "CATEGORICAL")]
-    full = G.generate_fields(spine, prof, "t", ["row_id"], 9, fields=fields, packed_rows=G.pack_rows(prof))
-    monkeypatch.setattr(G, "PACKED_VALUES_PER_TABLE", 10)
-    split = G.generate_fields(spine, prof, "t", ["row_id"], 9, fields=fields, packed_rows=G.pack_rows(prof))
-    assert split.where(F.col("a").isNull() | F.col("b").isNull()).isEmpty()
-    assert full.select("row_id", "b").exceptAll(split.select("row_id", "b")).isEmpty()
-    shares = Counter(r["b"] for r in split.collect())
-    assert abs(shares["y"] / 4000 - 0.75) < 5 * (0.75 * 0.25 / 4000) ** 0.5
+    held = G.generate_fields(spine, prof, "t", ["row_id"], 9).collect()
+    monkeypatch.setattr(G, "VALUES_IN_MEMORY", 10)
+    assert sorted(G.generate_fields(spine, prof, "t", ["row_id"], 9).collect()) == sorted(held)
+    monkeypatch.undo()
+    grown = plain_profile(spark, {"a": 3000, "b": 2})
+    assert sorted((r.row_id, r.b) for r in G.generate_fields(spine, grown, "t", ["row_id"], 9).collect()) == sorted((r.row_id, r.b) for r in held)
+
+
+def test_a_large_distribution_does_not_enlarge_the_others(spark):
+    guide = build_guide(plain_profile(spark, {"a": 5000, "b": 2}), ["field_name"], ["value_string"])
+    assert guide.buckets == {("a",): 8192, ("b",): 2}
+    assert guide.df.where("field_name = 'b'").count() <= 4
+
+
+def child_counts(spark, counts):
+    rows = [("t", "k", "RELATIONSHIP", n, w) for n, w in counts]
+    return spark.createDataFrame(rows, "table_name string, field_name string, value_type string, value_numeric double, weight double")
+
+
+def test_unknown_and_large_child_counts(spark):
+    guide = G.relationship_guide(child_counts(spark, [(None, 50.0), (0.0, 10.0), (250.0, 40.0)]), "k")
+    for cap, most in ((None, 250), (100, 100)):
+        sizes = Counter(r["entity_id"] for r in G.generate_children(spark, 300, guide, "t", "k", 1, cap=cap).collect())
+        assert set(sizes.values()) == {most} and 60 < len(sizes) < 180
+
+
+def test_positions_with_repeated_keys(spark):
+    from standin.operators.common import row_positions
+
+    df = spark.range(0, 200_000, 1, 7).select((F.col("id") % 50).alias("key"), F.col("id").alias("other"))
+    placed = row_positions(df, ["key"])
+    assert placed.agg(F.count_distinct("_pos"), F.min("_pos"), F.max("_pos")).first()[:] == (200_000, 0, 199_999)
+    assert placed.where("floor(_pos / 4000) != key").isEmpty()
+
+
+def test_skipped_derivations_include_callables(spark):
+    from standin.operators.reshape import derive_columns
+
+    df = spark.range(2)
+    out, skipped = derive_columns(df, [("a", lambda d: d["missing"] + 1), ("b", F.col("id") + 1)], skip_missing=True)
+    assert skipped == ["a"] and out.columns == ["id", "b"]
+
+
+def test_every_foreign_key_and_missing_entity_key(spark):
+    df = spark.createDataFrame([(1, 1, 7, "x"), (2, 1, 7, "x"), (3, 2, 7, "x")], "line long, order_id long, part long, kind string")
+    spec = P.TableSpec("t", "any", "line", "order_id", "order_id", other_foreign_keys=("part",))
+    rel = P.profile_table(df, spec, {}, minimum=1, rounding=1).where("value_type = 'RELATIONSHIP'").collect()
+    assert {(r["value_string"], r["value_numeric"], r["weight"]) for r in rel} == {("order_id", 2, 1), ("order_id", 1, 1), ("part", 3, 1)}
+    with pytest.raises(ValueError, match="entity_key"):
+        P.profile_fields(df, {"kind": "DEMOGRAPHIC_CATEGORICAL"}, "t")
 
 
 def test_inpatient_recipe_orders_dates_before_age(spark):

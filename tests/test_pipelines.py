@@ -36,7 +36,7 @@ def test_generated_tables_laws(spark, root):
             & (F.col("field_name") == spec["primary_key"]) & (F.col("weight") > 0)
         ).groupBy("value_numeric").agg(F.sum("weight").alias("w")).collect()
         total = sum(x["w"] for x in rel)
-        mean = sum(min(x["value_numeric"], 100) * x["w"] for x in rel) / total
+        mean = sum((x["value_numeric"] or 0) * x["w"] for x in rel) / total
         assert abs(r["n_rows"] / 2000 - mean) <= 0.1 * mean
 
 
@@ -69,3 +69,65 @@ def test_release_cycle_rerun_resumes_without_new_log_rows(spark, root):
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     given = spark.read.parquet(f"{root}/release_log.parquet").count()
     assert log_rows == given + len(SOURCE_TABLES)
+
+
+def test_tables_of_one_seed_share_patients_but_not_records(spark, root):
+    from standin.plans import pipelines as P
+
+    profile = spark.read.parquet(f"{root}/field_profiles.parquet")
+    specs = {s.table_name: s for s in P.specs_from_table(spark.read.parquet(f"{root}/table_specs.parquet"))}
+    patterns = P.family_patterns(spark.read.parquet(f"{root}/id_patterns.parquet"), "apc")
+    slices = profile.where(F.col("table_name").isin("apc_2021", "apc_2122"))
+    guides = P.build_guides(slices)
+    a, b = (P.generate_table(spark, slices, specs[t], patterns, 50, 7, guides).select("patient_id", "epikey").collect() for t in ("apc_2021", "apc_2122"))
+    assert len({r["epikey"] for r in a} & {r["epikey"] for r in b}) <= 1
+    assert len({r["patient_id"] for r in a} & {r["patient_id"] for r in b}) >= 10
+
+
+def test_failed_stage_is_tried_again(spark, root, monkeypatch):
+    from standin.plans import pipelines as P
+    from standin.sources.storage import fresh_dir
+
+    work = fresh_dir(spark, "cycle-retry")
+    args = (spark, root, root, work, J.CYCLE_RELEASE, 200, 3)
+
+    def broken(*_, **__):
+        raise OSError("disk is full")
+
+    # The release is logged, and the run stops before that is recorded.
+    monkeypatch.setattr(P, "read_profile_store", broken)
+    first = {(r["stage"], r["status"]) for r in P.release_cycle(*args).collect()}
+    assert first == {("profile", "ok"), ("review", "failed")}
+    assert "disk is full" in spark.read.parquet(f"{work}/cycle_state").where("status = 'failed'").first()["message"]
+    monkeypatch.undo()
+    monkeypatch.setattr(P, "generate_dataset", broken)
+    assert ("generate", "failed") in {(r["stage"], r["status"]) for r in P.release_cycle(*args).collect()}
+    monkeypatch.undo()
+    assert {r["status"] for r in P.release_cycle(*args).collect()} == {"ok"}
+    given = spark.read.parquet(f"{root}/release_log.parquet").count()
+    assert spark.read.parquet(f"{work}/release_log").count() == given + len(SOURCE_TABLES)
+
+
+def test_release_is_refused_on_findings_logged_once_and_clears_empty_tables(spark, root):
+    import pytest
+
+    from standin.operators.review import ReleaseBlocked
+    from standin.schema import PROFILE_COLUMNS
+    from standin.sources.storage import fresh_dir
+    from standin.sources.store import release_profile, write_profile_slices
+    from standin.sources.tables import read_profile_store
+
+    work = fresh_dir(spark, "release")
+    profile = spark.read.parquet(f"{root}/field_profiles.parquet").select(*PROFILE_COLUMNS)
+    write_profile_slices(profile.where("table_name in ('ae_2122', 'op_2122')"), f"{work}/released")
+    spark.read.parquet(f"{root}/release_log.parquet").write.parquet(f"{work}/log")
+    before = spark.read.parquet(f"{work}/log").count()
+    findings = spark.createDataFrame([("ae_2122",)], "table_name string")
+    target = (f"{work}/released", f"{work}/log", ["ae_2122"], J.CYCLE_RELEASE)
+    with pytest.raises(ReleaseBlocked):
+        release_profile(spark, profile, *target, findings)
+    emptied = profile.where("table_name = 'op_2122'")
+    for _ in range(2):
+        assert release_profile(spark, emptied, *target, findings.limit(0)).count() == 0
+    assert spark.read.parquet(f"{work}/log").count() == before + 1
+    assert read_profile_store(spark, f"{work}/released").count() == emptied.count()
