@@ -19,8 +19,8 @@ from standin.llm.staging import Staging
 from standin.llm.textops import BASE_INVERSE, mix, powers, prefix_hash, text_blocks, whole_groups
 
 GRAM = 50
-#: Larger groups of occurrences are handled by counting whole strings.
-GROUP = 2048
+#: Occurrences of one anchor that a task sorts, some 12 MB of text. Larger groups are handled by counting whole strings.
+GROUP = 1 << 15
 #: Stands for what lies before or after a text; UTF-8 has no such byte.
 OUTSIDE = np.uint8(255)
 
@@ -130,7 +130,7 @@ def _repeats(length: int):
                 yield own[on], back[on], ahead[on]
 
     def run(batches):
-        for table, bounds in whole_groups(batches, ["anchor"], 1 << 14):
+        for table, bounds in whole_groups(batches, ["anchor"], 1 << 13):
             around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(-1, reach + length)
             before, after, at = (table[c].to_numpy() for c in ("before", "after", "at"))
             left = np.zeros((len(around), -(-reach // 8) * 8), np.uint8)
@@ -146,19 +146,30 @@ def _repeats(length: int):
             for g in np.flatnonzero(size > 2):
                 found += spans(left, right, before, after, np.arange(bounds[g], bounds[g + 1]))
             who, back, ahead = (np.concatenate(c) for c in zip(*found))
+            # All repeats of an occurrence hold its anchor, so together they are one stretch.
+            most = np.zeros((2, len(at)), np.int64)
+            np.maximum.at(most[0], who, back)
+            np.maximum.at(most[1], who, ahead)
+            who = np.unique(who)
+            back, ahead = most[:, who]
             yield pa.RecordBatch.from_arrays([table["id"].combine_chunks().take(pa.array(who)), pa.array(at[who] - back), pa.array(at[who] + ahead)], ["id", "start", "end"])
 
     return run
 
 
 def _strings(length: int):
-    """Hash of every string of ``length`` bytes that hangs on an anchor, for groups too large to sort in one place."""
+    """Strings of ``length`` bytes that hang on an anchor, for groups too large to sort in one place.
+
+    Strings are combined before they are dealt out: for one that a task holds twice, a row
+    with its hash and ``n`` = 2, and rows without a hash for the stretches that such strings
+    cover; for any other, a row with ``n`` = 1 and its place.
+    """
     reach = length - GRAM
 
     def run(batches):
         for batch in batches:
             around = np.frombuffer(b"".join(batch["around"].to_pylist()), np.uint8).reshape(-1, reach + length)
-            before, after, at = (batch[c].to_numpy() for c in ("before", "after", "at"))
+            before, after, at, ids = (batch[c].to_numpy() for c in ("before", "after", "at", "id"))
             for i in range(0, len(around), 2048):
                 part = around[i : i + 2048]
                 strings = _gram_hashes(part.ravel(), length)
@@ -168,14 +179,27 @@ def _strings(length: int):
                 start = np.tile(np.arange(reach + 1), len(part))
                 flat = row * (reach + length) + start
                 on = (start >= reach - before[i + row]) & (start + length <= reach + after[i + row]) & (anchor[flat] == row * (reach + length) + reach)
-                row, start, flat = row[on], start[on], flat[on]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(strings[flat].view(np.int64)), batch["id"].take(pa.array(i + row)), pa.array(at[i + row] - reach + start)], ["string", "id", "start"]
-                )
+                row, start, flat = i + row[on], start[on], flat[on]
+                found, which, n = np.unique(strings[flat].view(np.int64), return_inverse=True, return_counts=True)
+                once = n[which] == 1
+                yield _string_rows(strings[flat[once]].view(np.int64), 1, ids[row[once]], at[row[once]] - reach + start[once], length)
+                yield _string_rows(found[n > 1], 2, None, None, length)
+                row, start = row[~once], start[~once]
+                first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1))[: len(row)])
+                last = np.append(first[1:], len(row))[: len(first)] - 1
+                place = at[row[first]] - reach + start[first]
+                yield _string_rows(None, 0, ids[row[first]], place, length + start[last] - start[first])
 
     return run
 
 
+def _string_rows(string, n: int, ids, start, length) -> pa.RecordBatch:
+    size = len(ids if string is None else string)
+    end = None if start is None else start + length
+    columns = [pa.nulls(size, pa.int64()) if c is None else pa.array(c, pa.int64()) for c in (string, np.full(size, n), ids, start, end)]
+    return pa.RecordBatch.from_arrays(columns, ["string", "n", "id", "start", "end"])
+
+
 def repeated_spans(texts: DataFrame, staging: Staging, length: int = 200) -> DataFrame:
     """Bytes covered by strings of ``length`` bytes that also start elsewhere, in any text or the same one.
 
@@ -195,9 +219,11 @@ def repeated_spans(texts: DataFrame, staging: Staging, length: int = 200) -> Dat
     spans = small.mapInArrow(_repeats(length), "id long, start long, end long")
     large = spots.filter(F.col("n") > GROUP)
     if not large.isEmpty():
-        strings = staging.write(around(large).mapInArrow(_strings(length), "string long, id long, start long"), "strings")
-        twice = strings.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string")
-        spans = spans.union(strings.join(twice, "string").select("id", "start", F.col("start") + length))
+        strings = around(large).mapInArrow(_strings(length), "string long, n long, id long, start long, end long")
+        strings = staging.write(strings, "strings")
+        twice = strings.filter("n > 0").groupBy("string").agg(F.sum("n").alias("held")).filter("held > 1").select("string")
+        spans = spans.union(strings.filter("n = 0").select("id", "start", "end"))
+        spans = spans.union(strings.filter("n = 1").join(twice, "string").select("id", "start", "end"))
     spans = staging.write(spans.distinct(), "spans")
     return spans.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
