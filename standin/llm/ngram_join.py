@@ -169,6 +169,11 @@ def _verify(batches):
         yield batch.select(["a", "b"]).filter(pa.array(on, pa.bool_()))
 
 
+def _with_parts(points: DataFrame, components: DataFrame) -> DataFrame:
+    """Points with the group that each document belongs to so far."""
+    return points.join(components, "id", "left").select("id", "n", "point", F.coalesce("component", "id").alias("part"))
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Join documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
@@ -244,12 +249,21 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = texts.filter("doc_id is not null").withColumn("bucket", bucket).mapInArrow(sets_of, "id long, shingles binary")
     sets = staging.write(sets, "sets")
 
-    edges = staging.write(linked(near), "edges_near")
-    joined = connected_components(edges, staging, "near_components")
-    parts = points.join(joined, "id", "left").select("id", "n", "point", F.coalesce("component", "id").alias("part"))
-    rest = candidates(parts, nearest=False).join(near, ["a", "b"], "left_anti")
-    edges = edges.union(staging.write(linked(rest), "edges_rest"))
-    components = connected_components(edges, staging, "all_components")
+    edges, turn = staging.write(linked(near), "links_0"), 0
+    components = connected_components(edges, staging, "groups_0")
+    parts = _with_parts(points, components)
+    # Each turn links every group with its nearest others, so large groups come together by few links.
+    while True:
+        turn += 1
+        new = staging.write(linked(candidates(parts, nearest=True)), f"links_{turn}")
+        if new.isEmpty():
+            break
+        edges = edges.union(new)
+        components = connected_components(edges, staging, f"groups_{turn}")
+        parts = _with_parts(points, components)
+    rest = staging.write(linked(candidates(parts, nearest=False)), "links_rest")
+    if not rest.isEmpty():
+        components = connected_components(edges.union(rest), staging, "groups")
     groups = classes.join(components, "id", "left").select("k1", "k2", "n", F.coalesce("component", "id").alias("component"))
     out = rows.select("doc_id", "n", "k1", "k2").join(groups, ["k1", "k2", "n"], "left")
     return out.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
