@@ -15,14 +15,15 @@ from standin.llm.line_dedup import drop_repeated_lines
 from standin.llm.ngram_join import similar_documents
 from standin.llm.packing import pack_documents
 from standin.llm.staging import Staging
-from standin.llm.suffix_dedup import cut_repeats
+from standin.llm.suffix_dedup import cut_repeats, whole_characters
 from standin.llm.toxicity import toxicity_scores
 
 
 def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """Documents with the texts of ``changed`` (``doc_id``, ``text``) and their new lengths; others as they are."""
+    """Documents with the texts of ``changed`` (``doc_id``, ``text``) and their new lengths, without those now empty; others as they are."""
     new = changed.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
     joined = docs.join(new, F.col("doc_id") == F.col("_id"), "left")
+    joined = joined.filter("_text is null or _text != ''")
     text = F.coalesce("_text", "text")
     columns = {"text": text, "n_chars": F.when(F.col("_text").isNull(), F.col("n_chars")).otherwise(F.length("_text")).cast("long")} if "n_chars" in docs.columns else {"text": text}
     return joined.withColumns(columns).select(docs.columns)
@@ -51,10 +52,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> D
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut strings of 200 bytes or more that stand more than once; drop documents left empty by it."""
     cut = cut_repeats(docs).filter("n_removed > 0")
-    # A cut can fall inside a character; what is left of that character goes too.
-    text = F.regexp_replace(F.decode("kept", F.lit("UTF-8")), "�", "")
-    staged = Staging(spark, "pipeline").write(cut.select("doc_id", text.alias("text")), "cut")
-    return _with_text(docs, staged).filter("text is null or text != '' or n_chars = 0")
+    staged = Staging(spark, "pipeline").write(cut.select("doc_id", whole_characters("kept").alias("text")), "cut")
+    return _with_text(docs, staged)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -11,9 +11,11 @@ to the left gives the maximal repeats.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from standin.llm.staging import Staging
 from standin.llm.textops import BASE_INVERSE, mix, powers, prefix_hash, text_blocks, whole_groups
@@ -251,6 +253,12 @@ def _cut(batches):
         )
 
 
+@F.pandas_udf(StringType())
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """The remaining bytes as text. A cut can fall inside a character; what is left of that one goes too."""
+    return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"), na_action="ignore")
+
+
 def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """Remove each byte that lies in a string of ``length`` UTF-8 bytes which also starts anywhere else.
 
