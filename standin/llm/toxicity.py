@@ -100,8 +100,8 @@ def fit(texts: pa.Array, labels: np.ndarray, terms: list[list[str]] = IDENTITY_T
     w, bias = np.zeros(x.shape[1]), 0.0
     mean, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, steps + 1):
-        error = balance * (1 / (1 + np.exp(-np.clip(x @ w + bias, -30, 30))) - y)
-        slope = np.append(x.T @ error + 1e-4 * w, error.sum())
+        error = balance * (1 / (1 + np.exp(-np.clip(x @ w.astype(np.float32) + bias, -30, 30))) - y)
+        slope = np.append(x.T @ error.astype(np.float32) + 1e-4 * w, error.sum())
         if len(change):
             slope[:-1] += fairness * change.T @ (change @ w) / len(change)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
