@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +57,13 @@ def word_features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.n
         yield row, len(offsets) - 1, np.concatenate(texts), np.concatenate(ids) >> np.uint64(64 - BITS)
 
 
+def _distinct_pairs(text: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct features, as text indexes and features."""
+    pairs = np.sort(text << BITS | feature.astype(np.int64))
+    pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)]]
+    return pairs >> BITS, pairs & (1 << BITS) - 1
+
+
 def _presence(column: pa.Array, known: np.ndarray) -> np.ndarray:
     """Matrix of texts by known features, 1 where a text has the feature; known: column of each feature, or -1."""
     out = np.zeros((len(column), int(known.max(initial=-1)) + 1), np.float32)
@@ -80,10 +88,9 @@ def fit(texts: pa.Array, labels: np.ndarray, terms: list[list[str]] = IDENTITY_T
     n, positive = len(y), float(y.sum())
     seen, seen_toxic = np.zeros(1 << BITS), np.zeros(1 << BITS)
     for row, _, text, feature in word_features(texts):
-        pairs = np.unique(text << BITS | feature.astype(np.int64))
-        text, feature = row + (pairs >> BITS), pairs & (1 << BITS) - 1
+        text, feature = _distinct_pairs(text, feature)
         seen += np.bincount(feature, minlength=1 << BITS)
-        seen_toxic += np.bincount(feature, weights=y[text], minlength=1 << BITS)
+        seen_toxic += np.bincount(feature, weights=y[row + text], minlength=1 << BITS)
     expected = seen * positive / max(n, 1)
     spread = expected * (1 - positive / max(n, 1)) * (1 - seen / max(n, 1)) + 1e-9
     score = np.where((seen >= 3) & (seen < n), (seen_toxic - expected) ** 2 / spread, 0)
@@ -92,18 +99,23 @@ def fit(texts: pa.Array, labels: np.ndarray, terms: list[list[str]] = IDENTITY_T
     known = np.full(1 << BITS, -1, np.int64)
     known[chosen] = np.arange(len(chosen))
     x = _presence(texts, known)
-    swapped = [(i, s) for i, t in enumerate(texts.to_pylist()) if t and (s := swap_identity_terms(t, terms)) != t]
+    mentions = pc.match_substring_regex(texts, r"\b(?:" + "|".join(w for kind in terms for w in kind) + r")\b", ignore_case=True)
+    at = np.flatnonzero(mentions.fill_null(False))
+    swapped = [(i, s) for i, t in zip(at, texts.take(pa.array(at)).to_pylist()) if (s := swap_identity_terms(t, terms)) != t]
     change = np.zeros((0, x.shape[1]), np.float32)
     if swapped:
         change = x[[i for i, _ in swapped]] - _presence(pa.array([s for _, s in swapped]), known)
+    # Few features change with a mention; the others add nothing to the penalty.
+    touched = np.flatnonzero(change.any(0))
+    change = change[:, touched].astype(np.float64)
     balance = np.where(y == 1, 0.5 * n / max(positive, 1), 0.5 * n / max(n - positive, 1)) / max(n, 1)
     w, bias = np.zeros(x.shape[1]), 0.0
     mean, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, steps + 1):
         error = balance * (1 / (1 + np.exp(-np.clip(x @ w.astype(np.float32) + bias, -30, 30))) - y)
         slope = np.append(x.T @ error.astype(np.float32) + 1e-4 * w, error.sum())
-        if len(change):
-            slope[:-1] += fairness * change.T @ (change @ w) / len(change)
+        if len(touched):
+            slope[touched] += fairness * (change.T @ (change @ w[touched])) / len(change)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         w, bias = w - move[:-1], bias - move[-1]
@@ -146,8 +158,8 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, labels: DataFrame, sam
         for batch in batches:
             for row, n, text, feature in word_features(batch["text"]):
                 own = np.flatnonzero(weight[feature])
-                pairs = np.unique(text[own] << BITS | feature[own].astype(np.int64))
-                total = np.bincount(pairs >> BITS, weights=weight[pairs & (1 << BITS) - 1], minlength=n) + bias
+                text, feature = _distinct_pairs(text[own], feature[own])
+                total = np.bincount(text, weights=weight[feature], minlength=n) + bias
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][row : row + n], pa.array(1 / (1 + np.exp(-np.clip(total, -500, 500))))], ["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
