@@ -249,8 +249,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = texts.filter("doc_id is not null").withColumn("bucket", bucket).mapInArrow(sets_of, "id long, shingles binary")
     sets = staging.write(sets, "sets")
 
-    edges, turn = staging.write(linked(near), "links_0"), 0
-    components = connected_components(edges, staging, "groups_0")
+    components, turn = connected_components(staging.write(linked(near), "links_0"), staging, "groups_0"), 0
+
+    def joined(new: DataFrame, name: str) -> DataFrame:
+        """Groups with new links; one link from each member to its group stands for all earlier ones."""
+        return connected_components(components.select(F.col("id").alias("a"), F.col("component").alias("b")).union(new), staging, name)
+
     parts = _with_parts(points, components)
     # Each turn links every group with its nearest others, so large groups come together by few links.
     while True:
@@ -258,12 +262,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         new = staging.write(linked(candidates(parts, nearest=True)), f"links_{turn}")
         if new.isEmpty():
             break
-        edges = edges.union(new)
-        components = connected_components(edges, staging, f"groups_{turn}")
+        components = joined(new, f"groups_{turn}")
         parts = _with_parts(points, components)
     rest = staging.write(linked(candidates(parts, nearest=False)), "links_rest")
     if not rest.isEmpty():
-        components = connected_components(edges.union(rest), staging, "groups")
+        components = joined(rest, "groups")
     groups = classes.join(components, "id", "left").select("k1", "k2", "n", F.coalesce("component", "id").alias("component"))
     out = rows.select("doc_id", "n", "k1", "k2").join(groups, ["k1", "k2", "n"], "left")
     return out.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))

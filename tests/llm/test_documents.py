@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
@@ -39,8 +40,21 @@ def groups_of(ids, links) -> dict[int, int]:
 
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(40)] + [(50, 50), (61, 60), (60, 61)]
-    found = connected_components(spark.createDataFrame(edges, "a long, b long"), Staging(spark, "test")).collect()
-    assert dict(found) == {**dict.fromkeys(range(41), 0), 60: 60, 61: 60}
+    edges = spark.createDataFrame([*edges, (None, 3), (4, None)], "a long, b long")
+    for tasks in (1, 16):
+        found = connected_components(edges.repartition(tasks), Staging(spark, "test")).collect()
+        assert len(found) == 43
+        assert dict(found) == {**dict.fromkeys(range(41), 0), 60: 60, 61: 60}
+
+
+def test_components_equal_union_find(spark):
+    r = random.Random(3)
+    links = [(r.randrange(3000), r.randrange(3000)) for _ in range(1400)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long").repartition(12), Staging(spark, "test")).collect()
+    want = groups_of(range(3000), links)
+    ends = {i for a, b in links if a != b for i in (a, b)}
+    assert len(found) == len(ends)
+    assert dict(found) == {i: want[i] for i in ends}
 
 
 def test_near_duplicates_equal_all_pairs(docs, texts):
