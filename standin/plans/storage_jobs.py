@@ -6,10 +6,10 @@ checkpoint folder; each run writes under a new folder of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from standin.operators.compare import check_subset, diff_tables
+from standin.operators.compare import check_subset, compare_profiles, diff_tables
 from standin.sources.storage import fresh_dir
 from standin.sources.store import migrate_legacy_profile, publish_tables
 from standin.sources.tables import load_profile, read_table, write_table
@@ -63,6 +63,14 @@ def outpatient_profile_year_differences(spark: SparkSession, root: str) -> DataF
     return diff_tables(first, second)
 
 
+def yearly_profile_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What a reviewer should see before sign-off: each year's profile against the next of its family."""
+    tables = read_table(spark, root, "table_specs").select("family", F.col("table_name").alias("from_table")).distinct()
+    following = F.lead("from_table").over(Window.partitionBy("family").orderBy("from_table"))
+    pairs = tables.select("from_table", following.alias("to_table")).where("to_table is not null")
+    return compare_profiles(read_table(spark, root, "field_profiles"), pairs)
+
+
 def early_episodes_missing_later(spark: SparkSession, root: str) -> DataFrame:
     """Episodes submitted before 2021 that are absent from the episodes starting in 2020 or later."""
     df = read_table(spark, root, "inpatient_episodes")
@@ -98,6 +106,27 @@ SELECT *, false AS mismatch FROM (
 )
 """
 
+YEARLY_PROFILE_CHANGES_SQL = """
+WITH pairs AS (
+  SELECT * FROM (SELECT table_name AS from_table, LEAD(table_name) OVER (PARTITION BY family ORDER BY table_name) AS to_table FROM table_specs)
+  WHERE to_table IS NOT NULL
+), vals AS (
+  SELECT table_name, field_name, value_type,
+    CASE WHEN value_type IN ('CATEGORICAL', 'DEMOGRAPHIC_DATE') THEN to_json([value_string])
+         WHEN value_type = 'DEMOGRAPHIC_CATEGORICAL' THEN to_json({'v': value_string_array, 'w': weight_array})
+         ELSE to_json([value_numeric]) END AS val, SUM(weight) AS w
+  FROM field_profiles WHERE weight > 0 AND value_type NOT IN ('DATE', 'CONTINUOUS') GROUP BY ALL
+), shares AS (
+  SELECT * EXCLUDE (w), w / SUM(w) OVER (PARTITION BY table_name, field_name, value_type) AS share FROM vals
+), earlier AS (SELECT * FROM pairs JOIN shares ON table_name = from_table
+), later AS (SELECT * FROM pairs JOIN shares ON table_name = to_table)
+SELECT from_table, to_table, field_name, value_type,
+  COUNT(*) FILTER (e.share IS NULL) AS n_new, COUNT(*) FILTER (l.share IS NULL) AS n_gone,
+  CASE WHEN COUNT(e.share) > 0 AND COUNT(l.share) > 0 THEN SUM(ABS(COALESCE(e.share, 0) - COALESCE(l.share, 0))) / 2 END AS share_moved
+FROM earlier e FULL JOIN later l USING (from_table, to_table, field_name, value_type, val)
+GROUP BY ALL
+"""
+
 PUBLISHED_STORE_SQL = """
 SELECT 'field_profiles' AS table_name, true AS published, (SELECT COUNT(*) FROM field_profiles) AS target_rows
 UNION ALL SELECT 'legacy_profiles', false, NULL

@@ -10,6 +10,7 @@ SQL_CASES = [
     (J.outpatient_profile_year_differences, J.OUTPATIENT_PROFILE_YEAR_DIFFERENCES_SQL),
     (J.early_episodes_missing_later, J.EARLY_EPISODES_MISSING_LATER_SQL),
     (J.published_store, J.PUBLISHED_STORE_SQL),
+    (J.yearly_profile_changes, J.YEARLY_PROFILE_CHANGES_SQL),
 ]
 
 
@@ -62,3 +63,14 @@ def test_diff_tables_counts_repeats_on_request(spark):
     assert diff_tables(a, b).isEmpty()
     rows = diff_tables(a, b, count_repeats=True).collect()
     assert [(r["side"], r["k"]) for r in rows] == [("first_only", 1)]
+
+
+def test_compare_profiles_counts_nulls_merges_and_swaps(spark):
+    from standin.operators.compare import compare_profiles
+    from standin.schema import to_profile
+
+    rows = [("a", "f", "x", 10.0), ("a", "f", "x", 10.0), ("a", "f", None, 20.0), ("a", "f", "gone", 0.0), ("b", "f", "x", 30.0), ("b", "f", "y", 10.0), ("b", "g", "z", 5.0)]
+    profile = to_profile(spark.createDataFrame(rows, "table_name string, field_name string, value_string string, weight double"), value_type="CATEGORICAL")
+    pairs = spark.createDataFrame([("a", "b"), ("b", "a")], "from_table string, to_table string")
+    found = {(r.from_table, r.field_name): (r.n_new, r.n_gone, r.share_moved) for r in compare_profiles(profile, pairs).collect()}
+    assert found == {("a", "f"): (1, 1, 0.5), ("b", "f"): (1, 1, 0.5), ("a", "g"): (1, 0, None), ("b", "g"): (0, 1, None)}
