@@ -5,21 +5,28 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from standin.llm.components import connected_components
 from standin.llm.staging import Staging
+from standin.llm.textops import mix, whole_groups
 
-BLOCK = 2048
+#: Vectors compared at a time.
+BLOCK = 1024
+#: A cell with more vectors is dealt out in pairs of blocks of about this size.
+DEAL = 8192
+#: Rows per batch between tasks.
+STEP = 1 << 14
 
 
-def fit_forest(sample: np.ndarray, trees: int, depth: int, spill: float, seed: int = 7) -> tuple[np.ndarray, np.ndarray, float]:
+def fit_forest(sample: np.ndarray, trees: int, depth: int, spill: float, threshold: float, seed: int = 7) -> tuple[np.ndarray, np.ndarray, float]:
     """Directions (trees, depth, dims), a threshold per tree and node, and the width of the overlap.
 
     Every level of a tree splits along one random direction. A node splits at the
-    median of its own sample points, or of the whole sample where it has few.
+    median of its own sample points, or of the whole sample where it has few. A node
+    whose points lie so close together that a split would mostly part links stays whole.
     """
     rng = np.random.default_rng(seed)
     directions = rng.normal(size=(trees, depth, sample.shape[1]))
@@ -34,13 +41,15 @@ def fit_forest(sample: np.ndarray, trees: int, depth: int, spill: float, seed: i
             cut = np.flatnonzero(np.diff(node[order], prepend=-1, append=-1))
             for a, b in zip(cut[:-1], cut[1:]):
                 if b - a >= 16:
-                    thresholds[t, node[order[a]]] = at[order[(a + b) // 2]]
+                    # The squared length of the mean is the mean cosine of all pairs.
+                    tight = np.linalg.norm(sample[order[a:b]].mean(0)) >= threshold
+                    thresholds[t, node[order[a]]] = -np.inf if tight else at[order[(a + b) // 2]]
             node = 2 * node + (at >= thresholds[t, node])
     return directions, thresholds, spill * float(np.std(sample @ directions[0, 0]))
 
 
-def leaves(x: np.ndarray, forest: tuple[np.ndarray, np.ndarray, float]) -> list[np.ndarray]:
-    """Leaf codes of each row: one per tree, and more where a row lies close to a split."""
+def leaves(x: np.ndarray, forest: tuple[np.ndarray, np.ndarray, float]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and their leaf codes, in order: one per tree, and more where a row lies close to a split."""
     directions, thresholds, margin = forest
     trees, depth = directions.shape[:2]
     found_rows, found_codes = [], []
@@ -55,7 +64,7 @@ def leaves(x: np.ndarray, forest: tuple[np.ndarray, np.ndarray, float]) -> list[
         found_codes.append((t << depth) + node - (1 << depth))
     rows, codes = np.concatenate(found_rows), np.concatenate(found_codes)
     order = np.lexsort((codes, rows))
-    return np.split(codes[order], np.searchsorted(rows[order], np.arange(1, len(x))))
+    return rows[order], codes[order]
 
 
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -72,27 +81,75 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
-def _compare(code: int, group: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Links within a leaf that no leaf of lower code has found: their number per vector, and a spanning forest."""
-    group = group.sort_values("id")
-    x = np.stack(group["unit"].to_numpy()).astype(np.float64)
-    n, ids, size = len(x), group["id"].to_numpy(), group["copies"].to_numpy()
-    own = group["leaves"].to_list()
-    first, second, links = [], [], np.zeros(n, np.int64)
-    earlier = [frozenset(c[: np.searchsorted(c, code)].tolist()) for c in own]
-    for i in range(0, n, BLOCK):
-        for j in range(i, n, BLOCK):
-            a, b = np.nonzero(x[i : i + BLOCK] @ x[j : j + BLOCK].T >= threshold)
+def _units(column: pa.ListArray) -> np.ndarray:
+    """The vectors at length 1."""
+    x = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    x = x / np.abs(x).max(1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def deal(ids: np.ndarray, rows: np.ndarray, cells: np.ndarray, crowded: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Send each row to its cells, and in a crowded one to every pair of blocks that has its own block.
+
+    crowded: codes of those cells, sorted, and their numbers of vectors. Returns
+    positions in ``rows``, the row's block, and the lower and higher block of the pair.
+    """
+    codes, sizes = crowded
+    blocks = np.ones(len(rows), np.int64)
+    if len(codes):
+        at = np.minimum(np.searchsorted(codes, cells), len(codes) - 1)
+        blocks = np.where(codes[at] == cells, -(-sizes[at] // DEAL), 1)
+    block = (mix(ids[rows].view(np.uint64)) % blocks.astype(np.uint64)).astype(np.int64)
+    entry = np.repeat(np.arange(len(rows)), blocks)
+    other = np.arange(len(entry)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    return entry, block[entry], np.minimum(block[entry], other), np.maximum(block[entry], other)
+
+
+def _compare(cell: int, x: np.ndarray, copies: np.ndarray, cut: int, own: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that no leaf of lower code has found, counted per vector, and a root per vector that all links lead to.
+
+    With a cut, only vectors before it are compared with those behind it.
+    """
+    n = len(x)
+    links, root = np.zeros(n, np.int64), np.arange(n)
+    earlier = [frozenset(c[: np.searchsorted(c, cell)].tolist()) for c in own]
+    for i in range(0, cut or n, BLOCK):
+        to = min(i + BLOCK, cut or n)
+        for j in range(cut or i, n, BLOCK):
+            near = x[i:to] @ x[j : j + BLOCK].T >= threshold
+            if i == j:
+                near = np.triu(near, 1)
+            a, b = np.nonzero(near)
             a, b = a + i, b + j
-            a, b = a[a < b], b[a < b]
-            first.append(a)
-            second.append(b)
             new = np.fromiter((earlier[p].isdisjoint(earlier[q]) for p, q in zip(a.tolist(), b.tolist())), bool, len(a))
-            links += np.bincount(a[new], weights=size[b[new]], minlength=n).astype(np.int64)
-            links += np.bincount(b[new], weights=size[a[new]], minlength=n).astype(np.int64)
-    root = _roots(n, np.concatenate(first), np.concatenate(second))
-    keep = (links > 0) | (root != np.arange(n))
-    return pd.DataFrame({"id": ids[keep], "links": links[keep], "root": ids[root[keep]]})
+            links += np.bincount(a[new], weights=copies[b[new]], minlength=n).astype(np.int64)
+            links += np.bincount(b[new], weights=copies[a[new]], minlength=n).astype(np.int64)
+            apart = root[a] != root[b]
+            if apart.any():
+                known = np.flatnonzero(root != np.arange(n))
+                root = _roots(n, np.concatenate((known, a[apart])), np.concatenate((root[known], b[apart])))
+    return links, root
+
+
+def _search(threshold: float):
+    """Per cell, or pair of blocks of one: the number of links per vector, and a spanning forest."""
+
+    def run(batches):
+        for table, bounds in whole_groups(batches, ["cell", "low", "high"], STEP):
+            cells, low, high, block, ids, copies = (table[c].to_numpy() for c in ("cell", "low", "high", "block", "id", "copies"))
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                cut = int(np.searchsorted(block[a:b], high[a])) if low[a] < high[a] else 0
+                if b - a < 2 or low[a] < high[a] and cut in (0, b - a):
+                    continue
+                group = table.slice(a, b - a)
+                x = np.frombuffer(b"".join(group["unit"].to_pylist())).reshape(b - a, -1)
+                own = group["leaves"].combine_chunks()
+                own = np.split(own.flatten().to_numpy(), np.cumsum(own.value_lengths().to_numpy())[:-1])
+                links, root = _compare(int(cells[a]), x, copies[a:b], cut, own, threshold)
+                keep = (links > 0) | (root != np.arange(b - a))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[a:b][keep]), pa.array(links[keep]), pa.array(ids[a:b][root[keep]])], ["id", "links", "root"])
+
+    return run
 
 
 def embedding_duplicates(vectors: DataFrame, threshold: float = 0.9, trees: int = 12, leaf_size: int = 256, spill: float = 0.12, sample: int = 16_384) -> DataFrame:
@@ -100,8 +157,8 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.9, trees: int
 
     Splits are fitted on at most ``sample`` distinct vectors; every vector is then
     routed through every tree, into both sides where it lies close to a split, and
-    compared in double precision with those in its leaves. Equal vectors are
-    compared once. Returns ``vec_id``, ``n_links``, ``component_id`` (smallest
+    compared in double precision with those in its leaves. Crowded leaves are dealt
+    out over many tasks. Equal vectors are compared once. Returns ``vec_id``, ``n_links``, ``component_id`` (smallest
     ``vec_id`` reachable) and ``kept`` (true for that one). Vectors that are null,
     zero, hold null or non-finite values, or whose length isn't the most common one
     link with nothing.
@@ -125,21 +182,35 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.9, trees: int
         depth = max(0, math.ceil(math.log2(n / leaf_size)))
         points /= np.abs(points).max(1, keepdims=True)
         points /= np.linalg.norm(points, axis=1, keepdims=True)
-        forest = spark.sparkContext.broadcast(fit_forest(points, trees, max(depth, 1), spill))
-        depth = max(depth, 1)
+        forest = fit_forest(points, trees, max(depth, 1), spill, threshold)
 
-        def route(batches):
+        def count(batches):
             for batch in batches:
-                x = np.stack(batch["v"].to_numpy()).astype(np.float64)
-                x /= np.abs(x).max(1, keepdims=True)
-                x /= np.linalg.norm(x, axis=1, keepdims=True)
-                yield pd.DataFrame({"id": batch["id"], "copies": batch["copies"], "unit": list(x), "leaves": leaves(x, forest.value)})
+                cells, n = np.unique(leaves(_units(batch["v"]), held.value)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
 
-        def compare(key, group):
-            return _compare(int(key[0]), group, threshold)
-
-        routed = classes.mapInPandas(route, "id long, copies long, unit array<double>, leaves array<long>")
-        edges = routed.withColumn("leaf", F.explode("leaves")).groupBy("leaf").applyInPandas(compare, "id long, links long, root long")
+        def route(batches):
+            for batch in batches:
+                x, ids = _units(batch["v"]), batch["id"].to_numpy()
+                rows, cells = leaves(x, held.value)
+                own = pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(len(x) + 1)), pa.int32()), pa.array(cells))
+                units = pa.array([v.tobytes() for v in x], pa.binary())
+                entry, block, low, high = deal(ids, rows, cells, crowded.value)
+                for i in range(0, len(entry), STEP):
+                    e, part = entry[i : i + STEP], slice(i, i + STEP)
+                    at = pa.array(rows[e])
+                    yield pa.RecordBatch.from_arrays(
+                        [*map(pa.array, (cells[e], low[part], high[part], block[part])), *(c.take(at) for c in (batch["id"], batch["copies"], units, own))],
+                        ["cell", "low", "high", "block", "id", "copies", "unit", "leaves"],
+                    )
+
+        held = spark.sparkContext.broadcast(forest)
+        sizes = classes.select("v").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+        sizes = sizes.filter(F.col("n") > DEAL).orderBy("cell").toPandas()
+        crowded = spark.sparkContext.broadcast((sizes["cell"].to_numpy(np.int64), sizes["n"].to_numpy(np.int64)))
+        routed = classes.mapInArrow(route, "cell long, low long, high long, block long, id long, copies long, unit binary, leaves array<long>")
+        routed = routed.repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high", "block")
+        edges = routed.mapInArrow(_search(threshold), "id long, links long, root long")
     edges = staging.write(edges, "edges")
     links = edges.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(edges.select(F.col("id").alias("a"), F.col("root").alias("b")), staging)

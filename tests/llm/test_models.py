@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from standin.llm.embedding_dedup import embedding_duplicates
+from standin.llm.embedding_dedup import DEAL, deal, embedding_duplicates, fit_forest, leaves
 from standin.llm.toxicity import fit, swap_identity_terms, toxicity_scores, word_features
 from standin.llm.web_archives import captures, convert_arc, read_arc, read_warc
 from standin.sources.storage import fresh_dir
@@ -74,6 +74,20 @@ def test_embedding_links(spark):
     assert embedding_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_crowded_leaves_are_dealt_out():
+    """Every two vectors of a leaf meet in one task, and no task gets more than two blocks."""
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=32) + 0.1 * rng.normal(size=(30_000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    rows, cells = leaves(x, fit_forest(x[::5], trees=2, depth=7, spill=0.12, threshold=0.9))
+    codes, sizes = np.unique(cells, return_counts=True)
+    assert sizes.tolist() == [30_000] * 2
+    entry, block, low, high = deal(np.arange(len(x)), rows, cells, (codes, sizes))
+    tasks, members = np.unique(np.stack((cells[entry], low, high)), axis=1, return_counts=True)
+    assert members.max() < 2.2 * DEAL and tasks.shape[1] == 2 * 10
+    assert ((block == low) | (block == high)).all() and len(entry) == 2 * 4 * 30_000
+
+
 @pytest.mark.parametrize("version", [1, 2])
 def test_archives(spark, tmp_path, version):
     """Made-up captures, some of bytes that aren't text, through ARC and WARC and back."""
