@@ -21,6 +21,41 @@ DEAL = 8192
 STEP = 1 << 14
 
 
+def dense_regions(sample: np.ndarray, threshold: float, least: int) -> np.ndarray:
+    """Centres of the regions that hold at least ``least`` points of the sample each.
+
+    A region reaches as far from its centre as a link does. Two points at its edge,
+    in unrelated directions, have the squared threshold as their cosine.
+    """
+    near, left, centres = threshold**2, np.ones(len(sample), bool), []
+    low = sample.astype(np.float32)
+    counts = np.concatenate([np.count_nonzero(low[i : i + BLOCK] @ low.T >= near, axis=1) for i in range(0, len(low), BLOCK)])
+    for i in np.argsort(-counts, kind="stable"):
+        if counts[i] < least:
+            break
+        if left[i]:
+            own = left & (sample @ sample[i] >= near)
+            centre = sample[own].mean(0)
+            centre /= np.linalg.norm(centre)
+            own = left & (sample @ centre >= threshold)
+            if own.sum() >= least:
+                centres.append(centre)
+                left &= ~own
+    return np.array(centres).reshape(-1, sample.shape[1])
+
+
+def regions(x: np.ndarray, centres: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first region that holds each row, or their number; and rows and regions of all visits.
+
+    A row visits each earlier region that has room for a link with it: those within
+    twice the angle of a link from the centre. So every link of a row in a region is found there.
+    """
+    at = x @ centres.T
+    home = np.where((at >= threshold).any(1), (at >= threshold).argmax(1), len(centres)) if len(centres) else np.zeros(len(x), np.int64)
+    rows, visited = np.nonzero((at >= 2 * threshold * abs(threshold) - 1 - 1e-9) & (np.arange(len(centres)) < home[:, None]))
+    return home, rows, visited
+
+
 def fit_forest(sample: np.ndarray, trees: int, depth: int, spill: float, threshold: float, seed: int = 7) -> tuple[np.ndarray, np.ndarray, float]:
     """Directions (trees, depth, dims), a threshold per tree and node, and the width of the overlap.
 
@@ -81,6 +116,23 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
+def place(x: np.ndarray, model: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, their cells, and whether a row only visits: regions have codes below 0, leaves from 0.
+
+    Rows that no region holds go through the forest.
+    """
+    centres, forest, threshold = model
+    home, guests, visited = regions(x, centres, threshold)
+    inside, outside = np.flatnonzero(home < len(centres)), np.flatnonzero(home == len(centres))
+    rows, codes = leaves(x[outside], forest)
+    rows = np.concatenate((inside, guests, outside[rows]))
+    codes = np.concatenate((-1 - home[inside], -1 - visited, codes))
+    guest = np.zeros(len(rows), bool)
+    guest[len(inside) : len(inside) + len(guests)] = True
+    order = np.lexsort((codes, rows))
+    return rows[order], codes[order], guest[order]
+
+
 def _units(column: pa.ListArray) -> np.ndarray:
     """The vectors at length 1."""
     x = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
@@ -105,30 +157,40 @@ def deal(ids: np.ndarray, rows: np.ndarray, cells: np.ndarray, crowded: tuple[np
     return entry, block[entry], np.minimum(block[entry], other), np.maximum(block[entry], other)
 
 
-def _compare(cell: int, x: np.ndarray, copies: np.ndarray, cut: int, own: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def _compare(cell: int, x: np.ndarray, copies: np.ndarray, guest: np.ndarray, cut: int, own: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Links that no leaf of lower code has found, counted per vector, and a root per vector that all links lead to.
 
-    With a cut, only vectors before it are compared with those behind it.
+    With a cut, only vectors before it are compared with those behind it. Guests
+    aren't compared with each other. Links of a region are found nowhere else.
     """
     n = len(x)
-    links, root = np.zeros(n, np.int64), np.arange(n)
-    earlier = [frozenset(c[: np.searchsorted(c, cell)].tolist()) for c in own]
+    links, root = np.zeros(n), np.arange(n)
+    earlier = [frozenset(c[: np.searchsorted(c, cell)].tolist()) for c in own] if cell >= 0 else []
     for i in range(0, cut or n, BLOCK):
-        to = min(i + BLOCK, cut or n)
+        one = slice(i, min(i + BLOCK, cut or n))
         for j in range(cut or i, n, BLOCK):
-            near = x[i:to] @ x[j : j + BLOCK].T >= threshold
+            two = slice(j, min(j + BLOCK, n))
+            if guest[one].all() and guest[two].all():
+                continue
+            near = x[one] @ x[two].T >= threshold
             if i == j:
                 near = np.triu(near, 1)
-            a, b = np.nonzero(near)
-            a, b = a + i, b + j
-            new = np.fromiter((earlier[p].isdisjoint(earlier[q]) for p, q in zip(a.tolist(), b.tolist())), bool, len(a))
-            links += np.bincount(a[new], weights=copies[b[new]], minlength=n).astype(np.int64)
-            links += np.bincount(b[new], weights=copies[a[new]], minlength=n).astype(np.int64)
-            apart = root[a] != root[b]
-            if apart.any():
-                known = np.flatnonzero(root != np.arange(n))
-                root = _roots(n, np.concatenate((known, a[apart])), np.concatenate((root[known], b[apart])))
-    return links, root
+            if guest[one].any() and guest[two].any():
+                near &= ~(guest[one][:, None] & guest[two])
+            new = near
+            if earlier:
+                new = near.copy()
+                a, b = np.nonzero(near)
+                new[a, b] = np.fromiter((earlier[p].isdisjoint(earlier[q]) for p, q in zip((a + i).tolist(), (b + j).tolist())), bool, len(a))
+            new = new.astype(np.float64)
+            links[one] += new @ copies[two]
+            links[two] += copies[one] @ new
+            # One link per row and column between what is still apart, until all links are within a group.
+            while (near := near & (root[one][:, None] != root[two])).any():
+                a, b = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
+                a, b = np.concatenate((a, near[:, b].argmax(0))) + i, np.concatenate((near[a].argmax(1), b)) + j
+                root = _roots(n, np.concatenate((np.arange(n), a)), np.concatenate((root, b)))
+    return links.astype(np.int64), root
 
 
 def _search(threshold: float):
@@ -136,7 +198,7 @@ def _search(threshold: float):
 
     def run(batches):
         for table, bounds in whole_groups(batches, ["cell", "low", "high"], STEP):
-            cells, low, high, block, ids, copies = (table[c].to_numpy() for c in ("cell", "low", "high", "block", "id", "copies"))
+            cells, low, high, block, guest, ids, copies = (table[c].to_numpy() for c in ("cell", "low", "high", "block", "guest", "id", "copies"))
             for a, b in zip(bounds[:-1], bounds[1:]):
                 cut = int(np.searchsorted(block[a:b], high[a])) if low[a] < high[a] else 0
                 if b - a < 2 or low[a] < high[a] and cut in (0, b - a):
@@ -145,7 +207,7 @@ def _search(threshold: float):
                 x = np.frombuffer(b"".join(group["unit"].to_pylist())).reshape(b - a, -1)
                 own = group["leaves"].combine_chunks()
                 own = np.split(own.flatten().to_numpy(), np.cumsum(own.value_lengths().to_numpy())[:-1])
-                links, root = _compare(int(cells[a]), x, copies[a:b], cut, own, threshold)
+                links, root = _compare(int(cells[a]), x, copies[a:b].astype(np.float64), guest[a:b], cut, own, threshold)
                 keep = (links > 0) | (root != np.arange(b - a))
                 yield pa.RecordBatch.from_arrays([pa.array(ids[a:b][keep]), pa.array(links[keep]), pa.array(ids[a:b][root[keep]])], ["id", "links", "root"])
 
@@ -155,10 +217,12 @@ def _search(threshold: float):
 def embedding_duplicates(vectors: DataFrame, threshold: float = 0.9, trees: int = 12, leaf_size: int = 256, spill: float = 0.12, sample: int = 16_384) -> DataFrame:
     """Link vectors whose cosine is at least ``threshold`` and group them.
 
-    Splits are fitted on at most ``sample`` distinct vectors; every vector is then
-    routed through every tree, into both sides where it lies close to a split, and
-    compared in double precision with those in its leaves. Crowded leaves are dealt
-    out over many tasks. Equal vectors are compared once. Returns ``vec_id``, ``n_links``, ``component_id`` (smallest
+    Regions with many vectors are found on at most ``sample`` distinct vectors. Each
+    vector in one is compared with all that it can link with, so no link of a large
+    group is missed. The others are routed through every tree of a forest fitted on
+    the same sample, into both sides where they lie close to a split, and compared
+    with those in their leaves. Crowded regions and leaves are dealt out over many
+    tasks. Cosines are in double precision; equal vectors are compared once. Returns ``vec_id``, ``n_links``, ``component_id`` (smallest
     ``vec_id`` reachable) and ``kept`` (true for that one). Vectors that are null,
     zero, hold null or non-finite values, or whose length isn't the most common one
     link with nothing.
@@ -179,20 +243,22 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.9, trees: int
     if n:
         points = classes.orderBy(F.xxhash64("id")).limit(sample).select("v").toPandas()["v"]
         points = np.stack(points.to_numpy()).astype(np.float64)
-        depth = max(0, math.ceil(math.log2(n / leaf_size)))
         points /= np.abs(points).max(1, keepdims=True)
         points /= np.linalg.norm(points, axis=1, keepdims=True)
-        forest = fit_forest(points, trees, max(depth, 1), spill, threshold)
+        centres = dense_regions(points, threshold, max(32, math.ceil(leaf_size * len(points) / n)))
+        others = points[regions(points, centres, threshold)[0] == len(centres)]
+        depth = max(1, math.ceil(math.log2(max(1, n * len(others) / len(points)) / leaf_size)))
+        model = centres, fit_forest(others if len(others) else points, trees, depth, spill, threshold), threshold
 
         def count(batches):
             for batch in batches:
-                cells, n = np.unique(leaves(_units(batch["v"]), held.value)[1], return_counts=True)
+                cells, n = np.unique(place(_units(batch["v"]), held.value)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
 
         def route(batches):
             for batch in batches:
                 x, ids = _units(batch["v"]), batch["id"].to_numpy()
-                rows, cells = leaves(x, held.value)
+                rows, cells, guest = place(x, held.value)
                 own = pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(len(x) + 1)), pa.int32()), pa.array(cells))
                 units = pa.array([v.tobytes() for v in x], pa.binary())
                 entry, block, low, high = deal(ids, rows, cells, crowded.value)
@@ -200,16 +266,16 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.9, trees: int
                     e, part = entry[i : i + STEP], slice(i, i + STEP)
                     at = pa.array(rows[e])
                     yield pa.RecordBatch.from_arrays(
-                        [*map(pa.array, (cells[e], low[part], high[part], block[part])), *(c.take(at) for c in (batch["id"], batch["copies"], units, own))],
-                        ["cell", "low", "high", "block", "id", "copies", "unit", "leaves"],
+                        [*map(pa.array, (cells[e], low[part], high[part], block[part], guest[e])), *(c.take(at) for c in (batch["id"], batch["copies"], units, own))],
+                        ["cell", "low", "high", "block", "guest", "id", "copies", "unit", "leaves"],
                     )
 
-        held = spark.sparkContext.broadcast(forest)
+        held = spark.sparkContext.broadcast(model)
         sizes = classes.select("v").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
         sizes = sizes.filter(F.col("n") > DEAL).orderBy("cell").toPandas()
         crowded = spark.sparkContext.broadcast((sizes["cell"].to_numpy(np.int64), sizes["n"].to_numpy(np.int64)))
-        routed = classes.mapInArrow(route, "cell long, low long, high long, block long, id long, copies long, unit binary, leaves array<long>")
-        routed = routed.repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high", "block")
+        routed = classes.mapInArrow(route, "cell long, low long, high long, block long, guest boolean, id long, copies long, unit binary, leaves array<long>")
+        routed = routed.repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high", "block", "guest")
         edges = routed.mapInArrow(_search(threshold), "id long, links long, root long")
     edges = staging.write(edges, "edges")
     links = edges.groupBy("id").agg(F.sum("links").alias("links"))

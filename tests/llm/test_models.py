@@ -74,6 +74,19 @@ def test_embedding_links(spark):
     assert embedding_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_every_link_of_a_large_group_is_found(spark):
+    """A third of the vectors in one group, most pairs of it at cosines of 0.90 to 0.95."""
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(12_000, 64))
+    x[:4000] = x[0] + rng.normal(size=(4000, 64)) * rng.uniform(0.24, 0.34, (4000, 1))
+    got = embedding_duplicates(spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": list(x)})), leaf_size=64).toPandas().sort_values("vec_id")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    want = (x @ x.T >= 0.9).sum(1) - 1
+    assert 0.8 * 4000**2 < want.sum() < 4000**2
+    assert (got.n_links.to_numpy() == want).all()
+    assert (got.component_id[:4000][want[:4000] > 0] == got.component_id.min()).all()
+
+
 def test_crowded_leaves_are_dealt_out():
     """Every two vectors of a leaf meet in one task, and no task gets more than two blocks."""
     rng = np.random.default_rng(6)
