@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ BLOCK = 1024
 DEAL = 8192
 #: Rows per batch between tasks.
 STEP = 1 << 14
+#: Cells of a vector length have codes of so many bits: first its regions, from LEAVES on its leaves.
+LENGTH_BITS, LEAVES = 40, 1 << 20
 
 
 def dense_regions(sample: np.ndarray, threshold: float, least: int) -> np.ndarray:
@@ -117,7 +120,7 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def place(x: np.ndarray, model: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, their cells, and whether a row only visits: regions have codes below 0, leaves from 0.
+    """Rows, their cells, and whether a row only visits a region.
 
     Rows that no region holds go through the forest.
     """
@@ -126,13 +129,37 @@ def place(x: np.ndarray, model: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarr
     inside, outside = np.flatnonzero(home < len(centres)), np.flatnonzero(home == len(centres))
     rows, codes = leaves(x[outside], forest)
     rows = np.concatenate((inside, guests, outside[rows]))
-    codes = np.concatenate((-1 - home[inside], -1 - visited, codes))
+    codes = np.concatenate((home[inside], visited, LEAVES + codes))
     guest = np.zeros(len(rows), bool)
     guest[len(inside) : len(inside) + len(guests)] = True
     order = np.lexsort((codes, rows))
     return rows[order], codes[order], guest[order]
 
 
+def fit_model(points: np.ndarray, n: int, trees: int, leaf_size: int, spill: float, threshold: float) -> tuple:
+    """Regions and forest for ``n`` vectors, fitted on a sample of them."""
+    centres = dense_regions(points, threshold, max(32, math.ceil(leaf_size * len(points) / n)))
+    others = points[regions(points, centres, threshold)[0] == len(centres)]
+    depth = max(1, math.ceil(math.log2(max(1, n * len(others) / len(points)) / leaf_size)))
+    return centres, fit_forest(others if len(others) else points, trees, depth, spill, threshold), threshold
+
+
+def one_leaf(length: int, threshold: float) -> tuple:
+    """The model for a few vectors: all are compared with each other."""
+    return np.zeros((0, length)), (np.zeros((1, 1, length)), np.full((1, 2), -np.inf), 0.0), threshold
+
+
+def _placed(batch: pa.RecordBatch, models: dict[int, tuple[int, tuple]]):
+    """Per vector length of a batch: its rows, their unit vectors, and what ``place`` says of them."""
+    lengths = pc.list_value_length(batch["v"])
+    for length in lengths.unique().to_pylist():
+        own = batch.filter(pc.equal(lengths, length))
+        x = _units(own["v"])
+        number, model = models[length]
+        rows, cells, guest = place(x, model)
+        yield own, x, rows, (number << LENGTH_BITS) + cells, guest
+
+
 def _units(column: pa.ListArray) -> np.ndarray:
     """The vectors at length 1."""
     x = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
@@ -165,7 +192,7 @@ def _compare(cell: int, x: np.ndarray, copies: np.ndarray, guest: np.ndarray, cu
     """
     n = len(x)
     links, root = np.zeros(n), np.arange(n)
-    earlier = [frozenset(c[: np.searchsorted(c, cell)].tolist()) for c in own] if cell >= 0 else []
+    earlier = [frozenset(c[: np.searchsorted(c, cell)].tolist()) for c in own] if cell % (1 << LENGTH_BITS) >= LEAVES else []
     for i in range(0, cut or n, BLOCK):
         one = slice(i, min(i + BLOCK, cut or n))
         for j in range(cut or i, n, BLOCK):
@@ -224,8 +251,8 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.9, trees: int
     with those in their leaves. Crowded regions and leaves are dealt out over many
     tasks. Cosines are in double precision; equal vectors are compared once. Returns ``vec_id``, ``n_links``, ``component_id`` (smallest
     ``vec_id`` reachable) and ``kept`` (true for that one). Vectors that are null,
-    zero, hold null or non-finite values, or whose length isn't the most common one
-    link with nothing.
+    zero, or hold null or non-finite values link with nothing, and others only with
+    vectors of as many numbers.
     """
     spark = vectors.sparkSession
     staging = Staging(spark, "embedding-dedup")
@@ -233,44 +260,44 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.9, trees: int
     bad = F.exists(values, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))) | ~F.exists(values, lambda v: v != 0)
     rows = vectors.select("vec_id", F.when(~bad, values).alias("v"))
     rows = rows.withColumn("v", F.transform("v", lambda e: e + F.lit(0.0)))
-    lengths = rows.filter("v is not null").groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    usual = lengths["size"] if lengths else -1
-    rows = staging.write(rows.withColumn("v", F.when(F.size("v") == usual, F.col("v"))), "rows")
+    rows = staging.write(rows, "rows")
     classes = rows.filter("v is not null").groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     classes = staging.write(classes, "classes")
-    n = classes.count()
+    lengths = classes.groupBy(F.size("v").alias("length")).agg(F.count("*").alias("n")).orderBy("length")
+    counts = {r["length"]: r["n"] for r in lengths.collect()}
     edges = spark.createDataFrame([], "id long, links long, root long")
-    if n:
-        points = classes.orderBy(F.xxhash64("id")).limit(sample).select("v").toPandas()["v"]
-        points = np.stack(points.to_numpy()).astype(np.float64)
-        points /= np.abs(points).max(1, keepdims=True)
-        points /= np.linalg.norm(points, axis=1, keepdims=True)
-        centres = dense_regions(points, threshold, max(32, math.ceil(leaf_size * len(points) / n)))
-        others = points[regions(points, centres, threshold)[0] == len(centres)]
-        depth = max(1, math.ceil(math.log2(max(1, n * len(others) / len(points)) / leaf_size)))
-        model = centres, fit_forest(others if len(others) else points, trees, depth, spill, threshold), threshold
+    if counts:
+        models = {length: (i, one_leaf(length, threshold)) for i, length in enumerate(counts)}
+        many = [length for length, n in counts.items() if n > leaf_size]
+        if many:
+            share = max(64, sample // len(many))
+            drawn = classes.select("id", "v", F.size("v").alias("length")).join(F.broadcast(lengths.filter(F.col("n") > leaf_size)), "length")
+            points = drawn.filter(F.pmod(F.xxhash64("id"), F.col("n")) < share).orderBy("id").select("v").toArrow()["v"].combine_chunks()
+            drawn_lengths = pc.list_value_length(points)
+            for length in many:
+                own = _units(points.filter(pc.equal(drawn_lengths, length)))
+                models[length] = models[length][0], fit_model(own, counts[length], trees, leaf_size, spill, threshold)
 
         def count(batches):
             for batch in batches:
-                cells, n = np.unique(place(_units(batch["v"]), held.value)[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
+                for _, _, _, cells, _ in _placed(batch, held.value):
+                    cells, n = np.unique(cells, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
 
         def route(batches):
-            for batch in batches:
-                x, ids = _units(batch["v"]), batch["id"].to_numpy()
-                rows, cells, guest = place(x, held.value)
-                own = pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(len(x) + 1)), pa.int32()), pa.array(cells))
+            for own, x, rows, cells, guest in (placed for batch in batches for placed in _placed(batch, held.value)):
+                every = pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(len(x) + 1)), pa.int32()), pa.array(cells))
                 units = pa.array([v.tobytes() for v in x], pa.binary())
-                entry, block, low, high = deal(ids, rows, cells, crowded.value)
+                entry, block, low, high = deal(own["id"].to_numpy(), rows, cells, crowded.value)
                 for i in range(0, len(entry), STEP):
                     e, part = entry[i : i + STEP], slice(i, i + STEP)
                     at = pa.array(rows[e])
                     yield pa.RecordBatch.from_arrays(
-                        [*map(pa.array, (cells[e], low[part], high[part], block[part], guest[e])), *(c.take(at) for c in (batch["id"], batch["copies"], units, own))],
+                        [*map(pa.array, (cells[e], low[part], high[part], block[part], guest[e])), *(c.take(at) for c in (own["id"], own["copies"], units, every))],
                         ["cell", "low", "high", "block", "guest", "id", "copies", "unit", "leaves"],
                     )
 
-        held = spark.sparkContext.broadcast(model)
+        held = spark.sparkContext.broadcast(models)
         sizes = classes.select("v").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
         sizes = sizes.filter(F.col("n") > DEAL).orderBy("cell").toPandas()
         crowded = spark.sparkContext.broadcast((sizes["cell"].to_numpy(np.int64), sizes["n"].to_numpy(np.int64)))

@@ -74,6 +74,19 @@ def test_embedding_links(spark):
     assert embedding_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_vectors_link_within_their_length(spark):
+    """Copies and near copies of 2, 3 and 40 numbers; those of 3 are the most common."""
+    rng = np.random.default_rng(3)
+    x = [rng.normal(size=k).tolist() for k in [3] * 400 + [2] * 60 + [40] * 3]
+    x += [x[-1], [1.01 * v for v in x[-1]], [-v for v in x[-1]]]
+    got = embedding_duplicates(spark.createDataFrame(list(enumerate(x)), "vec_id long, embedding array<double>")).toPandas().sort_values("vec_id")
+    want = [sum(len(a) == len(b) and np.dot(a, b) >= 0.9 * np.linalg.norm(a) * np.linalg.norm(b) for b in x) - 1 for a in x]
+    links = got.n_links.to_numpy()
+    assert (links[400:] == want[400:]).all() and want[-4:] == [2, 2, 2, 0]
+    assert (links <= want).all() and links[:400].sum() > 0.97 * sum(want[:400])
+    assert got.component_id.to_list()[-4:] == [462, 462, 462, 465]
+
+
 def test_every_link_of_a_large_group_is_found(spark):
     """A third of the vectors in one group, most pairs of it at cosines of 0.90 to 0.95."""
     rng = np.random.default_rng(8)
