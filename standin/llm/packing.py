@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections import deque
 
@@ -16,7 +17,7 @@ COLUMNS = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id
 
 
 class Packer:
-    """Packs the documents of one batch.
+    """Packs the documents of one task.
 
     A document first fills whole windows of the longest size. What is left goes to
     the tier of the smallest window that holds it. Tiers are packed from the longest
@@ -27,6 +28,7 @@ class Packer:
     def __init__(self, longest: int, step_tokens: int):
         self.longest, self.step_tokens = longest, step_tokens
         self.tiers: list[deque] = [deque() for _ in range(longest.bit_length())]
+        self.waiting: list[tuple[int, int, int]] = []
         self.sequences = self.packed = 0
 
     def _put(self, piece: tuple[int, int, int]) -> None:
@@ -51,8 +53,8 @@ class Packer:
             self._put((doc, start, tokens - start))
         return out
 
-    def pack(self) -> list[tuple[int, ...]]:
-        """Close every sequence, the last ones at powers of two."""
+    def pack(self, last: bool) -> list[tuple[int, ...]]:
+        """Close every sequence that can be filled. At the last call the rest is closed at powers of two; before, it waits."""
         out = []
         for level in range(len(self.tiers) - 1, -1, -1):
             while self.tiers[level]:
@@ -68,13 +70,22 @@ class Packer:
                     if length > gap:
                         self._put((doc, start + gap, length - gap))
                     gap -= pieces[-1][2]
-                if gap:
+                if gap and not last:
+                    self.waiting = pieces
+                elif gap:
                     # Nothing is left: cut what there is into windows of powers of two.
                     out += self._split(pieces)
                 else:
                     out += self._sequence(pieces)
         return out
 
+    def carry(self) -> np.ndarray:
+        """Hand the waiting pieces on to the next call of ``pack``, with their documents numbered anew from 0; returns them with the old numbers."""
+        waiting, self.waiting = self.waiting, []
+        for i, (_, start, length) in enumerate(waiting):
+            self._put((i, start, length))
+        return np.array(waiting, np.int64).reshape(-1, 3)
+
     def _split(self, pieces: list[tuple[int, int, int]]) -> list[tuple[int, ...]]:
         out, rest = [], deque(pieces)
         while rest:
@@ -94,9 +105,9 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int = 1, longe
     """Encode every whole text, end it with ``end_id``, and pack the tokens into windows.
 
     Every window is filled to a power of two of at most ``longest`` tokens, so none
-    needs padding. Each task packs its own documents, batch by batch, and numbers its
+    needs padding. Each task packs its own documents, block by block, and numbers its
     windows apart from those of other tasks; a task that is run again gives the same
-    rows. Returns one row per piece: ``doc_id``, ``start`` (tokens of its document before it), ``length``,
+    rows. What doesn't fill a window waits for the task's next block. Returns one row per piece: ``doc_id``, ``start`` (tokens of its document before it), ``length``,
     ``ids_crc32`` (of the ids as little-endian 32-bit numbers), ``doc_tokens``,
     ``sequence_id``, ``offset`` in the window, ``tier`` (the window's size) and
     ``step`` (windows of one step hold the same number of tokens, give or take one window). A null
@@ -109,22 +120,36 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int = 1, longe
         bpe = encoder(vocabulary_path)
         task = TaskContext.get().partitionId() << 36
         packer = Packer(longest, step_tokens)
-        for batch in batches:
-            for row, ids, bounds, _ in bpe.encode_column(batch["text"]):
+        blocks = ((batch["doc_id"], *block) for batch in batches for block in bpe.encode_column(batch["text"]))
+        # Token ids at hand, and per document its id, its number of tokens and where its first token is or would be.
+        ids, names, sizes, first = np.zeros(0, "<u4"), None, np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for block in itertools.chain(blocks, [None]):
+            pieces = []
+            if block is not None:
+                column, row, new, bounds, _ = block
                 n = len(bounds) - 1
-                ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
+                new = np.insert(new, bounds[1:], end_id).astype("<u4")
                 bounds = bounds + np.arange(n + 1)
-                pieces = []
-                for i, size in enumerate(np.diff(bounds).tolist()):
+                for i, size in enumerate(np.diff(bounds).tolist(), len(sizes)):
                     pieces += packer.add(i, size)
-                pieces += packer.pack()
+                own = column.slice(row, n)
+                names = own if names is None else pa.concat_arrays([names, own])
+                sizes, first = np.concatenate((sizes, np.diff(bounds))), np.concatenate((first, len(ids) + bounds[:-1]))
+                ids = np.concatenate((ids, new))
+            pieces += packer.pack(last=block is None)
+            if pieces:
                 doc, start, length, sequence, offset, tier, step = np.array(pieces, np.int64).T
-                raw, at = memoryview(ids.tobytes()), (bounds[doc] + start) * 4
+                raw, at = memoryview(ids.tobytes()), (first[doc] + start) * 4
                 crc = [zlib.crc32(raw[a:b]) for a, b in zip(at.tolist(), (at + length * 4).tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(row + doc)), *map(pa.array, (start, length, np.array(crc, np.int64), np.diff(bounds)[doc], task + sequence, offset, tier, task + step))],
+                    [names.take(pa.array(doc)), *map(pa.array, (start, length, np.array(crc, np.int64), sizes[doc], task + sequence, offset, tier, task + step))],
                     ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step"],
                 )
+            if block is not None:
+                doc, start, length = packer.carry().T
+                at = first[doc] + start
+                ids = np.concatenate([ids[:0], *(ids[a:b] for a, b in zip(at.tolist(), (at + length).tolist()))])
+                names, sizes, first = names.take(pa.array(doc)), sizes[doc], np.cumsum(length) - length - start
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(pack, f"doc_id {kind}, {COLUMNS}")

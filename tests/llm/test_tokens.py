@@ -87,3 +87,12 @@ def test_packing_covers_every_token_once(docs, texts):
             at += length
         assert at == whole
     assert all(w[0][2] & (w[0][2] - 1) == 0 and w[0][2] <= 512 for w in windows.values())
+
+
+def test_packing_splits_the_rest_once_per_task(spark):
+    """Several blocks of text in one task leave one window of each small size at most."""
+    docs = spark.createDataFrame([(i, "a" + " a" * 1498) for i in range(1500)], "doc_id long, text string").coalesce(1)
+    tiers = [r.tier for r in pack_documents(docs, vocabulary("byte_bpe_50k.json")).select("sequence_id", "tier").distinct().collect()]
+    assert sum(tiers) == 1500 * 1500
+    small = [t for t in tiers if t < 2048]
+    assert len(small) == len(set(small))
