@@ -52,11 +52,12 @@ def generated_episode_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generated_inpatient_table(spark: SparkSession, root: str) -> DataFrame:
-    """One generated inpatient table of 2,000 patients, in its family's published schema."""
+    """One generated inpatient table of as many patients as the real one has, in its family's published schema."""
+    patients = read_table(spark, root, "inpatient_episodes").agg(F.countDistinct("patient_id")).first()[0]
     profile = read_table(spark, root, "field_profiles").where(F.col("table_name") == "apc_2122")
     spec = next(s for s in P.specs_from_table(read_table(spark, root, "table_specs")) if s.table_name == "apc_2122")
     patterns = P.family_patterns(read_table(spark, root, "id_patterns"), spec.family)
-    return P.generate_table(spark, profile, spec, patterns, ENTITIES_PER_TABLE, SEED)
+    return P.generate_table(spark, profile, spec, patterns, patients, SEED)
 
 
 def inpatient_derived_columns(spark: SparkSession, root: str) -> DataFrame:

@@ -131,3 +131,9 @@ def test_release_is_refused_on_findings_logged_once_and_clears_empty_tables(spar
         assert release_profile(spark, emptied, *target, findings.limit(0)).count() == 0
     assert spark.read.parquet(f"{work}/log").count() == before + 1
     assert read_profile_store(spark, f"{work}/released").count() == emptied.count()
+
+
+def test_generated_table_has_as_many_patients_as_the_real_one(spark, root):
+    count = F.countDistinct("patient_id")
+    real = spark.read.parquet(f"{root}/inpatient_episodes.parquet").agg(count).first()[0]
+    assert J.generated_inpatient_table(spark, root).agg(count).first()[0] == real != 2000
