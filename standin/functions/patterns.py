@@ -187,12 +187,40 @@ class _Builder:
         raise UnsupportedPattern(f"regular-expression element {op}")
 
 
-def fill_pattern(pattern: str, keys: Sequence[Column | str], seed: int, stream: str) -> Column:
-    """A random string that fully matches ``pattern``, drawn per row key."""
+def _parse(pattern: str):
     try:
         parsed = _parser.parse(pattern)
     except re.error as exc:
         raise UnsupportedPattern(str(exc)) from exc
-    if parsed.state.flags & ~(re.UNICODE | getattr(re, "U", 0)):
+    if parsed.state.flags & ~re.UNICODE:
         raise UnsupportedPattern("global flags")
-    return _Builder(seed, stream, list(keys)).sequence(list(parsed), [])
+    return list(parsed)
+
+
+def fixed_classes(pattern: str) -> list[str]:
+    """For each place of the texts that match ``pattern``, the characters allowed there.
+
+    Takes literals, classes, groups and repeats of a fixed number; anything else raises.
+    """
+
+    def places(items) -> list[str]:
+        out: list[str] = []
+        for op, av in items:
+            if op == _C.LITERAL:
+                out.append(chr(av))
+            elif op == _C.IN:
+                out.append(_Builder(0, "", []).charset(av))
+            elif op == _C.SUBPATTERN and not (av[1] or av[2]):
+                out += places(av[3])
+            elif op in (_C.MAX_REPEAT, _C.MIN_REPEAT) and av[0] == av[1]:
+                out += places(av[2]) * av[0]
+            else:
+                raise UnsupportedPattern(f"{op} in a pattern of fixed places")
+        return out
+
+    return places(_parse(pattern))
+
+
+def fill_pattern(pattern: str, keys: Sequence[Column | str], seed: int, stream: str) -> Column:
+    """A random string that fully matches ``pattern``, drawn per row key."""
+    return _Builder(seed, stream, list(keys)).sequence(_parse(pattern), [])

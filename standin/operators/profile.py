@@ -203,18 +203,21 @@ def profile_continuous(
 
 
 def profile_relationship(
-    df: DataFrame, child_key: str, parent_key: str, table_name: str, min_parents: int | None = None
+    df: DataFrame, child_key: str | Sequence[str], parent_key: str, table_name: str, min_parents: int | None = None
 ) -> DataFrame:
     """How many parents have each number of distinct children, with no key value output.
 
+    A child may be named by several columns; the last one names the field, and a child with a NULL in any doesn't count.
+
     NULL parent keys are dropped; a parent whose child keys are all NULL counts
     0. Counts are exact (``count_distinct``, which Spark plans as a partial
     aggregation on (parent, child) before grouping by parent, so a hot parent
     is spread over the child keys first). Weights are neither suppressed nor
     rounded unless ``min_parents`` is given.
     """
+    child = [child_key] if isinstance(child_key, str) else list(child_key)
     per_parent = df.where(F.col(parent_key).isNotNull()).groupBy(parent_key).agg(
-        F.count_distinct(F.col(child_key)).alias("_children")
+        F.count_distinct(*[F.col(c) for c in child]).alias("_children")
     )
     per_count = per_parent.groupBy("_children").agg(F.count(F.lit(1)).alias("_parents"))
     if min_parents is not None:
@@ -223,7 +226,7 @@ def profile_relationship(
         F.col("_children").cast("double").alias("value_numeric"), F.col("_parents").cast("double").alias("weight")
     )
     return to_profile(
-        out, table_name=table_name, field_name=child_key, value_type=RELATIONSHIP, value_string=parent_key
+        out, table_name=table_name, field_name=child[-1], value_type=RELATIONSHIP, value_string=parent_key
     )
 
 
@@ -336,15 +339,24 @@ def custom_summary(kind: str, stages: Sequence[Stage]) -> Callable[[DataFrame, s
     return run
 
 
-def long_numeric(df: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """(field_name, value_numeric) rows for ``fields``, the input a numeric custom summary reads."""
+def long_values(df: DataFrame, fields: Sequence[str], kind: str = DISCRETE) -> DataFrame:
+    """(field_name, value) rows for ``fields``, read into the value slot of ``kind``: the input of a custom summary."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    structs = F.array(
-        *[F.struct(F.lit(f).alias("field_name"), read_as(f, types[f], DISCRETE).alias("value_numeric")) for f in fields]
-    )
+    structs = F.array(*[F.struct(F.lit(f).alias("field_name"), read_as(f, types[f], kind).alias(_slot(kind))) for f in fields])
     return df.select(F.inline(structs))
 
 
+def month_summary(minimum: int = 5, rounding: int = 5) -> Callable[[DataFrame, str], DataFrame]:
+    """A ready-made custom summary, kind MONTH: safe counts per calendar month, named by its first day; NULL is a month."""
+
+    def run(long_df: DataFrame, table_name: str) -> DataFrame:
+        months = long_df.withColumn("value_date", F.trunc("value_date", "month"))
+        return to_profile(safe_counts(months, ["field_name", "value_date"], minimum, rounding), table_name=table_name, value_type="MONTH")
+
+    run.reads = DATE
+    return run
+
+
 def range_summary(min_count: int = 5) -> Callable[[DataFrame, str], DataFrame]:
     """A ready-made custom summary, kind RANGE: [minimum, maximum] and count of non-NULL values per field."""
     return custom_summary(
@@ -390,7 +402,8 @@ def profile_fields(
     Plain kinds share one scan and one aggregation; continuous fields share
     one sketch aggregation; per-entity kinds share one count per (entity,
     field, value). ``custom`` maps a kind to a summary built with
-    ``custom_summary``, fed a long frame of that kind's columns.
+    ``custom_summary``, fed a long frame of that kind's columns; its attribute ``reads`` may name the
+    kind whose slot holds them (numbers, if it has none).
     """
     custom = dict(custom or {})
     kinds = {f: k for f, k in kinds.items() if f != entity_key and k != ID}
@@ -410,7 +423,7 @@ def profile_fields(
             parts.append(profile_entity_mode(df, entity_key, by_kind[DEMOGRAPHIC_DATE], table_name, minimum, rounding))
     for kind, summary in custom.items():
         if by_kind.get(kind):
-            parts.append(summary(long_numeric(df, by_kind[kind]), table_name))
+            parts.append(summary(long_values(df, by_kind[kind], getattr(summary, "reads", DISCRETE)), table_name))
     known = {CATEGORICAL, DISCRETE, DATE, CONTINUOUS, DEMOGRAPHIC_CATEGORICAL, DEMOGRAPHIC_DATE, *custom}
     unknown = sorted(set(by_kind) - known)
     if unknown:

@@ -74,7 +74,7 @@ def episode_range_summary(spark: SparkSession, root: str) -> DataFrame:
     """A user-defined RANGE summary of duration and episode order."""
     df = read_table(spark, root, "inpatient_episodes")
     summary = P.range_summary(min_count=5)
-    return summary(P.long_numeric(df, ["epidur", "epiorder"]), "inpatient_episodes")
+    return summary(P.long_values(df, ["epidur", "epiorder"]), "inpatient_episodes")
 
 
 def emergency_field_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from standin.operators import infer as I
 from standin.operators import review as V
-from standin.plans.presets import KEY_FIELDS, POSTCODE_EXEMPT_FIELDS
+from standin.operators.explain import unexplained_values
+from standin.plans.pipelines import family_patterns
+from standin.plans.presets import KEY_FIELDS, POSTCODE_EXEMPT_FIELDS, table_spec
 from standin.sources.tables import read_table
 
 
@@ -89,6 +91,23 @@ def emergency_inferred_kinds(spark: SparkSession, root: str) -> DataFrame:
     return I.infer_kinds(read_table(spark, root, "emergency_attendances"), threshold=100, sample_fraction=1.0)
 
 
+#: Episode tables that are held against the profile of one year, as tables generated from it would be.
+AUDITED_TABLES = {"inpatient_episodes": "apc_2122", "outpatient_appointments": "op_2122", "emergency_attendances": "ae_2122"}
+
+
+def generated_value_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per column of the episode tables, the values that one year's profile could not have produced."""
+    specs, id_patterns = read_table(spark, root, "table_specs"), read_table(spark, root, "id_patterns")
+    found = None
+    for name, profiled in AUDITED_TABLES.items():
+        spec = table_spec(specs, profiled)
+        patterns = {field: pattern for field, pattern, _ in family_patterns(id_patterns, spec.family)}
+        profile = _profile(spark, root).where(F.col("table_name") == profiled)
+        own = unexplained_values(read_table(spark, root, name), profile, name, patterns, spec.excluded_fields, ("startage",))
+        found = own if found is None else found.unionByName(own)
+    return found
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 PROFILE_COUNT_AUDIT_SQL = """
@@ -205,3 +224,40 @@ UNION ALL SELECT c.table_name, c.field_name, c.value_type, 'inner_whitespace', c
 FROM ({PROFILE_RARE_LONG_VALUES_SQL}) c
 WHERE regexp_replace(c.value, '^{_WS}+|{_WS}+$', '', 'g') <> regexp_replace(c.value, '{_WS}', '', 'g')
 """
+
+_CELLS = """
+  SELECT '{name}' AS table_name, '{profile}' AS profile, '{family}' AS family, name AS field_name, value
+  FROM (SELECT COLUMNS(*)::VARCHAR FROM {name}) UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(*)))
+"""
+
+GENERATED_VALUE_AUDIT_SQL = f"""
+WITH cells AS (
+{"UNION ALL".join(_CELLS.format(name=n, profile=p, family=p.split("_")[0]) for n, p in AUDITED_TABLES.items())}
+), live AS (
+  SELECT p.* FROM field_profiles p JOIN table_specs s USING (table_name)
+  WHERE NOT list_contains(s.excluded_fields, field_name) AND (weight > 0 OR value_type = 'CONTINUOUS' AND len(value_numeric_array) > 0)
+), dates AS (SELECT DISTINCT table_name, field_name FROM live WHERE value_type = 'DATE'
+), known AS (
+  SELECT table_name, field_name, value_string AS value FROM live WHERE value_type IN ('CATEGORICAL', 'DEMOGRAPHIC_DATE')
+  UNION SELECT table_name, field_name, UNNEST(value_string_array) FROM live WHERE value_type = 'DEMOGRAPHIC_CATEGORICAL'
+  UNION SELECT table_name, field_name, CASE WHEN value_numeric = floor(value_numeric) THEN value_numeric::BIGINT::VARCHAR ELSE value_numeric::VARCHAR END
+        FROM live WHERE value_type = 'DISCRETE'
+  UNION SELECT d.table_name, d.field_name, value_date::VARCHAR FROM live l JOIN dates d USING (table_name) WHERE value_type = 'DATE'
+), ranges AS (
+  SELECT table_name, field_name, MIN(value_numeric_array[1]) AS low, MAX(value_numeric_array[-1]) AS high FROM live WHERE value_type = 'CONTINUOUS' GROUP BY ALL
+), usable AS (SELECT DISTINCT table_name, field_name FROM live WHERE value_type <> 'RELATIONSHIP'
+), counted AS (SELECT *, COUNT(*) AS n FROM cells GROUP BY ALL)
+SELECT c.table_name, c.field_name, SUM(n)::BIGINT AS n_rows,
+  SUM(CASE WHEN i.pattern IS NOT NULL THEN CASE WHEN regexp_full_match(c.value, i.pattern) THEN 0 ELSE n END
+           WHEN u.field_name IS NULL THEN CASE WHEN c.value IS NULL THEN 0 ELSE n END
+           WHEN k.field_name IS NOT NULL THEN 0
+           WHEN TRY_CAST(c.value AS DOUBLE) BETWEEN CASE WHEN c.field_name = 'epidur' THEN LEAST(low, trunc(low)) ELSE low END AND high THEN 0
+           ELSE n END)::BIGINT AS n_unexplained
+FROM counted c
+LEFT JOIN (SELECT DISTINCT family, field_name, pattern FROM id_patterns) i ON i.family = c.family AND i.field_name = c.field_name
+LEFT JOIN usable u ON u.table_name = c.profile AND u.field_name = c.field_name
+LEFT JOIN known k ON k.table_name = c.profile AND k.field_name = c.field_name AND k.value IS NOT DISTINCT FROM c.value
+LEFT JOIN ranges r ON r.table_name = c.profile AND r.field_name = c.field_name
+WHERE c.field_name <> 'startage'
+GROUP BY ALL
+"""

@@ -21,8 +21,8 @@ from standin.operators.compare import schemas_match
 from standin.operators.reshape import conform_schema
 from standin.operators.review import assert_no_findings
 from standin.schema import PROFILE_COLUMNS, PROFILE_SCHEMA
-from standin.sources.storage import delete_path, list_children, path_exists
-from standin.sources.tables import read_profile_store
+from standin.sources.storage import delete_path, path_exists
+from standin.sources.tables import list_tables, read_profile_store, read_table, table_path, write_table
 
 RELEASE_LOG_SCHEMA = T.StructType(
     [
@@ -128,12 +128,11 @@ def publish_tables(
 ) -> DataFrame:
     """Copy every table of ``source_root`` whose name fully matches ``pattern`` (or is included) to ``target_root``.
 
-    Excluded names are never copied. Each copy overwrites the target table.
+    Either may be a folder of Parquet tables or a database of the catalog. Excluded names are never copied. Each copy overwrites the target table.
     Returns one status row per source table with the target's row count
     after the run (NULL if not published). A failed write raises.
     """
-    names = [n[: -len(".parquet")] if n.endswith(".parquet") else n for n in list_children(spark, source_root)]
-    names = [n for n in names if not n.startswith(("_", "."))]
+    names = list_tables(spark, source_root)
     rx = re.compile(pattern)
     status = []
     for name in names:
@@ -141,10 +140,8 @@ def publish_tables(
         if not chosen:
             status.append((name, False, None))
             continue
-        src = spark.read.parquet(f"{source_root}/{name}.parquet")
-        target = f"{target_root}/{name}.parquet"
-        src.write.mode("overwrite").parquet(target)
-        status.append((name, True, spark.read.parquet(target).count()))
+        copy = write_table(read_table(spark, source_root, name), table_path(target_root, name))
+        status.append((name, True, copy.count()))
     return spark.createDataFrame(status, "table_name string, published boolean, target_rows bigint")
 
 

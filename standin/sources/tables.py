@@ -1,4 +1,9 @@
-"""Scans and sinks: tagged reads, table writes, positional inserts, profile slices."""
+"""Scans and sinks: tagged reads, table writes, positional inserts, profile slices.
+
+Tables lie in a folder of Parquet tables or in a database of the session's catalog.
+Locations with a slash are paths (write ``./tables`` for a folder beside the program);
+all others are names in the catalog.
+"""
 
 from __future__ import annotations
 
@@ -10,17 +15,39 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from standin.schema import PROFILE_COLUMNS, PROFILE_SCHEMA
-from standin.sources.storage import path_exists
+from standin.sources.storage import list_children, path_exists
+
+
+def is_path(location: str) -> bool:
+    """Whether a location is a path rather than a name in the catalog."""
+    return "/" in location
 
 
 def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` in a folder of Parquet tables."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+    """Location of table ``name`` in a folder of Parquet tables or in a database."""
+    return f"{root.rstrip('/')}/{name}.parquet" if is_path(root) else f"{root}.{name}"
+
+
+def table_exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a table at a path or under a name."""
+    return path_exists(spark, location) if is_path(location) else spark.catalog.tableExists(location)
+
+
+def open_table(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
+    """The table at a path or under a name, with its stored schema."""
+    return spark.read.format(fmt).load(location) if is_path(location) else spark.table(location)
+
+
+def list_tables(spark: SparkSession, root: str) -> list[str]:
+    """Names of the tables in a folder of Parquet tables or in a database, sorted."""
+    if not is_path(root):
+        return sorted(t.name for t in spark.catalog.listTables(root) if not t.isTemporary)
+    return sorted(n.removesuffix(".parquet") for n in list_children(spark, root) if not n.startswith(("_", ".")))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder of Parquet tables with its stored schema."""
-    return spark.read.parquet(table_path(root, name))
+    """Read table ``name`` from a folder of Parquet tables or from a database, with its stored schema."""
+    return open_table(spark, table_path(root, name))
 
 
 def scan_tagged(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -39,7 +66,7 @@ def write_table(
     fmt: str = "parquet",
     **options: str,
 ) -> DataFrame:
-    """Write ``df`` to ``path`` and return the location read back with ``df``'s schema.
+    """Write ``df`` to a path, or under a name in the catalog, and return it read back with ``df``'s schema.
 
     Reading back with the written schema keeps partition columns typed as they
     were (a NULL partition value comes back as NULL, not as a placeholder) and
@@ -50,8 +77,11 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     for k, v in options.items():
         writer = writer.option(k, v)
-    writer.save(path)
     spark = df.sparkSession
+    if not is_path(path):
+        writer.saveAsTable(path)
+        return spark.table(path).select(*df.columns)
+    writer.save(path)
     back = spark.read.format(fmt).schema(df.schema).load(path)
     return back.select(*df.columns)
 
@@ -67,10 +97,13 @@ def insert_rows(spark: SparkSession, df: DataFrame, path: str, overwrite: bool =
     Columns are picked from ``df`` by the target's names and cast to the
     target's types. Returns False, writing nothing, when the target is missing.
     """
-    if not path_exists(spark, path):
+    if not table_exists(spark, path):
         return False
-    target = spark.read.format(fmt).load(path).schema
+    target = open_table(spark, path, fmt).schema
     aligned = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+    if not is_path(path):
+        aligned.write.insertInto(path, overwrite=overwrite)
+        return True
     aligned.write.mode("overwrite" if overwrite else "append").format(fmt).save(path)
     return True
 
