@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from standin.llm.staging import Staging
 from standin.llm.textops import PLACE, SPACE, mix, prefix_hash, span_hash, text_blocks
@@ -36,6 +40,20 @@ def _windows(batches):
             )
 
 
+@F.pandas_udf(StringType())
+def _without_lines(texts: pd.Series, lines: pd.Series) -> pd.Series:
+    """Texts without the lines of these numbers; null where there are none to cut."""
+    out = []
+    for text, numbers in zip(texts, lines):
+        if text is not None:
+            every = text.split("\n")
+            kept = np.ones(len(every), bool)
+            kept[numbers] = False
+            text = "\n".join(itertools.compress(every, kept))
+        out.append(text)
+    return pd.Series(out, dtype=object)
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Cut every run of three lines that also stands earlier, in order of ``doc_id`` and line.
 
@@ -54,11 +72,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     later = runs.join(first, "run").filter(F.struct("doc_id", "line") != F.col("first"))
     covered = later.select(F.col("doc_id").alias("_id"), F.explode(F.sequence("line", F.col("line") + WINDOW - 1)).alias("_line"))
     covered = covered.groupBy("_id").agg(F.collect_set("_line").alias("_lines"))
-    lines = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_lines", i.cast("long")))
-    joined = docs.drop("n_lines_removed").join(covered, F.col("doc_id") == F.col("_id"), "left")
-    return (
-        joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")))
-        .withColumn("n_lines_removed", F.coalesce(F.size("_lines"), F.lit(0)).cast("long"))
-        .withColumn("n_lines_removed", F.greatest("n_lines_removed", F.lit(0).cast("long")))
-        .drop("_id", "_lines")
-    )
+    # The row travels as one value, so no name of its columns can clash.
+    own = docs.drop("n_lines_removed").select(F.struct("*").alias("_row"))
+    joined = own.join(covered, F.col("_row.doc_id") == F.col("_id"), "left")
+    cut = F.col("_lines").isNotNull()
+    joined = joined.withColumn("_cut", _without_lines(F.when(cut, F.col("_row.text")), F.col("_lines")))
+    text = F.when(cut, F.col("_cut")).otherwise(F.col("_row.text"))
+    columns = [text.alias(c) if c == "text" else F.col(f"_row.`{c}`").alias(c) for c in docs.columns if c != "n_lines_removed"]
+    return joined.select(*columns, F.when(cut, F.size("_lines")).otherwise(0).cast("long").alias("n_lines_removed"))

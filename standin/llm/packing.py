@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import itertools
+import json
+import re
 import zlib
 from collections import deque
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from standin.llm.byte_bpe import encoder
+from standin.llm.byte_bpe import ByteBPE, encoder
 
 COLUMNS = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, tier long, step long"
 
@@ -101,6 +105,33 @@ class Packer:
         return out
 
 
+def special_tokens(vocabulary_path: str) -> dict[str, int]:
+    """Strings that a ``.json`` vocabulary always takes as one token, and their ids."""
+    if not vocabulary_path.endswith(".json"):
+        return {}
+    with open(vocabulary_path, "rb") as f:
+        return {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+
+
+def encoded(bpe: ByteBPE, texts: pa.Array, special: dict[str, int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (first row, ids, bounds of the texts' ids) for runs of whole texts. A special string is one token, and what surrounds it is encoded by itself."""
+    marks = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+    holds = pc.match_substring_regex(texts, marks.pattern).fill_null(False).to_numpy(zero_copy_only=False) if special else np.zeros(len(texts), bool)
+    first = 0
+    for row in [*np.flatnonzero(holds).tolist(), len(texts)]:
+        for at, ids, bounds, _ in bpe.encode_column(texts.slice(first, row - first)):
+            yield first + at, ids, bounds
+        if row < len(texts):
+            pieces = marks.split(texts[row].as_py())
+            found = []
+            for at, ids, bounds, _ in bpe.encode_column(pa.array(pieces[::2])):
+                own = [special[m] for m in pieces[1::2][at : at + len(bounds) - 1]]
+                found.append(np.insert(ids, bounds[1 : len(own) + 1], own))
+            ids = np.concatenate(found)
+            yield row, ids, np.array([0, len(ids)])
+        first = row + 1
+
+
 def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int = 1, longest: int = 2048, step_tokens: int = 1 << 17) -> DataFrame:
     """Encode every whole text, end it with ``end_id``, and pack the tokens into windows.
 
@@ -117,16 +148,16 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int = 1, longe
         raise ValueError("the longest window must be a power of two")
 
     def pack(batches):
-        bpe = encoder(vocabulary_path)
+        bpe, special = encoder(vocabulary_path), special_tokens(vocabulary_path)
         task = TaskContext.get().partitionId() << 36
         packer = Packer(longest, step_tokens)
-        blocks = ((batch["doc_id"], *block) for batch in batches for block in bpe.encode_column(batch["text"]))
+        blocks = ((batch["doc_id"], *block) for batch in batches for block in encoded(bpe, batch["text"], special))
         # Token ids at hand, and per document its id, its number of tokens and where its first token is or would be.
         ids, names, sizes, first = np.zeros(0, "<u4"), None, np.zeros(0, np.int64), np.zeros(0, np.int64)
         for block in itertools.chain(blocks, [None]):
             pieces = []
             if block is not None:
-                column, row, new, bounds, _ = block
+                column, row, new, bounds = block
                 n = len(bounds) - 1
                 new = np.insert(new, bounds[1:], end_id).astype("<u4")
                 bounds = bounds + np.arange(n + 1)

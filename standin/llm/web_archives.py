@@ -10,6 +10,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from typing import IO
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from standin.llm.staging import Staging
 
 CAPTURE = "capture_id long, record_id string, url string, ip string, archived_at string, content_type string"
+NUMBER = re.compile(r"-?[0-9]{1,19}")
 RECORD = f"{CAPTURE}, truncated boolean, payload_bytes long, payload_digest string"
 
 
@@ -82,7 +84,7 @@ def read_arc(spark: SparkSession, path: str, id_header: str = "X-Capture-Id", wi
                     headers, start = _http(block)
                     name = hashlib.sha256(f"{path.rsplit('/', 1)[-1]}:{at}".encode()).digest()
                     own = headers.get(id_header.lower(), "")
-                    capture = int(own) if own.isdigit() else int.from_bytes(name[:8]) >> 2
+                    capture = int(own) if NUMBER.fullmatch(own) else int.from_bytes(name[:8]) >> 2
                     rows.append(
                         (capture, str(uuid.UUID(bytes=name[:16], version=5)), fields["url"], fields["ip-address"], fields["archive-date"], fields["content-type"], short)
                         + (len(block) - start, hashlib.sha256(memoryview(block)[start:]).hexdigest(), *([block] if with_blocks else []))
@@ -131,7 +133,7 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, id_header: s
     header = F.concat_ws(
         "\r\n",
         F.lit("WARC/1.0"),
-        F.concat(F.lit("WARC-Type: "), F.when(again, "revisit").when(F.col("url").startswith("dns:"), "resource").otherwise("response")),
+        F.concat(F.lit("WARC-Type: "), F.when(again, "revisit").when(F.col("url").startswith("dns:") & ~web, "resource").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: <urn:uuid:"), "record_id", F.lit(">")),
         F.concat(F.lit("WARC-Date: "), date("archived_at")),
         F.concat(F.lit("WARC-Target-URI: "), "url"),
@@ -187,7 +189,7 @@ def read_warc(spark: SparkSession, path: str, id_header: str = "X-Capture-Id") -
                     else:
                         digest = hashlib.sha256(memoryview(block)[start:]).hexdigest()
                     bare = [fields.get(k, "").removeprefix("<urn:uuid:").rstrip(">") or None for k in ("warc-record-id", "warc-refers-to")]
-                    rows.append((bare[0], kind, fields.get("warc-target-uri"), fields.get("warc-date"), int(own) if own.isdigit() else None, size, digest, bare[1]))
+                    rows.append((bare[0], kind, fields.get("warc-target-uri"), fields.get("warc-date"), int(own) if NUMBER.fullmatch(own) else None, size, digest, bare[1]))
                 if rows:
                     kinds = [*[pa.string()] * 4, pa.int64(), pa.int64(), pa.string(), pa.string()]
                     names = ["record_id", "record_type", "url", "archived_at", "capture_id", "payload_bytes", "payload_digest", "refers_to"]

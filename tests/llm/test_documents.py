@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import defaultdict
 
 import pytest
@@ -130,3 +131,13 @@ def test_empty_tables_and_repeated_rows(spark, operator):
     text = " ".join(f"word{i}" for i in range(80))
     rows = spark.createDataFrame([(1, text, 0), (1, text, 0), (None, text, 0), (None, None, None)], "doc_id long, text string, n long")
     assert operator(rows).count() == 4
+
+
+def test_repeated_lines_of_long_texts_and_any_column_names(spark):
+    text = "\n".join(f"line {i}" for i in range(100_000))
+    rows = [(1, text, 1, "a", None), (2, text + "\nend", 2, "b", [1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id long, _lines string, _row array<int>")
+    start = time.monotonic()
+    got = drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert time.monotonic() - start < 60
+    assert [tuple(r) for r in got] == [(*rows[0], 0), (2, "end", 2, "b", [1], 100_000)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
@@ -13,7 +14,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from standin.llm.byte_bpe import ByteBPE, encode_documents, token_digests
-from standin.llm.packing import pack_documents
+from standin.llm.packing import encoded, pack_documents, special_tokens
 from standin.llm.token_counts import section_token_counts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,6 +49,24 @@ def test_decoding_gives_the_text_back(docs, texts, library):
     assert token_digests(docs.limit(0), vocabulary("byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_digests_equal_the_library(docs, texts, library):
+    def sha(data: bytes) -> str:
+        return hashlib.sha256(data).hexdigest()
+
+    got = {r.doc_id: (r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in token_digests(docs, vocabulary("byte_bpe_50k.tiktoken")).collect()}
+    ids = {i: library.encode_ordinary(t or "") for i, t in texts.items()}
+    assert got == {i: (len(own), sha(" ".join(map(str, own)).encode()), sha((texts[i] or "").encode())) for i, own in ids.items()}
+
+
+def test_special_strings_are_one_token_when_packed(bpe):
+    """The marker of a text's end may stand anywhere in made-up texts."""
+    path = vocabulary("byte_bpe_50k.json")
+    own, mark = Tokenizer.from_file(path), "<|endoftext|>"
+    texts = ["plain", None, f"a {mark} b", mark, mark * 3, "", f"x{mark}", f"{mark}y's", "<|endoftext|", f" <{mark}> \n{mark} "]
+    got = [ids[a:b].tolist() for _, ids, bounds in encoded(bpe, pa.array(texts), special_tokens(path)) for a, b in zip(bounds[:-1], bounds[1:])]
+    assert got == [own.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("crossing", ["first", "last"])
 def test_tokens_of_lines_add_up(docs, texts, library, crossing):
     got = {(r.doc_id, r.section): (r.start, r.length, r.n_tokens) for r in section_token_counts(docs, vocabulary("byte_bpe_50k.tiktoken"), crossing).collect()}
