@@ -22,11 +22,14 @@ from standin.llm.toxicity import toxicity_scores
 def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
     """Documents with the texts of ``changed`` (``doc_id``, ``text``) and their new lengths, without those now empty; others as they are."""
     new = changed.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
-    joined = docs.join(new, F.col("doc_id") == F.col("_id"), "left")
+    # The row travels as one value, so no name of its columns can clash.
+    joined = docs.select(F.struct("*").alias("_row")).join(new, F.col("_row.doc_id") == F.col("_id"), "left")
     joined = joined.filter("_text is null or _text != ''")
-    text = F.coalesce("_text", "text")
-    columns = {"text": text, "n_chars": F.when(F.col("_text").isNull(), F.col("n_chars")).otherwise(F.length("_text")).cast("long")} if "n_chars" in docs.columns else {"text": text}
-    return joined.withColumns(columns).select(docs.columns)
+    own = {c: F.col(f"_row.`{c}`") for c in docs.columns}
+    own["text"] = F.coalesce("_text", own["text"])
+    if "n_chars" in own:
+        own["n_chars"] = F.when(F.col("_text").isNull(), own["n_chars"]).otherwise(F.length("_text")).cast("long")
+    return joined.select(*[value.alias(name) for name, value in own.items()])
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

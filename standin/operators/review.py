@@ -194,7 +194,7 @@ def valid_check_digit_number(v: Column) -> Column:
         total = term if total is None else total + term
     c = F.lit(11) - F.pmod(total, F.lit(11))
     check = F.when(c == 11, F.lit(0)).otherwise(c)
-    return F.when(v.rlike(r"^[0-9]{10}$"), (check != 10) & (check == digit(10))).otherwise(F.lit(False))
+    return F.when(v.rlike(r"\A[0-9]{10}\z"), (check != 10) & (check == digit(10))).otherwise(F.lit(False))
 
 
 def scan_check_digits(candidates: DataFrame) -> DataFrame:
@@ -225,7 +225,7 @@ def scan_contact_details(candidates: DataFrame, postcode_exempt: Sequence[str] =
 
 def scan_word_values(candidates: DataFrame) -> DataFrame:
     """Candidates made only of six or more ASCII letters, which may be names."""
-    return candidates.where(F.col("value").rlike(r"^[A-Za-z]{6,}$"))
+    return candidates.where(F.col("value").rlike(r"\A[A-Za-z]{6,}\z"))
 
 
 def _trimmed(v: Column) -> Column:

@@ -292,7 +292,8 @@ def roundtrip_fidelity(
     parts = max(spark.sparkContext.defaultParallelism, n_rows // 50_000)
     spine = spark.range(0, n_rows, 1, parts).withColumnRenamed("id", "row_id")
     generated = G.generate_fields(spine, src, table_name, ["row_id"], seed, fields=fields)
-    reprofiled = profile_values(generated, dict(fields), table_name, minimum=1, rounding=1)
+    # A field whose weights are all 0 or NULL has nothing to draw, so no generated column.
+    reprofiled = profile_values(generated, {f: k for f, k in fields if f in generated.columns}, table_name, minimum=1, rounding=1)
 
     def shares(p: DataFrame, name: str) -> DataFrame:
         text = F.coalesce(F.col("value_string"), plain_number_text(F.col("value_numeric")), F.date_format("value_date", "yyyy-MM-dd"))
