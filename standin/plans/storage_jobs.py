@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from standin.operators.compare import check_subset, compare_profiles, diff_tables
+from standin.plans.presets import KEY_FIELDS, POSTCODE_EXEMPT_FIELDS
 from standin.sources.storage import fresh_dir
-from standin.sources.store import migrate_legacy_profile, publish_tables
+from standin.sources.store import migrate_legacy_profile, publish_tables, redact_profile
 from standin.sources.tables import load_profile, read_table, write_table
 
 # Tables of the profile store, and the rule for which of them are published.
@@ -63,6 +64,12 @@ def outpatient_profile_year_differences(spark: SparkSession, root: str) -> DataF
     return diff_tables(first, second)
 
 
+def redacted_profile(spark: SparkSession, root: str) -> DataFrame:
+    """What of the stored profile may be released; the rest is kept for the reviewer in a table of its own."""
+    quarantine = fresh_dir(spark, "quarantine")
+    return redact_profile(read_table(spark, root, "field_profiles"), read_table(spark, root, "table_specs"), KEY_FIELDS, POSTCODE_EXEMPT_FIELDS, quarantine)
+
+
 def yearly_profile_changes(spark: SparkSession, root: str) -> DataFrame:
     """What a reviewer should see before sign-off: each year's profile against the next of its family."""
     tables = read_table(spark, root, "table_specs").select("family", F.col("table_name").alias("from_table")).distinct()

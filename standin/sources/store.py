@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 
 from standin.operators.compare import schemas_match
 from standin.operators.reshape import conform_schema
-from standin.operators.review import assert_no_findings
-from standin.schema import PROFILE_COLUMNS, PROFILE_SCHEMA
+from standin.operators.review import assert_no_findings, review_profile
+from standin.schema import PROFILE_COLUMNS, PROFILE_SCHEMA, RELATIONSHIP
 from standin.sources.storage import delete_path, path_exists
 from standin.sources.tables import list_tables, read_profile_store, read_table, table_path, write_table
 
@@ -118,6 +118,36 @@ def release_profile(
     return read_profile_store(spark, released_path).where(F.col("table_name").isin(list(tables)))
 
 
+def redact_profile(
+    profile: DataFrame,
+    specs: DataFrame,
+    key_fields: Sequence[str],
+    postcode_exempt: Sequence[str],
+    quarantine: str,
+    minimum: int = 5,
+    rounding: int = 5,
+) -> DataFrame:
+    """The rows of a stored profile that may be released; the others go to the table ``quarantine`` with the rules they broke.
+
+    A row is withheld for any finding of ``review_profile`` but a wrong count, and for a weight below ``minimum``.
+    Other weights are rounded half up to a multiple of ``rounding``; child counts and rows without a weight stay as
+    they are. Fails if the review still finds anything in the result.
+    """
+    rows = profile.select(*PROFILE_COLUMNS).withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    # The review names the table of each finding; here every row is a table of its own.
+    named = rows.withColumn("table_name", F.col("_row").cast("string")).select(*PROFILE_COLUMNS)
+    found = review_profile(named, specs, key_fields, postcode_exempt, minimum, rounding).where("rule != 'counts'")
+    counted = F.col("weight").isNotNull() & (F.col("value_type") != RELATIONSHIP)
+    rare = rows.where(counted & (F.col("weight") < minimum)).select("_row", F.lit("below_minimum").alias("rule"))
+    broken = found.select(F.col("table_name").cast("long").alias("_row"), "rule").union(rare)
+    broken = broken.groupBy("_row").agg(F.array_sort(F.collect_set("rule")).alias("rules")).checkpoint(eager=True)
+    write_table(rows.join(broken, "_row").select(*PROFILE_COLUMNS, "rules"), quarantine)
+    rounded = F.floor(F.col("weight") / rounding + 0.5) * float(rounding)
+    kept = rows.join(broken, "_row", "left_anti").withColumn("weight", F.when(counted, rounded).otherwise(F.col("weight"))).select(*PROFILE_COLUMNS)
+    assert_no_findings(review_profile(kept, specs, key_fields, postcode_exempt, minimum, rounding))
+    return kept
+
+
 def publish_tables(
     spark: SparkSession,
     source_root: str,
