@@ -2,7 +2,7 @@
 
 An Arrow string column is one run of bytes plus offsets. These helpers cut it
 into blocks of whole texts and find and hash words for a block at once, so no
-Python string is made per word. Blocks hold a few megabytes; a longer text
+Python string is made per word. Blocks hold half a megabyte; a longer text
 forms a block of its own.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 #: Bytes that separate words: space and the controls 09 to 0D.
 SPACE = np.zeros(256, bool)
@@ -64,6 +64,8 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         end = min(end, n)
         yield first, end, data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
         first = end
+    # Workers stay on for later tasks; what they no longer use goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def prefix_hash(data: np.ndarray) -> np.ndarray:
@@ -116,6 +118,16 @@ def shingle_sets(column: pa.Array, size: int = 5) -> Iterator[tuple[int, np.ndar
                 yield row + i, w[:0]
 
 
+def fixed_bytes(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    """All values of a binary column without nulls end to end, as numbers of one kind, without a copy where it is one piece."""
+    parts = []
+    for chunk in column.chunks:
+        _, offsets, data = chunk.buffers()
+        ends = np.frombuffer(offsets, np.int32)[chunk.offset : chunk.offset + len(chunk) + 1]
+        parts.append(np.frombuffer(data, np.uint8)[ends[0] : ends[-1]] if len(chunk) and data is not None else np.zeros(0, np.uint8))
+    return (parts[0] if len(parts) == 1 else np.concatenate([np.zeros(0, np.uint8), *parts])).view(kind)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 1 << 16) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Cut a stream sorted by long columns into tables of whole groups.
 

@@ -91,12 +91,14 @@ def fit(texts: pa.Array, labels: np.ndarray, terms: list[list[str]] = IDENTITY_T
         text, feature = _distinct_pairs(text, feature)
         seen += np.bincount(feature, minlength=1 << BITS)
         seen_toxic += np.bincount(feature, weights=y[row + text], minlength=1 << BITS)
+    often = np.flatnonzero((seen >= 3) & (seen < n))
+    seen, seen_toxic = seen[often], seen_toxic[often]
     expected = seen * positive / max(n, 1)
     spread = expected * (1 - positive / max(n, 1)) * (1 - seen / max(n, 1)) + 1e-9
-    score = np.where((seen >= 3) & (seen < n), (seen_toxic - expected) ** 2 / spread, 0)
-    chosen = np.argsort(-score, kind="stable")[:features]
-    chosen = chosen[score[chosen] > 15]
-    known = np.full(1 << BITS, -1, np.int64)
+    score = (seen_toxic - expected) ** 2 / spread
+    best = np.argsort(-score, kind="stable")[:features]
+    chosen = often[best[score[best] > 15]]
+    known = np.full(1 << BITS, -1, np.int32)
     known[chosen] = np.arange(len(chosen))
     x = _presence(texts, known)
     mentions = pc.match_substring_regex(texts, r"\b(?:" + "|".join(w for kind in terms for w in kind) + r")\b", ignore_case=True)
@@ -153,7 +155,7 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, labels: DataFrame, sam
 
     def score(batches):
         used, values, bias = model.value
-        weight = np.zeros(1 << BITS)
+        weight = np.zeros(1 << BITS, np.float32)
         weight[used] = values
         for batch in batches:
             for row, n, text, feature in word_features(batch["text"]):
