@@ -32,3 +32,7 @@ class Staging:
         """Delete tables that no later step reads."""
         for name in names:
             delete_path(self.spark, self._made.pop(name))
+
+    def drop_all(self, beginning: str) -> None:
+        """Delete all tables whose names begin so."""
+        self.drop(*[name for name in self._made if name.startswith(beginning)])

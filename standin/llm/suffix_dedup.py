@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from standin.llm.membership import split_by_membership
 from standin.llm.staging import Staging
-from standin.llm.textops import BASE_INVERSE, mix, powers, prefix_hash, text_blocks, whole_groups
+from standin.llm.textops import BASE_INVERSE, fixed_bytes, mix, powers, prefix_hash, text_blocks, whole_groups
 
 GRAM = 50
 #: Occurrences of one anchor that a task sorts, some 12 MB of text. Larger groups are handled by counting whole strings.
@@ -133,7 +134,7 @@ def _repeats(length: int):
 
     def run(batches):
         for table, bounds in whole_groups(batches, ["anchor"], 1 << 13):
-            around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(-1, reach + length)
+            around = fixed_bytes(table["around"], "u1").reshape(-1, reach + length)
             before, after, at = (table[c].to_numpy() for c in ("before", "after", "at"))
             left = np.zeros((len(around), -(-reach // 8) * 8), np.uint8)
             left[:, :reach] = around[:, reach - 1 :: -1] if reach else 0
@@ -211,22 +212,28 @@ def repeated_spans(texts: DataFrame, staging: Staging, length: int = 200) -> Dat
     anchors = staging.write(texts.mapInArrow(_anchors(length), "anchor long, id long, at long"), "anchors")
     again = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
     spots = staging.write(anchors.join(again, "anchor"), "spots")
+    staging.drop("anchors")
 
-    def around(wanted: DataFrame) -> DataFrame:
+    def around(wanted: DataFrame, find, schema: str) -> DataFrame:
+        """What ``find`` makes of the bytes around each anchor, in the same worker that reads them."""
         own = wanted.groupBy("id").agg(F.collect_list(F.struct("anchor", "at")).alias("spots"))
-        joined = texts.join(own, texts["doc_id"] == own["id"]).select("id", F.col("text").cast("binary").alias("text"), "spots")
-        return joined.mapInArrow(_contexts(length), "anchor long, id long, at long, before long, after long, around binary")
+        concerned, _ = split_by_membership(texts, "doc_id", wanted, "id")
+        joined = concerned.join(own, F.col("doc_id") == F.col("id")).select("id", F.col("text").cast("binary").alias("text"), "spots")
+        contexts = _contexts(length)
+        return joined.mapInArrow(lambda batches: find(contexts(batches)), schema)
 
-    small = around(spots.filter(F.col("n") <= GROUP)).repartition("anchor").sortWithinPartitions("anchor")
+    small = around(spots.filter(F.col("n") <= GROUP), iter, "anchor long, id long, at long, before long, after long, around binary").repartition("anchor").sortWithinPartitions("anchor")
     spans = small.mapInArrow(_repeats(length), "id long, start long, end long")
     large = spots.filter(F.col("n") > GROUP)
     if not large.isEmpty():
-        strings = around(large).mapInArrow(_strings(length), "string long, n long, id long, start long, end long")
+        strings = around(large, _strings(length), "string long, n long, id long, start long, end long")
         strings = staging.write(strings, "strings")
         twice = strings.filter("n > 0").groupBy("string").agg(F.sum("n").alias("held")).filter("held > 1").select("string")
         spans = spans.union(strings.filter("n = 0").select("id", "start", "end"))
         spans = spans.union(strings.filter("n = 1").join(twice, "string").select("id", "start", "end"))
     spans = staging.write(spans.distinct(), "spans")
+    staging.drop_all("spots")
+    staging.drop_all("strings")
     return spans.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
@@ -269,5 +276,9 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     spans = repeated_spans(texts.filter("doc_id is not null"), Staging(docs.sparkSession, "suffix-dedup"), length)
-    joined = texts.join(spans, texts["doc_id"] == spans["id"], "left").select("doc_id", F.col("text").cast("binary").alias("text"), "spans")
-    return joined.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    # Texts that lose nothing stay where they are.
+    concerned, rest = split_by_membership(texts, "doc_id", spans, "id")
+    joined = concerned.join(spans, F.col("doc_id") == F.col("id"), "left")
+    rest = rest.withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    cut = [x.select("doc_id", F.col("text").cast("binary").alias("text"), "spans").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary") for x in (joined, rest)]
+    return cut[0].union(cut[1])
