@@ -10,14 +10,17 @@ that the bound lets through are verified on the full sets, so results are exact.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from standin.llm.components import connected_components
+from standin.llm.membership import split_by_membership
 from standin.llm.staging import Staging
-from standin.llm.textops import PLACE, mix, shingle_sets, whole_groups
+from standin.llm.textops import PLACE, fixed_bytes, mix, shingle_sets, whole_groups
 
 GROUPS = 256
 LEAF = 32
@@ -26,7 +29,6 @@ STEP = 1 << 14
 #: Most common shingles that are put last in the order. The list's length bears on speed alone.
 COMMON = 1 << 18
 BLOCK = 2048
-ID_BITS = 24
 
 
 def _seen_again(batches):
@@ -83,8 +85,8 @@ def _possible(points: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarra
     return 9 * bound >= 4 * (sizes[a] + sizes[b]), bound
 
 
-def _tree_pairs(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray, members: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a query and a member that an R-tree over the members can't rule out.
+def _leaves(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray, members: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Leaves of an R-tree over the members, each with the queries that it can't rule out.
 
     Nodes are split at the median of their widest coordinate. A query leaves a node
     whose largest coordinates bound the overlap too low, or whose members are all
@@ -92,21 +94,32 @@ def _tree_pairs(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray, member
     """
     own = points[members]
     top = own.max(0)
-    low = np.minimum(points[queries], top)
-    bound = np.where((low == FULL).any(1), 1 << 40, low.sum(1, dtype=np.int64))
-    on = 9 * bound >= 4 * (sizes[queries] + sizes[members].min())
+    on = np.zeros(len(queries), bool)
+    for i in range(0, len(queries), STEP):
+        low = np.minimum(points[queries[i : i + STEP]], top)
+        bound = np.where((low == FULL).any(1), 1 << 40, low.sum(1, dtype=np.int64))
+        on[i : i + STEP] = 9 * bound >= 4 * (sizes[queries[i : i + STEP]] + sizes[members].min())
     part = parts[members]
     if (part == part[0]).all():
         on &= parts[queries] != part[0]
     queries = queries[on]
     if not len(queries):
-        return queries, queries
+        return
     if len(members) <= LEAF:
-        return np.repeat(queries, len(members)), np.tile(members, len(queries))
+        yield members, queries
+        return
     widest = int((top - own.min(0)).argmax())
     order = members[np.argsort(own[:, widest], kind="stable")]
-    halves = [_tree_pairs(points, sizes, parts, m, queries) for m in (order[: len(order) // 2], order[len(order) // 2 :])]
-    return np.concatenate([h[0] for h in halves]), np.concatenate([h[1] for h in halves])
+    del own
+    for half in (order[: len(order) // 2], order[len(order) // 2 :]):
+        yield from _leaves(points, sizes, parts, half, queries)
+
+
+def _best(who: np.ndarray, other: np.ndarray, share: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each document's partners the one with the highest share; the smallest id of equals."""
+    order = np.lexsort((ids[other], -share, who))
+    order = order[np.append(True, who[order][1:] != who[order][:-1])[: len(order)]]
+    return who[order], other[order], share[order]
 
 
 def _search(nearest: bool):
@@ -116,10 +129,10 @@ def _search(nearest: bool):
     """
 
     def run(batches):
-        for table, bounds in whole_groups(batches, ["token", "low", "high"]):
+        for table, bounds in whole_groups(batches, ["token", "low", "high"], 1 << 14):
             ids, sizes, parts = (table[c].to_numpy() for c in ("id", "n", "part"))
             block, low, high = (table[c].to_numpy() for c in ("block", "low", "high"))
-            points = np.frombuffer(b"".join(table["point"].to_pylist()), "<u2").reshape(-1, GROUPS)
+            points = fixed_bytes(table["point"], "<u2").reshape(-1, GROUPS)
             size = np.diff(bounds)
             group = np.repeat(np.arange(len(size)), size)
 
@@ -129,23 +142,26 @@ def _search(nearest: bool):
                 a, b = a[on], b[on]
                 on, bound = _possible(points, sizes, a, b)
                 a, b, bound = a[on], b[on], bound[on]
-                if not nearest or not len(a):
-                    return a, b
-                who, other = np.concatenate((a, b)), np.concatenate((b, a))
-                share = np.tile(bound / (sizes[a] + sizes[b]), 2)
-                order = np.lexsort((ids[other], -share, who))
-                order = order[np.concatenate(([True], who[order][1:] != who[order][:-1]))]
-                return who[order], other[order]
-
-            found = [(group[:0], group[:0])]
-            lags = [np.flatnonzero((group[k:] == group[:-k]) & (size[group[k:]] <= LEAF)) for k in range(1, min(LEAF, int(size.max(initial=0))))]
-            if lags:
-                found.append(possible(np.concatenate(lags), np.concatenate([a + k for k, a in enumerate(lags, 1)])))
+                if not nearest:
+                    return a, b, bound
+                share = bound / (sizes[a] + sizes[b])
+                return _best(np.concatenate((a, b)), np.concatenate((b, a)), np.tile(share, 2), ids)
+
+            found = [(group[:0], group[:0], group[:0])]
+            for k in range(1, min(LEAF, int(size.max(initial=0)))):
+                a = np.flatnonzero((group[k:] == group[:-k]) & (size[group[k:]] <= LEAF))
+                found.append(possible(a, a + k))
             for g in np.flatnonzero(size > LEAF):
-                members = np.arange(bounds[g], bounds[g + 1])
-                a, b = _tree_pairs(points, sizes, parts, members, members)
-                found.append(possible(a[a < b], b[a < b]))
-            a, b = (np.concatenate(x) for x in zip(*found))
+                members, held = np.arange(bounds[g], bounds[g + 1]), 0
+                for leaf, queries in _leaves(points, sizes, parts, members, members):
+                    a, b = np.repeat(queries, len(leaf)), np.tile(leaf, len(queries))
+                    found.append(possible(a[a < b], b[a < b]))
+                    held += len(found[-1][0])
+                    if nearest and held > 1 << 20:
+                        found, held = [_best(*(np.concatenate(x) for x in zip(*found)), ids)], 0
+            a, b, share = (np.concatenate(x) for x in zip(*found))
+            if nearest:
+                a, b, _ = _best(a, b, share, ids)
             pairs = np.unique(np.stack((np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]))), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
@@ -219,7 +235,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     def candidates(parts: DataFrame, nearest: bool) -> DataFrame:
         blocks = F.ceil(F.col("members") / BLOCK).cast("long")
-        dealt = meets.join(parts, "id").withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+        # Sets of members that are all joined by now have no pair to give; their points stay where they are.
+        split = meets.join(parts.select("id", "part"), "id").groupBy("token").agg(F.min("part").alias("a"), F.max("part").alias("b")).filter("a != b")
+        wanted = meets if parts is unjoined else meets.join(split.select("token"), "token", "left_semi")
+        dealt = wanted.join(parts, "id").withColumn("block", F.pmod(F.xxhash64("id"), blocks))
         dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         dealt = dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other", "members")
         dealt = dealt.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high", "id")
@@ -230,26 +249,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
         return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long")
 
-    near = staging.write(candidates(points.withColumn("part", F.col("id")), nearest=True), "near")
-    # Only texts in a candidate pair need their sets. A bitmap of fixed size picks them
-    # during the scan; where it fills up, it lets other texts through, which join with nothing.
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(1 << ID_BITS))
-    needed = near.select(F.explode(F.array("a", "b")).alias("doc_id")).select(bucket.alias("bucket"))
-    words = needed.groupBy((F.col("bucket") / 64).cast("int").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(bucket % 64)))").alias("bits")).toPandas()
-    bitmap = np.zeros((1 << ID_BITS) // 64, np.int64)
-    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    picked = spark.sparkContext.broadcast(bitmap.view(np.uint64))
-
-    def sets_of(batches):
-        for batch in batches:
-            at = batch["bucket"].to_numpy()
-            on = (picked.value[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1)
-            yield from _sets([batch.filter(pa.array(on.astype(bool)))])
-
-    sets = texts.filter("doc_id is not null").withColumn("bucket", bucket).mapInArrow(sets_of, "id long, shingles binary")
+    unjoined = points.withColumn("part", F.col("id"))
+    near = staging.write(candidates(unjoined, nearest=True), "near")
+    # Only texts in a candidate pair need their sets.
+    needed, _ = split_by_membership(texts.filter("doc_id is not null"), "doc_id", near.select(F.explode(F.array("a", "b")).alias("id")), "id")
+    sets = needed.mapInArrow(_sets, "id long, shingles binary")
     sets = staging.write(sets, "sets")
 
     components, turn = connected_components(staging.write(linked(near), "links_0"), staging, "groups_0"), 0
+    staging.drop("near", "links_0")
 
     def joined(new: DataFrame, name: str) -> DataFrame:
         """Groups with new links; one link from each member to its group stands for all earlier ones."""
@@ -263,6 +271,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         if new.isEmpty():
             break
         components = joined(new, f"groups_{turn}")
+        staging.drop(f"links_{turn}")
+        staging.drop_all(f"groups_{turn - 1}_")
         parts = _with_parts(points, components)
     rest = staging.write(linked(candidates(parts, nearest=False)), "links_rest")
     if not rest.isEmpty():
