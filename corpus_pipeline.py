@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standin.llm.line_dedup import drop_repeated_lines
+from standin.llm.membership import split_by_membership
 from standin.llm.ngram_join import similar_documents
 from standin.llm.packing import pack_documents
 from standin.llm.staging import Staging
@@ -23,19 +24,28 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
     """Documents with the texts of ``changed`` (``doc_id``, ``text``) and their new lengths, without those now empty; others as they are."""
     new = changed.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
     # The row travels as one value, so no name of its columns can clash.
-    joined = docs.select(F.struct("*").alias("_row")).join(new, F.col("_row.doc_id") == F.col("_id"), "left")
+    concerned, rest = split_by_membership(docs, "doc_id", new, "_id")
+    joined = concerned.select(F.struct("*").alias("_row")).join(new, F.col("_row.doc_id") == F.col("_id"), "left")
     joined = joined.filter("_text is null or _text != ''")
     own = {c: F.col(f"_row.`{c}`") for c in docs.columns}
     own["text"] = F.coalesce("_text", own["text"])
     if "n_chars" in own:
         own["n_chars"] = F.when(F.col("_text").isNull(), own["n_chars"]).otherwise(F.length("_text")).cast("long")
-    return joined.select(*[value.alias(name) for name, value in own.items()])
+    # Documents whose text stays as it is aren't moved.
+    return joined.select(*[value.alias(name) for name, value in own.items()]).union(rest)
+
+
+def _without(docs: DataFrame, gone: DataFrame, name: str) -> DataFrame:
+    """Documents whose id isn't in ``gone``; only those that may be there are moved."""
+    ids = Staging(docs.sparkSession, name).write(gone.select(F.col("doc_id").alias("_id")), "gone")
+    concerned, rest = split_by_membership(docs, "doc_id", ids, "_id")
+    return concerned.join(ids, concerned["doc_id"] == ids["_id"], "left_anti").union(rest)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the toxicity classifier rejects."""
     scores = toxicity_scores(docs, docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return docs.join(scores.filter("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, scores.filter("predicted = 1"), "toxic")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -49,14 +59,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Da
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
     groups = similar_documents(docs)
-    return docs.join(groups.filter("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, groups.filter("component_id != doc_id"), "near-duplicates")
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut strings of 200 bytes or more that stand more than once; drop documents left empty by it."""
     cut = cut_repeats(docs).filter("n_removed > 0")
-    staged = Staging(spark, "pipeline").write(cut.select("doc_id", whole_characters("kept").alias("text")), "cut")
-    return _with_text(docs, staged)
+    staged = Staging(spark, "pipeline").write(cut.select("doc_id", "kept"), "cut")
+    return _with_text(docs, staged.select("doc_id", whole_characters("kept").alias("text")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
