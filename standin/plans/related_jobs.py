@@ -46,9 +46,9 @@ ORDER_TABLES = [CUSTOMER, ORDERS, LINEITEM]
 
 
 def _database(spark: SparkSession, name: str) -> str:
-    """A new database of the catalog, for one run."""
+    """A new database of the catalog, for one run; its tables lie in the session's shared folder."""
     database = f"{name}_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE DATABASE {database}")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{fresh_dir(spark, name)}'")
     return database
 
 

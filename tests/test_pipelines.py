@@ -137,3 +137,12 @@ def test_generated_table_has_as_many_patients_as_the_real_one(spark, root):
     count = F.countDistinct("patient_id")
     real = spark.read.parquet(f"{root}/inpatient_episodes.parquet").agg(count).first()[0]
     assert J.generated_inpatient_table(spark, root).agg(count).first()[0] == real != 2000
+
+
+def test_round_trip_leaves_out_fields_without_weights(spark):
+    from standin.plans.pipelines import roundtrip_fidelity
+    from standin.schema import PROFILE_SCHEMA
+
+    rows = [("t", f, "CATEGORICAL", v, None, None, None, None, w, None) for f, v, w in [("a", "x", 5.0), ("b", "y", 0.0), ("b", "z", None)]]
+    found = roundtrip_fidelity(spark, spark.createDataFrame(rows, PROFILE_SCHEMA), "t", 100, 1).collect()
+    assert [tuple(r) for r in found] == [("a", "x", 1.0, 1.0)]

@@ -64,3 +64,12 @@ def test_date_columns(spark, root):
     cols = {r["field_name"] for r in J.inpatient_date_columns(spark, root).collect()}
     assert {"admidate", "epistart", "epiend", "disdate", "elecdate", "submitted_at"} <= cols
     assert "mydob" not in cols
+
+
+def test_final_newline_is_no_letter_and_no_digit(spark):
+    from standin.operators.review import scan_check_digits, scan_word_values
+
+    values = ["Abcdefg", "Abcdefg\n", "9434765919", "9434765919\n"]
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    assert [r["value"] for r in scan_word_values(df).collect()] == ["Abcdefg"]
+    assert [r["value"] for r in scan_check_digits(df).collect()] == ["9434765919"]
