@@ -233,7 +233,7 @@ def profile_relationship(
 # --------------------------------------------------------------------------- per-entity kinds
 
 
-def _entity_value_counts(df: DataFrame, entity_key: str, fields: Sequence[str], kind: str) -> DataFrame:
+def entity_value_counts(df: DataFrame, entity_key: str, fields: Sequence[str], kind: str) -> DataFrame:
     """Records per (entity, field, value), computed in one scan for all ``fields``."""
     types = {f.name: f.dataType for f in df.schema.fields}
     structs = F.array(
@@ -254,7 +254,7 @@ def profile_entity_mix(
     """
     if not fields:
         return df.sparkSession.createDataFrame([], PROFILE_SCHEMA)
-    counts = _entity_value_counts(df, entity_key, fields, DEMOGRAPHIC_CATEGORICAL)
+    counts = entity_value_counts(df, entity_key, fields, DEMOGRAPHIC_CATEGORICAL)
     per_entity = counts.groupBy("_entity", "field_name").agg(
         F.sort_array(F.collect_list(F.struct(F.col("value").isNotNull().alias("nn"), "value", "_c"))).alias("arr"),
         F.sum("_c").alias("_total"),
@@ -283,7 +283,7 @@ def profile_entity_mode(
     """
     if not fields:
         return df.sparkSession.createDataFrame([], PROFILE_SCHEMA)
-    counts = _entity_value_counts(df, entity_key, fields, DEMOGRAPHIC_DATE)
+    counts = entity_value_counts(df, entity_key, fields, DEMOGRAPHIC_DATE)
     per_entity = counts.groupBy("_entity", "field_name").agg(
         F.min(F.struct((-F.col("_c")).alias("neg"), F.col("value").isNull().alias("isnull"), "value")).alias("best"),
         F.sum("_c").alias("_total"),

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standin.plans import pipelines as P
-from standin.plans.presets import SOURCE_TABLES
+from standin.plans.entity_fidelity import entity_roundtrip_fidelity
+from standin.plans.linked import generate_linked, store_overlap, summarise_entities
+from standin.plans.presets import ENTITY_KEY, SOURCE_TABLES, table_spec
 from standin.plans.recipes import apply_derivations
 from standin.sources.storage import fresh_dir
 from standin.sources.store import Release
@@ -20,6 +22,14 @@ from standin.sources.tables import read_profile_store, read_table
 
 SEED = 20240401
 ENTITIES_PER_TABLE = 2000
+LINKED_PATIENTS = 10_000
+
+# Episode tables that share patients: the source whose patients count, and the profile to generate from.
+LINKED_TABLES = {
+    "inpatient": ("inpatient_episodes", "apc_2122"),
+    "outpatient": ("outpatient_appointments", "op_2122"),
+    "emergency": ("emergency_attendances", "ae_2122"),
+}
 
 # Sign-off used by the scheduled cycle run; the names are role placeholders at
 # a reserved domain, not people.
@@ -70,6 +80,29 @@ def inpatient_roundtrip_fidelity(spark: SparkSession, root: str) -> DataFrame:
     return P.roundtrip_fidelity(spark, read_table(spark, root, "field_profiles"), "apc_2021", 100_000, SEED)
 
 
+def inpatient_entity_fidelity(spark: SparkSession, root: str) -> DataFrame:
+    """Drift of the per-patient inpatient fields between a stored profile and 10,000 patients generated from it, 100 records each."""
+    profile = read_table(spark, root, "field_profiles")
+    return entity_roundtrip_fidelity(spark, profile, "apc_2122", ["sex", "ethnos", "mydob"], 10_000, 100, SEED)
+
+
+def linked_episode_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Generate inpatient, outpatient and emergency tables that share 10,000 patients; one row per patient sums them up.
+
+    The sources are read once, for the profile of how their patients overlap, which is stored first.
+    """
+    sources = {name: read_table(spark, root, source) for name, (source, _) in LINKED_TABLES.items()}
+    overlap = store_overlap(spark, sources, ENTITY_KEY, fresh_dir(spark, "overlap-profile"))
+    table_specs, id_patterns = read_table(spark, root, "table_specs"), read_table(spark, root, "id_patterns")
+    specs = {name: table_spec(table_specs, profiled) for name, (_, profiled) in LINKED_TABLES.items()}
+    patterns = {s.family: P.family_patterns(id_patterns, s.family) for s in specs.values()}
+    written = generate_linked(
+        spark, overlap, read_table(spark, root, "field_profiles"), specs, patterns, ["sex", "ethnos"], specs["inpatient"].table_name,
+        LINKED_PATIENTS, fresh_dir(spark, "linked"), SEED,
+    )
+    return summarise_entities({name: written[name] for name in LINKED_TABLES}, ENTITY_KEY, ["sex", "ethnos"])
+
+
 def episode_release_cycle(spark: SparkSession, root: str) -> DataFrame:
     """The whole cycle over the episode tables, in a new work folder."""
     return P.release_cycle(spark, root, root, fresh_dir(spark, "cycle"), CYCLE_RELEASE, ENTITIES_PER_TABLE, SEED)

@@ -160,9 +160,30 @@ def generate_table(
             F.count(F.lit(1)).alias("n_rows"),
             F.sum(F.when(F.col("record_id") == 0, 1).otherwise(0)).alias("n_entities"),
         )
+    return fill_records(spark, spine, profile, spec, patterns, seed, guides, schema, recipe)
+
+
+def fill_records(
+    spark: SparkSession,
+    spine: DataFrame,
+    profile: DataFrame,
+    spec: TableSpec,
+    patterns: Sequence[tuple[str, str, bool]],
+    seed: int,
+    guides: Guides,
+    schema: T.StructType | None = None,
+    recipe: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Fill the records of a spine (``entity_id``, ``record_id``) as ``generate_table`` describes.
+
+    Fields that the spine brings along keep the values that they have there.
+    """
+    t, given = spec.table_name, set(spine.columns)
+    patterns = [p for p in patterns if p[0] not in given]
     fields = G.profile_fields_by_kind(
         profile, t, (CATEGORICAL, DISCRETE, DATE, CONTINUOUS, DEMOGRAPHIC_CATEGORICAL, DEMOGRAPHIC_DATE)
     )
+    fields = [(f, k) for f, k in fields if f not in given]
     out = spine
     for field, kind in fields:
         if kind == DEMOGRAPHIC_CATEGORICAL:

@@ -75,17 +75,22 @@ def profile_related(
     return read_profile_store(spark, store_path).where(F.col("table_name").isin([t.name for t in tables]))
 
 
-def _with_children(spine: DataFrame, children: Guide, table: RelatedTable, indexes: Sequence[str], seed: int) -> DataFrame:
-    """One row per child: each row of the spine draws how many it has and numbers them from 0. There is no upper limit.
+def unfold(df: DataFrame, count: str, keep: Sequence[str], number: str) -> DataFrame:
+    """Repeat each row as often as its ``count`` says, numbered from 0; rows with none or NULL go.
 
-    A large number is unfolded in two steps, so it is never held as one list.
+    A large count is unfolded in two steps, so it is never held as one list.
     """
+    counted = df.where(F.col(count) > 0).withColumn(count, F.col(count).cast("long"))
+    blocks = counted.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1, F.lit(STEP).cast("long"))).alias("_from"))
+    return blocks.select(*keep, F.explode(F.sequence("_from", F.least(F.col("_from") + STEP, count) - 1)).alias(number))
+
+
+def _with_children(spine: DataFrame, children: Guide, table: RelatedTable, indexes: Sequence[str], seed: int) -> DataFrame:
+    """One row per child: each row of the spine draws how many it has and numbers them from 0. There is no upper limit."""
     u = uniform(seed, f"children:{table.name}:{table.parent_key}", list(indexes))
     wanted = {"table_name": table.name, "field_name": table.key[-1], "value_string": table.parent_key}
-    drawn = lookup(spine, children, wanted, u, {"value_numeric": "_n"}).where("_n > 0").withColumn("_n", F.col("_n").cast("long"))
-    blocks = drawn.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(STEP).cast("long"))).alias("_from"))
-    own = F.sequence("_from", F.least(F.col("_from") + STEP, "_n") - 1)
-    return blocks.select(*indexes, F.explode(own).alias(f"_i{len(indexes)}"))
+    drawn = lookup(spine, children, wanted, u, {"value_numeric": "_n"})
+    return unfold(drawn, "_n", indexes, f"_i{len(indexes)}")
 
 
 def generate_related(
