@@ -4,8 +4,8 @@ The pattern is read with Python's own regular-expression parser and turned
 into a tree of Spark expressions: literals, a keyed character pick for each
 class, a CASE for alternation, and ``transform`` over a sequence for each
 repeat, with the repeat index folded into the draw key. A backreference
-re-uses its group's expression, which, being a pure function of the same key,
-yields the same text. No Python runs per row.
+repeats the text that its group matched last, also where the group stands in a
+repeat or in one of several alternatives. No Python runs per row.
 
 Supported: literals, ``.`` (no newline), classes, ranges, negation, ``\\d \\s
 \\w`` and their opposites, alternation, groups, backreferences, greedy and
@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ except ImportError:  # pragma: no cover
 
 UNBOUNDED_REPEAT_LIMIT = 100
 UNROLL_LIMIT = 32
+#: Draws for a pattern that some draws can't match.
+ATTEMPTS = 256
 UNIVERSE = string.printable
 WHITESPACE = " \t\n\r\x0b\x0c"
 WORD = string.ascii_letters + string.digits + "_"
@@ -52,13 +55,32 @@ class UnsupportedPattern(ValueError):
     """The pattern uses syntax that cannot be generated."""
 
 
+class _Match(NamedTuple):
+    """What a group has matched so far in the text being built."""
+
+    text: Column | None
+    #: Whether it has matched whatever was drawn.
+    sure: bool
+    #: Whether it may have matched in an earlier turn of a repeat, out of reach here.
+    earlier: bool
+
+
+_UNMATCHED = _Match(None, False, False)
+
+
+def _nothing() -> Column:
+    return F.lit(None).cast("string")
+
+
 class _Builder:
-    def __init__(self, seed: int, stream: str, keys: list):
+    def __init__(self, seed: int, stream: str, keys: list, wanted: frozenset[int] = frozenset()):
         self.seed = seed
         self.stream = stream
         self.keys = keys
         self.next_node = 0
-        self.groups: dict[int, tuple[Column, int]] = {}
+        self.wanted = wanted
+        self.groups: dict[int, _Match] = {}
+        self.can_fail = False
 
     def node_id(self) -> int:
         self.next_node += 1
@@ -134,31 +156,35 @@ class _Builder:
             alternatives = av[1]
             node = self.node_id()
             idx = uniform_index(self.u(node, loop), len(alternatives))
-            expr = None
+            expr, before, after = None, self.groups, []
             for i, alt in enumerate(alternatives):
+                self.groups = dict(before)
                 branch = self.sequence(alt, loop)
+                after.append(self.groups)
                 if i == len(alternatives) - 1:
                     expr = branch if expr is None else expr.otherwise(branch)
                 else:
                     expr = (F.when if expr is None else expr.when)(idx == F.lit(i), branch)
+            self.groups = before | {g: _chosen(idx, [own.get(g, _UNMATCHED) for own in after]) for g in _changed(before, *after)}
             return expr
         if op == _C.SUBPATTERN:
             group, _add, _del, body = av
             if _add or _del:
                 raise UnsupportedPattern("inline flags")
             expr = self.sequence(body, loop)
-            if group is not None:
-                self.groups[group] = (expr, len(loop))
+            if group in self.wanted:
+                self.groups[group] = _Match(expr, True, False)
             return expr
         if op == getattr(_C, "ATOMIC_GROUP", object()):
             return self.sequence(av, loop)
         if op == _C.GROUPREF:
-            if av not in self.groups:
-                raise UnsupportedPattern("backreference to a group not yet seen")
-            expr, depth = self.groups[av]
-            if depth != len(loop):
-                raise UnsupportedPattern("backreference from another repeat level")
-            return expr
+            match = self.groups.get(av, _UNMATCHED)
+            if match.sure:
+                return match.text
+            if match.earlier:
+                raise UnsupportedPattern("backreference to an earlier turn of a long or inner repeat")
+            self.can_fail = True
+            return match.text if match.text is not None else _nothing()
         if op == _C.ASSERT:
             direction, body = av
             return self.sequence(body, loop)
@@ -179,14 +205,80 @@ class _Builder:
                 # Short repeats are spelled out, which keeps the expression in generated code.
                 parts = []
                 for i in range(hi):
+                    before = dict(self.groups)
                     piece = self.sequence(body, [Literal(node), Literal(i)])
                     parts.append(piece if i < lo else F.when(F.lit(i) < count, piece).otherwise(F.lit("")))
+                    if i >= lo:
+                        skipped = (F.lit(i) >= count).cast("int")
+                        self.groups |= {g: _chosen(skipped, [self.groups[g], before.get(g, _UNMATCHED)]) for g in _changed(before, self.groups)}
                 return parts[0] if len(parts) == 1 else F.concat(*parts)
             idx = F.slice(F.sequence(F.lit(0), F.lit(hi)), 1, count.cast("int"))
-            return F.array_join(F.transform(idx, lambda i: self.sequence(body, loop + [F.lit(node), i])), "")
+            return self.long_repeat(idx, body, lo, loop + [F.lit(node)])
         raise UnsupportedPattern(f"regular-expression element {op}")
 
 
+    def long_repeat(self, turns: Column, body, least: int, loop: list[Column]) -> Column:
+        """The body once for each of ``turns``; groups keep what they matched in the last turn that they took part in."""
+        before, could_fail = self.groups, self.can_fail
+        inner = sorted(_groups(body, _C.SUBPATTERN) & self.wanted)
+        after: dict[int, _Match] = {}
+        self.can_fail = False
+
+        def turn(i: Column) -> Column:
+            self.groups = before | {g: _Match(None, False, True) for g in inner}
+            text = self.sequence(body, loop + [i])
+            after.update({g: self.groups[g] for g in inner})
+            if not inner:
+                return text
+            return F.struct(text.alias("text"), *[(m.text if m.text is not None else _nothing()).alias(f"g{g}") for g, m in after.items()])
+
+        made = F.transform(turns, turn)
+        texts = made.getField("text") if inner else made
+        out = F.array_join(texts, "")
+        if self.can_fail:
+            out = F.when(~F.exists(texts, lambda t: t.isNull()), out)
+        self.groups, self.can_fail = dict(before), self.can_fail or could_fail
+        for g, match in after.items():
+            found = F.array_compact(made.getField(f"g{g}"))
+            last, old = F.get(found, F.size(found) - 1), before.get(g, _UNMATCHED)
+            text = last if old.text is None else F.coalesce(last, old.text)
+            self.groups[g] = _Match(text, (match.sure and least > 0) or old.sure, old.earlier)
+        return out
+
+
+def _changed(before: dict[int, _Match], *after: dict[int, _Match]) -> set[int]:
+    """Groups that matched anew since ``before``."""
+    return {g for own in after for g, match in own.items() if match is not before.get(g)}
+
+
+def _chosen(index: Column, matches: Sequence[_Match]) -> _Match:
+    """What a group has matched after the way numbered ``index`` was taken."""
+    text = None
+    for i, match in enumerate(matches):
+        own = match.text if match.text is not None else _nothing()
+        text = (F.when if text is None else text.when)(index == F.lit(i), own)
+    return _Match(text, all(m.sure for m in matches), any(m.earlier for m in matches))
+
+
+def _groups(items, kind) -> set[int]:
+    """Numbers of the groups that are matched (SUBPATTERN) or referred to (GROUPREF) anywhere in ``items``."""
+    found = set()
+    for op, av in items:
+        if op == _C.GROUPREF and kind == op:
+            found.add(av)
+        elif op == _C.SUBPATTERN:
+            found |= _groups(av[3], kind) | ({av[0]} if kind == op and av[0] is not None else set())
+        elif op == _C.BRANCH:
+            found = found.union(*(_groups(alt, kind) for alt in av[1]))
+        elif op == _C.ASSERT:
+            found |= _groups(av[1], kind)
+        elif op == getattr(_C, "ATOMIC_GROUP", object()):
+            found |= _groups(av, kind)
+        elif op in (_C.MAX_REPEAT, _C.MIN_REPEAT, getattr(_C, "POSSESSIVE_REPEAT", _C.MAX_REPEAT)):
+            found |= _groups(av[2], kind)
+    return found
+
+
 def _parse(pattern: str):
     try:
         parsed = _parser.parse(pattern)
@@ -222,5 +314,19 @@ def fixed_classes(pattern: str) -> list[str]:
 
 
 def fill_pattern(pattern: str, keys: Sequence[Column | str], seed: int, stream: str) -> Column:
-    """A random string that fully matches ``pattern``, drawn per row key."""
-    return _Builder(seed, stream, list(keys)).sequence(_parse(pattern), [])
+    """A random string that fully matches ``pattern``, drawn per row key.
+
+    A backreference to a group that took no part, as in ``(a)?\\1``, matches nothing; such a draw is
+    repeated, and gives NULL if none of ``ATTEMPTS`` draws matches.
+    """
+    parsed = _parse(pattern)
+    wanted = frozenset(_groups(parsed, _C.GROUPREF))
+    builder = _Builder(seed, stream, list(keys), wanted)
+    text = builder.sequence(parsed, [])
+    if not builder.can_fail:
+        return text
+
+    def again(done: Column, attempt: Column) -> Column:
+        return F.coalesce(done, _Builder(seed, stream, [*keys, attempt], wanted).sequence(parsed, []))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(ATTEMPTS - 1)), _nothing(), again)
