@@ -32,6 +32,12 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
+def mark(spark: SparkSession, folder: str, step: str) -> None:
+    """Record a step as an empty file in a table's folder; readers of the table pass over it."""
+    fs, jpath = _fs_and_path(spark, f"{folder}/_{step}")
+    fs.create(jpath, True).close()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of a folder, sorted."""
     fs, jpath = _fs_and_path(spark, path)

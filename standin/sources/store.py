@@ -9,8 +9,10 @@ leaves the rest alone.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +23,11 @@ from standin.operators.compare import schemas_match
 from standin.operators.reshape import conform_schema
 from standin.operators.review import assert_no_findings, review_profile
 from standin.schema import PROFILE_COLUMNS, PROFILE_SCHEMA, RELATIONSHIP
-from standin.sources.storage import delete_path, path_exists
+from standin.sources.storage import delete_path, list_children, mark, path_exists
 from standin.sources.tables import list_tables, read_profile_store, read_table, table_path, write_table
 
+log_ = logging.getLogger(__name__)
+
 RELEASE_LOG_SCHEMA = T.StructType(
     [
         T.StructField("released_at", T.TimestampNTZType()),
@@ -175,6 +179,36 @@ def publish_tables(
     return spark.createDataFrame(status, "table_name string, published boolean, target_rows bigint")
 
 
+def _is_whole(spark: SparkSession, path: str, backup: DataFrame) -> bool:
+    """Whether the table at ``path`` still is, or is again, what was backed up."""
+    files = [n for n in list_children(spark, path) if not n.startswith(("_", "."))]
+    if not files:
+        return False
+    stored = spark.read.parquet(path)
+    return schemas_match(stored, backup) and stored.count() >= backup.count()
+
+
+def _finish_rewrite(spark: SparkSession, path: str, backup: str, rewrite: Callable[[DataFrame], None]) -> bool:
+    """Finish what a stopped run began; return whether there was anything to finish."""
+    if not path_exists(spark, f"{backup}/_rewriting") or path_exists(spark, f"{backup}/_rewritten"):
+        return False
+    saved = spark.read.parquet(backup)
+    unfinished = not _is_whole(spark, path, saved)
+    if unfinished:
+        log_.warning("%s: finishing a stopped rewrite from %s, which stays there", path, backup)
+        rewrite(saved)
+    mark(spark, backup, "rewritten")
+    return unfinished
+
+
+def _rewrite_with_backup(spark: SparkSession, path: str, backup: str, rewrite: Callable[[DataFrame], None]) -> None:
+    """Copy the table at ``path`` to a new ``backup``, then let ``rewrite`` replace it from there, recording each step."""
+    spark.read.parquet(path).write.mode("errorifexists").parquet(backup)
+    mark(spark, backup, "rewriting")
+    rewrite(spark.read.parquet(backup))
+    mark(spark, backup, "rewritten")
+
+
 def migrate_table(
     spark: SparkSession, path: str, target: T.StructType, partition_by: Sequence[str] = (), backup_path: str | None = None
 ) -> bool:
@@ -184,21 +218,28 @@ def migrate_table(
     target, verify the rewritten schema, then drop the backup this run made.
     A table already on the target schema is left untouched, so a second run
     changes nothing.
+
+    A run that was stopped at any step can simply be started again: a half-written table is
+    written anew from the backup. Don't change the table in between. Only backups of the same run are
+    dropped, so that of a stopped run stays for its owner to delete; it doesn't stand in the way.
     """
-    stored = spark.read.parquet(path)
-    if schemas_match(stored, spark.createDataFrame([], target)):
-        return False
-    backup = backup_path or f"{path.rstrip('/')}.backup"
+
+    def rewrite(saved: DataFrame) -> None:
+        writer = conform_schema(saved, target).write.mode("overwrite")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+        rewritten = spark.read.schema(target).parquet(path).select(*[f.name for f in target.fields])
+        if not schemas_match(rewritten, spark.createDataFrame([], target)):
+            raise RuntimeError(f"migrated table at {path} does not match the target schema; its backup is kept")
+
+    folder, _, name = path.rstrip("/").rpartition("/")
+    earlier = [f"{folder}/{n}" for n in list_children(spark, folder) if n.startswith(f"{name}.backup")]
+    finished = [_finish_rewrite(spark, path, b, rewrite) for b in ([backup_path] if backup_path else earlier)]
+    if schemas_match(spark.read.parquet(path), spark.createDataFrame([], target)):
+        return any(finished)
+    backup = backup_path or f"{folder}/{name}.backup-{uuid.uuid4().hex[:12]}"
     if path_exists(spark, backup):
         raise FileExistsError(f"backup location {backup} already exists")
-    stored.write.mode("errorifexists").parquet(backup)
-    writer = conform_schema(spark.read.parquet(backup), target).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    rewritten = spark.read.schema(target).parquet(path).select(*[f.name for f in target.fields])
-    if not schemas_match(rewritten, spark.createDataFrame([], target)):
-        raise RuntimeError(f"migrated table at {path} does not match the target schema; backup kept at {backup}")
+    _rewrite_with_backup(spark, path, backup, rewrite)
     delete_path(spark, backup)
     return True
 
@@ -262,12 +303,16 @@ def flatten_legacy_profile(legacy: DataFrame) -> DataFrame:
 def migrate_legacy_profile(spark: SparkSession, path: str, backup_path: str) -> bool:
     """Flatten a stored legacy profile in place, keeping a new backup; a flat table is left as it is.
 
-    An existing ``backup_path`` may be partial or out of date, so it is never used: the call raises.
+    A run that was stopped while rewriting is finished from its backup when started again. Any other existing
+    ``backup_path`` may be partial or out of date, so it is never used: the call raises.
     """
-    stored = spark.read.parquet(path)
-    if "metadata" not in stored.columns:
+
+    def rewrite(saved: DataFrame) -> None:
+        flatten_legacy_profile(saved).write.mode("overwrite").parquet(path)
+
+    if _finish_rewrite(spark, path, backup_path, rewrite):
+        return True
+    if "metadata" not in spark.read.parquet(path).columns:
         return False
-    stored.write.mode("errorifexists").parquet(backup_path)
-    flat = flatten_legacy_profile(spark.read.parquet(backup_path))
-    flat.write.mode("overwrite").parquet(path)
+    _rewrite_with_backup(spark, path, backup_path, rewrite)
     return True
