@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from standin.operators.common import round_half_up_multiple
+from standin.operators.common import round_half_up_multiple, running_totals
 from standin.operators.reshape import NUMERIC_TYPES, TIMESTAMP_TYPES, exclude_fields
 from standin.schema import (
     CATEGORICAL,
@@ -180,15 +180,12 @@ def profile_continuous(
     long_df = df.select(F.inline(structs)).where(F.col("v").isNotNull())
     if exact:
         counts = long_df.groupBy("field_name", "v").agg(F.count(F.lit(1)).alias("c"))
-        from pyspark.sql import Window
-
-        w_cum = Window.partitionBy("field_name").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-        w_all = Window.partitionBy("field_name")
-        cum = counts.withColumn("cum", F.sum("c").over(w_cum)).withColumn("n", F.sum("c").over(w_all))
+        # Running totals are summed over range partitions, so no field is ever sorted in one task.
+        cum = running_totals(counts, ["field_name"], [F.col("v")], "c")
         picks = [
-            F.min(F.when(F.col("cum") >= F.ceil(F.lit(p) * F.col("n") - F.lit(1e-9)), F.col("v"))) for p in PERCENTILES
+            F.min(F.when(F.col("_cum") >= F.ceil(F.lit(p) * F.col("_total") - F.lit(1e-9)), F.col("v"))) for p in PERCENTILES
         ]
-        out = cum.groupBy("field_name").agg(F.array(*picks).alias("value_numeric_array"), F.max("n").alias("n"))
+        out = cum.groupBy("field_name").agg(F.array(*picks).alias("value_numeric_array"), F.max("_total").alias("n"))
     else:
         out = long_df.groupBy("field_name").agg(
             F.percentile_approx("v", PERCENTILES, accuracy).alias("value_numeric_array"),
