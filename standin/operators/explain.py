@@ -1,8 +1,9 @@
 """Check generated values one by one against the profile they should come from.
 
 A table is published only if a released profile could have produced each of its values.
-Every row is read once: patterns and intervals are tested on the spot, and other
-values are counted per field first, so that each distinct one is looked up once.
+Patterns, intervals and NULLs are tested and counted on the spot. Only values that have to
+be looked up leave their row; they are counted per field first, so that each distinct one
+is looked up once.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ class _Source:
     """What a profile holds for one field besides its values."""
 
     has_null: bool
+    #: Which kinds of values there are to look up.
+    has_text: bool
+    has_number: bool
     #: First and last percentile of each stored array.
     intervals: tuple[tuple[float, float], ...]
 
@@ -51,13 +55,14 @@ def _known_values(profile: DataFrame) -> DataFrame:
 
 
 def _sources(profile: DataFrame, known: DataFrame) -> dict[str, _Source]:
-    """Per profiled field whether it has a NULL, and its intervals: a few rows per field."""
+    """Per profiled field whether it has a NULL, texts and numbers, and its intervals: a few rows per field."""
     empty = F.col("text").isNull() & F.col("number").isNull() & F.col("day").isNull()
-    nulls = {r["field"]: r["has_null"] for r in known.groupBy("field").agg(F.max(empty).alias("has_null")).collect()}
+    slots = [F.max(empty), F.max(F.col("text").isNotNull()), F.max(F.col("number").isNotNull())]
+    held = {field: tuple(has) for field, *has in known.groupBy("field").agg(*slots).collect()}
     ends = F.struct(F.element_at("value_numeric_array", 1).alias("low"), F.element_at("value_numeric_array", -1).alias("high"))
     arrays = profile.where((F.col("value_type") == CONTINUOUS) & (F.size("value_numeric_array") > 0)).groupBy("field_name").agg(F.collect_set(ends).alias("ends"))
     intervals = {r["field_name"]: tuple((e["low"], e["high"]) for e in r["ends"]) for r in arrays.collect()}
-    return {f: _Source(nulls.get(f, False), intervals.get(f, ())) for f in {*nulls, *intervals}}
+    return {f: _Source(*held.get(f, (False, False, False)), intervals.get(f, ())) for f in {*held, *intervals}}
 
 
 def unexplained_values(
@@ -75,40 +80,46 @@ def unexplained_values(
     known = _known_values(profile)
     sources = _sources(profile, known)
     checked = [f for f in df.schema.fields if f.name not in set(derived)]
-    verdicts = []
+    spark = df.sparkSession
+    if not checked:
+        return spark.createDataFrame([], _AUDIT)
+    wrong, cells = [], []
     for column in checked:
         name, value, whole = column.name, F.col(f"`{column.name}`"), isinstance(column.dataType, WHOLE_NUMBERS)
         is_date = isinstance(column.dataType, T.DateType)
         own = [] if name in set(excluded) else [sources[f] for f in (name, *([ANY_DATE] if is_date else [])) if f in sources]
-        text = number = day = F.lit(None)
         if name in patterns:
-            fits = F.coalesce(value.cast("string").rlike(rf"\A(?:{patterns[name]})\z"), F.lit(False))
-        elif not own:
-            fits = value.isNull()
-        else:
-            text, day = read_as(name, column.dataType, CATEGORICAL), value if is_date else F.lit(None)
-            number = F.lit(None) if is_date else read_as(name, column.dataType, DISCRETE)
-            inside = F.lit(False)
-            for low, high in (i for s in own for i in s.intervals):
-                # A whole-number column holds the drawn number without its fraction.
-                low, high = (min(low, float(int(low))), max(high, float(int(high)))) if whole else (low, high)
-                inside = inside | F.coalesce(number.between(low, high), F.lit(False))
-            fits = F.when(value.isNull(), F.lit(any(s.has_null for s in own))).when(inside, F.lit(True))
-        open_ = fits.isNull()
-        verdicts.append(F.struct(
-            F.lit(name).alias("field_name"), fits.alias("fits"), F.lit(ANY_DATE if is_date else name).alias("day_field"),
-            F.when(open_, text).cast("string").alias("text"), F.when(open_, number).cast("double").alias("number"), F.when(open_, day).cast("date").alias("day"),
+            wrong.append(~F.coalesce(value.cast("string").rlike(rf"\A(?:{patterns[name]})\z"), F.lit(False)))
+            continue
+        if not own:
+            wrong.append(value.isNotNull())
+            continue
+        open_, number = value.isNotNull(), F.lit(None) if is_date else read_as(name, column.dataType, DISCRETE)
+        for low, high in (i for s in own for i in s.intervals):
+            # A whole-number column holds the drawn number without its fraction.
+            low, high = (min(low, float(int(low))), max(high, float(int(high)))) if whole else (low, high)
+            open_ = open_ & ~F.coalesce(number.between(low, high), F.lit(False))
+        missing = F.lit(False) if any(s.has_null for s in own) else value.isNull()
+        has_text, has_number = any(s.has_text for s in own), any(s.has_number for s in own)
+        if not (has_text or has_number or is_date):
+            wrong.append(missing | open_)
+            continue
+        wrong.append(missing)
+        # A value is only turned into what its profile can be searched for.
+        cells.append(F.struct(
+            F.lit(name).alias("field_name"), open_.alias("open"), F.lit(ANY_DATE if is_date else name).alias("day_field"),
+            (read_as(name, column.dataType, CATEGORICAL) if has_text else F.lit(None)).cast("string").alias("text"),
+            (number if has_number else F.lit(None)).cast("double").alias("number"), (value if is_date else F.lit(None)).cast("date").alias("day"),
         ))
-    spark = df.sparkSession
-    if not verdicts:
-        return spark.createDataFrame([], _AUDIT)
-    keys = ["field_name", "fits", "day_field", "text", "number", "day"]
-    counted = df.select(F.inline(F.array(*verdicts))).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    counts = df.agg(F.count(F.lit(1)).alias("n_rows"), *[F.count_if(w).alias(f"_{i}") for i, w in enumerate(wrong)])
+    fields = F.array(*[F.struct(F.lit(f.name).alias("field_name"), F.col("n_rows"), F.col(f"_{i}").alias("n_wrong")) for i, f in enumerate(checked)])
+    found = counts.select(F.inline(fields)).withColumn("table_name", F.lit(table_name))
+    if not cells:
+        return found.select("table_name", "field_name", "n_rows", F.col("n_wrong").alias("n_unexplained"))
+    looked_up = df.select(F.inline(F.array(*cells))).where("open").groupBy("field_name", "day_field", "text", "number", "day").agg(F.count(F.lit(1)).alias("n"))
     for slot, field in (("text", "field_name"), ("number", "field_name"), ("day", "day_field")):
         held = known.where(F.col(slot).isNotNull()).select(F.col("field").alias(field), slot, F.lit(True).alias(f"{slot}_known"))
-        counted = counted.join(held, [field, slot], "left")
-    explained = F.coalesce("fits", "text_known", "number_known", "day_known", F.lit(False))
-    found = counted.groupBy("field_name").agg(F.sum("n").alias("n_rows"), F.sum(F.when(explained, 0).otherwise(F.col("n"))).alias("n_unexplained"))
-    fields = spark.createDataFrame([(table_name, f.name) for f in checked], "table_name string, field_name string")
-    zero = F.lit(0).cast("long")
-    return fields.join(found, "field_name", "left").select("table_name", "field_name", F.coalesce("n_rows", zero).alias("n_rows"), F.coalesce("n_unexplained", zero).alias("n_unexplained"))
+        looked_up = looked_up.join(held, [field, slot], "left")
+    unknown = looked_up.where(F.coalesce("text_known", "number_known", "day_known").isNull()).groupBy("field_name").agg(F.sum("n").alias("n_unknown"))
+    n_unexplained = F.col("n_wrong") + F.coalesce("n_unknown", F.lit(0).cast("long"))
+    return found.join(unknown, "field_name", "left").select("table_name", "field_name", "n_rows", n_unexplained.alias("n_unexplained"))

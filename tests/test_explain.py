@@ -40,5 +40,15 @@ def test_planted_errors_are_counted(spark):
     assert check(good + bad + good) == expected
 
 
+def test_only_values_to_look_up_leave_their_row(spark):
+    profile = spark.createDataFrame([_row("word", "CATEGORICAL", "a"), _row("size", "CONTINUOUS", numbers=[2.5, 9.5], weight=None)], PROFILE_SCHEMA)
+    df = spark.createDataFrame([("123", "a", 3.0, None), ("12", "b", 1.0, "c")], "id string, word string, size double, bare string")
+    found = unexplained_values(df, profile, "t", {"id": r"\d{3}"})
+    assert {tuple(r) for r in found.collect()} == {("t", "id", 2, 1), ("t", "word", 2, 1), ("t", "size", 2, 1), ("t", "bare", 2, 1)}
+    plan = found._jdf.queryExecution().analyzed().toString().splitlines()
+    moved = [line for line in plan if "Generate inline(array(" in line and "n_wrong" not in line]
+    assert moved and not any(f"field_name, {name}," in line for line in moved for name in ("id", "size", "bare"))
+
+
 def test_audit_agrees_with_sql(spark, root, duck):
     assert_same_rows(J.generated_value_audit(spark, root), duck, J.GENERATED_VALUE_AUDIT_SQL)
