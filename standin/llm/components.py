@@ -52,15 +52,19 @@ def connected_components(edges: DataFrame, staging: Staging, name: str = "compon
     """Give every node of ``edges`` (columns ``a`` and ``b``, long) the smallest node it can reach.
 
     Returns ``id`` and ``component``. Each task first joins what it can with the edges it
-    holds. The rest is rewired in rounds of large-star and small-star steps until each node
-    hangs on its component's smallest node, so no component is ever held in one place; the
+    holds; what is left is dealt out again, ``CHUNK`` edges to a task. If that takes several
+    tasks, the rest is rewired in rounds of large-star and small-star steps until each node
+    hangs on its component's smallest node, so no task holds more than its share; the
     number of rounds grows with the logarithm of the longest path. Self loops, repeated edges
     and edges with a null end are harmless. An empty edge table gives an empty result.
     """
     down = edges.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")).filter("a != b")
-    down = staging.write(down.mapInArrow(_join_in_task, "u long, v long").distinct(), f"{name}_0")
-    step = 0
-    while _unfinished(down):
+    down = staging.write(down.mapInArrow(_join_in_task, "u long, v long"), f"{name}_0")
+    tasks = max(1, -(-down.count() // CHUNK))
+    dealt = down.select(F.col("u").alias("a"), F.col("v").alias("b")).repartition(tasks)
+    down, step = staging.write(dealt.mapInArrow(_join_in_task, "u long, v long"), f"{name}_1"), 1
+    staging.drop(f"{name}_0")
+    while tasks > 1 and _unfinished(down):
         both = down.union(down.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.filter("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))

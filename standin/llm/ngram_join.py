@@ -29,6 +29,8 @@ STEP = 1 << 14
 #: Most common shingles that are put last in the order. The list's length bears on speed alone.
 COMMON = 1 << 18
 BLOCK = 2048
+#: Candidate pairs for each member up to which a group gives all of them at once.
+FEW = 2
 
 
 def _seen_again(batches):
@@ -122,16 +124,18 @@ def _best(who: np.ndarray, other: np.ndarray, share: np.ndarray, ids: np.ndarray
     return who[order], other[order], share[order]
 
 
-def _search(nearest: bool):
-    """Candidate pairs within each group of documents that share a shingle.
+def _search(every: bool):
+    """Candidate pairs of documents not joined yet, within each group that shares a shingle.
 
-    nearest: only the best partner of each document; else every pair not joined yet.
+    A group with few pairs gives all of them. Another gives only the best partner of each
+    member, and its token with nulls for the pair to say that it held others back.
+    every: hold no pair back.
     """
 
     def run(batches):
         for table, bounds in whole_groups(batches, ["token", "low", "high"], 1 << 14):
             ids, sizes, parts = (table[c].to_numpy() for c in ("id", "n", "part"))
-            block, low, high = (table[c].to_numpy() for c in ("block", "low", "high"))
+            block, low, high, token = (table[c].to_numpy() for c in ("block", "low", "high", "token"))
             points = fixed_bytes(table["point"], "<u2").reshape(-1, GROUPS)
             size = np.diff(bounds)
             group = np.repeat(np.arange(len(size)), size)
@@ -142,28 +146,37 @@ def _search(nearest: bool):
                 a, b = a[on], b[on]
                 on, bound = _possible(points, sizes, a, b)
                 a, b, bound = a[on], b[on], bound[on]
-                if not nearest:
-                    return a, b, bound
-                share = bound / (sizes[a] + sizes[b])
+                return a, b, bound / (sizes[a] + sizes[b])
+
+            def best(a, b, share):
                 return _best(np.concatenate((a, b)), np.concatenate((b, a)), np.tile(share, 2), ids)
 
-            found = [(group[:0], group[:0], group[:0])]
+            found, held = [(group[:0], group[:0], np.zeros(0))], np.zeros(len(size), bool)
             for k in range(1, min(LEAF, int(size.max(initial=0)))):
                 a = np.flatnonzero((group[k:] == group[:-k]) & (size[group[k:]] <= LEAF))
                 found.append(possible(a, a + k))
+            if not every:
+                a, b, share = (np.concatenate(x) for x in zip(*found))
+                held = np.bincount(group[a], minlength=len(size)) > FEW * size
+                on = held[group[a]]
+                found = [(a[~on], b[~on], share[~on]), best(a[on], b[on], share[on])]
             for g in np.flatnonzero(size > LEAF):
-                members, held = np.arange(bounds[g], bounds[g + 1]), 0
+                members, own, n = np.arange(bounds[g], bounds[g + 1]), [], 0
                 for leaf, queries in _leaves(points, sizes, parts, members, members):
                     a, b = np.repeat(queries, len(leaf)), np.tile(leaf, len(queries))
-                    found.append(possible(a[a < b], b[a < b]))
-                    held += len(found[-1][0])
-                    if nearest and held > 1 << 20:
-                        found, held = [_best(*(np.concatenate(x) for x in zip(*found)), ids)], 0
-            a, b, share = (np.concatenate(x) for x in zip(*found))
-            if nearest:
-                a, b, _ = _best(a, b, share, ids)
+                    own.append(possible(a[a < b], b[a < b]))
+                    n += len(own[-1][0])
+                    if not every and n > max(FEW * size[g], 1 << 20):
+                        held[g], own, n = True, [best(*(np.concatenate(x) for x in zip(*own)))], 0
+                if not every and own and (held[g] or n > FEW * size[g]):
+                    held[g], own = True, [best(*(np.concatenate(x) for x in zip(*own)))]
+                found += own
+            a, b, _ = (np.concatenate(x) for x in zip(*found))
             pairs = np.unique(np.stack((np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]))), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+            more = np.unique(token[bounds[:-1][held]])
+            columns = [pa.array(pairs[0]), pa.array(pairs[1]), pa.nulls(pairs.shape[1], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "token"])
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(more), pa.int64()), pa.nulls(len(more), pa.int64()), pa.array(more)], ["a", "b", "token"])
 
     return run
 
@@ -199,9 +212,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     none and is linked with nothing. ``doc_id`` must be a whole number; a row without
     one gets no component, and rows that share one count as one document.
 
-    Equal sets are joined first and searched once. Then each document is linked with its
-    nearest neighbours, which joins large groups of copies by few links, and last all
-    remaining pairs between what isn't joined yet are verified.
+    Equal sets are joined first and searched once. Documents that share a rare shingle are
+    then searched together: all candidate pairs are verified where they are few, else each
+    document's nearest neighbour, which joins large groups of copies by few links. Only
+    groups that held pairs back are searched again, among what isn't joined yet.
     """
     spark = docs.sparkSession
     staging = Staging(spark, "ngram-join")
@@ -216,10 +230,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         return _describe(held.value)(batches)
 
     schema = "doc_id long, n long, k1 long, k2 long, point binary, rare array<long>, late array<long>"
-    rows = staging.write(texts.mapInArrow(describe, schema), "rows")
+    described = staging.write(texts.mapInArrow(describe, schema), "described")
+    rows = staging.write(described.select("doc_id", "n", "k1", "k2"), "rows")
     classes = rows.filter("n > 0 and doc_id is not null").groupBy("k1", "k2", "n").agg(F.min("doc_id").alias("id"))
     classes = staging.write(classes, "classes")
-    one = rows.join(classes.select("id", F.col("k1").alias("_k1")), (F.col("doc_id") == F.col("id")) & (F.col("k1") == F.col("_k1")))
+    one = described.join(classes.select("id", F.col("k1").alias("_k1")), (F.col("doc_id") == F.col("id")) & (F.col("k1") == F.col("_k1")))
 
     # Near copies meet at many shingles with the same members; each set of members is searched once.
     members, who = F.count("*"), F.bit_xor(F.xxhash64("id"))
@@ -233,50 +248,48 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     meets = staging.write(meets, "meets")
     points = staging.write(one.join(meets.select("id").distinct(), "id", "left_semi").select("id", "n", "point").dropDuplicates(["id"]), "points")
 
-    def candidates(parts: DataFrame, nearest: bool) -> DataFrame:
+    # From here on the long lists of shingles aren't needed.
+    staging.drop("described")
+
+    def candidates(meets: DataFrame, parts: DataFrame, every: bool, name: str) -> DataFrame:
         blocks = F.ceil(F.col("members") / BLOCK).cast("long")
-        # Sets of members that are all joined by now have no pair to give; their points stay where they are.
-        split = meets.join(parts.select("id", "part"), "id").groupBy("token").agg(F.min("part").alias("a"), F.max("part").alias("b")).filter("a != b")
-        wanted = meets if parts is unjoined else meets.join(split.select("token"), "token", "left_semi")
-        dealt = wanted.join(parts, "id").withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+        dealt = meets.join(parts, "id").withColumn("block", F.pmod(F.xxhash64("id"), blocks))
         dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         dealt = dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other", "members")
         dealt = dealt.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high", "id")
-        return dealt.mapInArrow(_search(nearest), "a long, b long").distinct()
+        return staging.write(dealt.mapInArrow(_search(every), "a long, b long, token long").distinct(), name)
 
     def linked(pairs: DataFrame) -> DataFrame:
         left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
         right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-        return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long")
-
-    unjoined = points.withColumn("part", F.col("id"))
-    near = staging.write(candidates(unjoined, nearest=True), "near")
-    # Only texts in a candidate pair need their sets.
-    needed, _ = split_by_membership(texts.filter("doc_id is not null"), "doc_id", near.select(F.explode(F.array("a", "b")).alias("id")), "id")
-    sets = needed.mapInArrow(_sets, "id long, shingles binary")
-    sets = staging.write(sets, "sets")
-
-    components, turn = connected_components(staging.write(linked(near), "links_0"), staging, "groups_0"), 0
-    staging.drop("near", "links_0")
-
-    def joined(new: DataFrame, name: str) -> DataFrame:
-        """Groups with new links; one link from each member to its group stands for all earlier ones."""
-        return connected_components(components.select(F.col("id").alias("a"), F.col("component").alias("b")).union(new), staging, name)
-
-    parts = _with_parts(points, components)
+        return pairs.filter("a is not null").select("a", "b").join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long")
+
+    near = candidates(meets, points.withColumn("part", F.col("id")), False, "near_0")
+    # Later turns search some of the groups again, where a text can meet a partner that it wasn't paired with before.
+    again = meets.join(near.filter("token is not null").select("token"), "token", "left_semi")
+    again = staging.write(again, "again_0")
+    wanted = near.filter("a is not null").select(F.explode(F.array("a", "b")).alias("id")).union(again.select("id"))
+    # Only texts that can be in a candidate pair need their sets.
+    needed, _ = split_by_membership(texts.filter("doc_id is not null"), "doc_id", wanted, "id")
+    sets = staging.write(needed.mapInArrow(_sets, "id long, shingles binary"), "sets")
+    components, turn, every = connected_components(linked(near), staging, "groups_0"), 0, False
     # Each turn links every group with its nearest others, so large groups come together by few links.
-    while True:
+    while not again.isEmpty():
         turn += 1
-        new = staging.write(linked(candidates(parts, nearest=True)), f"links_{turn}")
+        parts = _with_parts(points, components)
+        # Sets of members that are all joined by now have no pair to give; their points stay where they are.
+        split = again.join(parts.select("id", "part"), "id").groupBy("token").agg(F.min("part").alias("a"), F.max("part").alias("b")).filter("a != b")
+        near = candidates(again.join(split.select("token"), "token", "left_semi"), parts, every, f"near_{turn}")
+        again = staging.write(again.join(near.filter("token is not null").select("token"), "token", "left_semi"), f"again_{turn}")
+        new = staging.write(linked(near), f"links_{turn}")
         if new.isEmpty():
-            break
-        components = joined(new, f"groups_{turn}")
-        staging.drop(f"links_{turn}")
+            # The nearest are all too far; what was held back is verified pair by pair.
+            every = True
+            continue
+        # One link from each member to its group stands for all earlier ones.
+        components = connected_components(components.select(F.col("id").alias("a"), F.col("component").alias("b")).union(new), staging, f"groups_{turn}")
+        staging.drop(f"near_{turn}", f"links_{turn}")
         staging.drop_all(f"groups_{turn - 1}_")
-        parts = _with_parts(points, components)
-    rest = staging.write(linked(candidates(parts, nearest=False)), "links_rest")
-    if not rest.isEmpty():
-        components = joined(rest, "groups")
     groups = classes.join(components, "id", "left").select("k1", "k2", "n", F.coalesce("component", "id").alias("component"))
     out = rows.select("doc_id", "n", "k1", "k2").join(groups, ["k1", "k2", "n"], "left")
     return out.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))

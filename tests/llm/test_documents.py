@@ -11,7 +11,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from standin.llm import suffix_dedup
+from standin.llm import components, ngram_join, suffix_dedup
 from standin.llm.components import connected_components
 from standin.llm.exact_dedup import exact_duplicates
 from standin.llm.line_dedup import drop_repeated_lines
@@ -48,6 +48,13 @@ def test_components_of_a_long_path(spark):
         assert dict(found) == {**dict.fromkeys(range(41), 0), 60: 60, 61: 60}
 
 
+def test_components_joined_by_several_tasks(spark, monkeypatch):
+    """Few edges to a task, so that the rest is rewired in rounds."""
+    monkeypatch.setattr(components, "CHUNK", 4)
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long").repartition(16)
+    assert dict(connected_components(edges, Staging(spark, "test")).collect()) == dict.fromkeys(range(41), 0)
+
+
 def test_components_equal_union_find(spark):
     r = random.Random(3)
     links = [(r.randrange(3000), r.randrange(3000)) for _ in range(1400)]
@@ -58,7 +65,10 @@ def test_components_equal_union_find(spark):
     assert dict(found) == {i: want[i] for i in ends}
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts):
+@pytest.mark.parametrize("few", [2, 0])
+def test_near_duplicates_equal_all_pairs(docs, texts, monkeypatch, few):
+    """Also where no group may give all of its pairs at once."""
+    monkeypatch.setattr(ngram_join, "FEW", few)
     sets = {}
     for i, t in texts.items():
         w = re.findall(r"[^\x20\x09-\x0D]+", lower(t))
@@ -71,6 +81,17 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert got == {i: (len(sets[i]), want[i]) for i in ids}
 
 
+def test_groups_without_more_pairs_are_searched_once(spark, monkeypatch):
+    """Each text has one near copy, so one search finds all links."""
+    made = []
+    write = Staging.write
+    monkeypatch.setattr(Staging, "write", lambda self, df, name: (made.append(name), write(self, df, name))[1])
+    rows = [(2 * i + k, " ".join(f"w{i}x{j}" for j in range(60 + k))) for i in range(40) for k in (0, 1)]
+    got = {r.doc_id: r.component_id for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i - i % 2 for i, _ in rows}
+    assert not [name for name in made if name.startswith("links_")]
+
+
 def test_exact_duplicates(docs, texts):
     same = defaultdict(list)
     for i, t in texts.items():
