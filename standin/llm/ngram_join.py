@@ -234,7 +234,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rows = staging.write(described.select("doc_id", "n", "k1", "k2"), "rows")
     classes = rows.filter("n > 0 and doc_id is not null").groupBy("k1", "k2", "n").agg(F.min("doc_id").alias("id"))
     classes = staging.write(classes, "classes")
-    one = described.join(classes.select("id", F.col("k1").alias("_k1")), (F.col("doc_id") == F.col("id")) & (F.col("k1") == F.col("_k1")))
+    # One row stands for each class. Only rows that may be copies of another are moved.
+    same = rows.filter("n > 0 and doc_id is not null").join(classes, ["k1", "k2", "n"]).filter("doc_id != id")
+    copies = staging.write(same.select(F.col("doc_id").alias("_copy"), F.col("k1").alias("_k1")).distinct(), "copies")
+    concerned, rest = split_by_membership(described.filter("n > 0 and doc_id is not null"), "doc_id", copies, "_copy")
+    one = concerned.join(copies, (F.col("doc_id") == F.col("_copy")) & (F.col("k1") == F.col("_k1")), "left_anti").union(rest)
+    one = one.withColumnRenamed("doc_id", "id")
 
     # Near copies meet at many shingles with the same members; each set of members is searched once.
     members, who = F.count("*"), F.bit_xor(F.xxhash64("id"))
