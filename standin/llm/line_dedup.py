@@ -76,7 +76,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     own = docs.drop("n_lines_removed").select(F.struct("*").alias("_row"))
     joined = own.join(covered, F.col("_row.doc_id") == F.col("_id"), "left")
     cut = F.col("_lines").isNotNull()
-    joined = joined.withColumn("_cut", _without_lines(F.when(cut, F.col("_row.text")), F.col("_lines")))
+    # So marked, a caller's filter on the text doesn't cut each text a second time, in a further Python worker.
+    without_lines = _without_lines.asNondeterministic()
+    joined = joined.withColumn("_cut", without_lines(F.when(cut, F.col("_row.text")), F.col("_lines")))
     text = F.when(cut, F.col("_cut")).otherwise(F.col("_row.text"))
     columns = [text.alias(c) if c == "text" else F.col(f"_row.`{c}`").alias(c) for c in docs.columns if c != "n_lines_removed"]
     return joined.select(*columns, F.when(cut, F.size("_lines")).otherwise(0).cast("long").alias("n_lines_removed"))

@@ -272,7 +272,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # Only texts that can be in a candidate pair need their sets.
     needed, _ = split_by_membership(texts.filter("doc_id is not null"), "doc_id", wanted, "id")
     sets = staging.write(needed.mapInArrow(_sets, "id long, shingles binary"), "sets")
-    components, turn, every = connected_components(linked(near), staging, "groups_0"), 0, False
+    # Links are written before they are joined, so that no task needs two Python workers at once.
+    components, turn, every = connected_components(staging.write(linked(near), "first_links"), staging, "groups_0"), 0, False
+    staging.drop("first_links")
     # Each turn links every group with its nearest others, so large groups come together by few links.
     while not again.isEmpty():
         turn += 1
