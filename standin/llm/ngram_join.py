@@ -234,7 +234,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rows = staging.write(described.select("doc_id", "n", "k1", "k2"), "rows")
     classes = rows.filter("n > 0 and doc_id is not null").groupBy("k1", "k2", "n").agg(F.min("doc_id").alias("id"))
     classes = staging.write(classes, "classes")
-    one = described.join(classes.select("id", F.col("k1").alias("_k1")), (F.col("doc_id") == F.col("id")) & (F.col("k1") == F.col("_k1")))
+    # One document stands for each class. Only those that may be copies of it are moved to be left out.
+    known = "n > 0 and doc_id is not null"
+    copies = rows.filter(known).join(classes, ["k1", "k2", "n"]).filter("doc_id != id")
+    copies = staging.write(copies.select(F.col("doc_id").alias("_id"), F.col("k1").alias("_k1")).distinct(), "copies")
+    concerned, rest = split_by_membership(described.filter(known), "doc_id", copies, "_id")
+    one = concerned.join(copies, (F.col("doc_id") == F.col("_id")) & (F.col("k1") == F.col("_k1")), "left_anti").union(rest)
+    one = one.withColumnRenamed("doc_id", "id")
 
     # Near copies meet at many shingles with the same members; each set of members is searched once.
     members, who = F.count("*"), F.bit_xor(F.xxhash64("id"))
@@ -260,9 +266,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         return staging.write(dealt.mapInArrow(_search(every), "a long, b long, token long").distinct(), name)
 
     def linked(pairs: DataFrame) -> DataFrame:
-        left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-        right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-        return pairs.filter("a is not null").select("a", "b").join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long")
+        pairs = pairs.filter("a is not null").select("a", "b")
+        # Later turns have few pairs; the sets of all other texts stay where they are.
+        own, _ = split_by_membership(sets, "id", pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
+        left = own.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
+        right = own.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
+        return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long")
 
     near = candidates(meets, points.withColumn("part", F.col("id")), False, "near_0")
     # Later turns search some of the groups again, where a text can meet a partner that it wasn't paired with before.
@@ -275,6 +284,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # Links are written before they are joined, so that no task needs two Python workers at once.
     components, turn, every = connected_components(staging.write(linked(near), "first_links"), staging, "groups_0"), 0, False
     staging.drop("first_links")
+    # Texts that aren't searched again keep their points where they are.
+    points, _ = split_by_membership(points, "id", again, "id")
     # Each turn links every group with its nearest others, so large groups come together by few links.
     while not again.isEmpty():
         turn += 1

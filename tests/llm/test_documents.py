@@ -15,6 +15,7 @@ from standin.llm import components, ngram_join, suffix_dedup
 from standin.llm.components import connected_components
 from standin.llm.exact_dedup import exact_duplicates
 from standin.llm.line_dedup import drop_repeated_lines
+from standin.llm.membership import split_by_membership
 from standin.llm.ngram_join import similar_documents
 from standin.llm.staging import Staging
 from standin.llm.suffix_dedup import cut_repeats
@@ -65,6 +66,23 @@ def test_components_equal_union_find(spark):
     assert dict(found) == {i: want[i] for i in ends}
 
 
+def test_only_texts_concerned_are_moved(docs, monkeypatch):
+    """Points of texts without copies, and shingles of texts that a later turn finds no pair for, stay where they are."""
+    moved = {"point": [], "shingles": []}
+
+    def split(rows, column, ids, name):
+        parts = split_by_membership(rows, column, ids, name)
+        for large in moved.keys() & set(rows.columns):
+            moved[large].append(parts[0].count() / rows.count())
+        return parts
+
+    monkeypatch.setattr(ngram_join, "split_by_membership", split)
+    monkeypatch.setattr(ngram_join, "FEW", 0)
+    similar_documents(docs)
+    assert len(moved["point"]) == 2 and moved["point"][0] < 0.3
+    assert len(moved["shingles"]) > 1 and min(moved["shingles"]) < 0.5
+
+
 @pytest.mark.parametrize("few", [2, 0])
 def test_near_duplicates_equal_all_pairs(docs, texts, monkeypatch, few):
     """Also where no group may give all of its pairs at once."""
